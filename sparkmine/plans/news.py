@@ -189,6 +189,12 @@ def news_items_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     return items
 
 
+def news_items_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct news rows set apart for a NULL topic or a missing title and headline, with the reason."""
+    _, bad = split_news_items(_news(spark, base_dir))
+    return bad
+
+
 # ---------------------------------------------------------------- popularity
 
 

@@ -53,6 +53,12 @@ def power_readings_typed(spark: SparkSession, base_dir: str) -> DataFrame:
     return good
 
 
+def power_readings_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw meter readings whose date or time does not parse, with the reason they were set apart."""
+    _, bad = split_readings(_readings(spark, base_dir))
+    return bad
+
+
 def power_column_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count, mean, sample stddev, min and max of the four main measures, missing values read as 0."""
     return describe_columns(parse_measures(_readings(spark, base_dir), MAIN_MEASURES, fill=0.0), MAIN_MEASURES)

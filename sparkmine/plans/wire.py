@@ -30,7 +30,7 @@ from sparkmine.operators.minhash import (
 )
 from sparkmine.operators.setsim import collapse_identical_sets, expand_to_documents, similar_set_pairs
 from sparkmine.sources.tables import read_table
-from sparkmine.sources.wire import documents, record_bodies, split_records
+from sparkmine.sources.wire import documents, files_with_bad_bytes, record_bodies, split_records
 
 ROWS_PER_BAND = 2
 SIMILARITY_THRESHOLD = 0.8
@@ -63,6 +63,17 @@ def wire_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return records_of(wire_files(spark, base_dir))
 
 
+def wire_truncated_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unclosed records at the end of a file: path, the partial record text and the reason."""
+    _, bad = split_records(wire_files(spark, base_dir))
+    return bad
+
+
+def wire_files_with_bad_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Files holding bytes that are not valid UTF-8, with the number of replaced sequences."""
+    return files_with_bad_bytes(wire_files(spark, base_dir))
+
+
 def wire_bodies(spark: SparkSession, base_dir: str) -> DataFrame:
     """The body text of each complete record; NULL when the record has no BODY."""
     return record_bodies(records_of(wire_files(spark, base_dir)))
