@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 
 def mean_by(df: DataFrame, keys: list[str], value: str, avg_name: str = "avg_rating",
-            count_name: str = "n_ratings") -> DataFrame:
-    """Mean and count of the non-NULL ``value`` per group, highest mean first.
+            count_name: str = "n_ratings", ordered: bool = True) -> DataFrame:
+    """Mean and count of the non-NULL ``value`` per group, highest mean first when ``ordered``.
 
     Groups whose values are all NULL keep a row with a NULL mean and count 0.
+    Outputs that are only stored as tables skip the global sort.
     """
     out = df.groupBy(*keys).agg(F.avg(value).alias(avg_name), F.count(value).alias(count_name))
+    if not ordered:
+        return out
     return out.orderBy(F.col(avg_name).desc_nulls_last(), *[F.col(k).asc_nulls_first() for k in keys])
 
 
@@ -30,16 +33,13 @@ def count_per_distinct_key(df: DataFrame, key: str, count_name: str = "n", ratio
     """Rows per key value divided by the number of distinct non-NULL key values.
 
     The NULL key gets a row but is not in the divisor; with no non-NULL key
-    the ratio is NULL.  The divisor is a one-row aggregate joined back, so the
-    plan stays lazy.
+    the ratio is NULL.  The divisor is one number, fetched by a small
+    aggregation job and inlined as a literal, so no join is needed.
     """
+    n_keys = df.agg(F.count_distinct(key).alias("_n")).first()["_n"]
     counts = count_by(df, [key], count_name)
-    n_keys = df.agg(F.count_distinct(key).alias("_n_keys"))
-    return (
-        counts.crossJoin(F.broadcast(n_keys))
-        .withColumn(ratio_name, F.try_divide(F.col(count_name).cast("double"), F.nullif(F.col("_n_keys"), F.lit(0))))
-        .drop("_n_keys")
-    )
+    divisor = F.lit(float(n_keys)) if n_keys else F.lit(None).cast("double")
+    return counts.withColumn(ratio_name, F.col(count_name).cast("double") / divisor)
 
 
 def share_within_group(df: DataFrame, group: str, member: str, name: str = "share") -> DataFrame:

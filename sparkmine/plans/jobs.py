@@ -196,12 +196,12 @@ def movie_ratings(spark: SparkSession, ratings: DataFrame, raters: DataFrame, mo
     with_users = rated.join(raters.select("user_id", "gender", "age", "occupation"), "user_id")
     with_movies = rated.join(movies.select("movie_id", "genres"), "movie_id")
     outputs = {
-        "by_movie": mean_by(rated, ["movie_id"], "rating_value"),
-        "by_movie_gender": mean_by(with_users, ["movie_id", "gender"], "rating_value"),
-        "by_movie_age": mean_by(with_users, ["movie_id", "age"], "rating_value"),
-        "by_movie_occupation": mean_by(with_users, ["movie_id", "occupation"], "rating_value"),
-        "by_user": mean_by(with_movies, ["user_id"], "rating_value"),
-        "by_user_genre": mean_by(with_movies, ["user_id", "genres"], "rating_value"),
+        "by_movie": mean_by(rated, ["movie_id"], "rating_value", ordered=False),
+        "by_movie_gender": mean_by(with_users, ["movie_id", "gender"], "rating_value", ordered=False),
+        "by_movie_age": mean_by(with_users, ["movie_id", "age"], "rating_value", ordered=False),
+        "by_movie_occupation": mean_by(with_users, ["movie_id", "occupation"], "rating_value", ordered=False),
+        "by_user": mean_by(with_movies, ["user_id"], "rating_value", ordered=False),
+        "by_user_genre": mean_by(with_movies, ["user_id", "genres"], "rating_value", ordered=False),
         "similar_users": R.similar_users(ratings, target_user),
         "similar_movies": R.similar_movies(ratings, target_movie),
     }
@@ -232,3 +232,64 @@ def rating_correlation(spark: SparkSession, ratings: DataFrame, out_dir: str,
 def rating_correlation_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The correlation program over a table folder: target user 123, 5 users."""
     return rating_correlation(spark, read_table(spark, base_dir, "ratings"), work_path(spark, "rating_correlation"))
+
+
+# ---------------------------------------------------------------- table-maintenance steps
+
+
+def typed_ratings_tables(spark: SparkSession, ratings: DataFrame, out_dir: str) -> DataFrame:
+    """Write the typed ratings table and the quarantine of rows without a valid rating."""
+    good, bad = R.split_ratings(ratings)
+    return output_counts(spark, [
+        ("typed", spark.read.parquet(write_table(good, f"{out_dir}/typed"))),
+        ("quarantine", spark.read.parquet(write_table(bad, f"{out_dir}/quarantine"))),
+    ])
+
+
+def user_movie_matrix_table(spark: SparkSession, ratings: DataFrame, out_dir: str) -> DataFrame:
+    """Write the sparse user-by-movie matrix as a table."""
+    path = write_table(R.rating_matrix(ratings), f"{out_dir}/user_movie_matrix")
+    return output_counts(spark, [("user_movie_matrix", spark.read.parquet(path))])
+
+
+def typed_readings_tables(spark: SparkSession, readings: DataFrame, out_dir: str) -> DataFrame:
+    """Write the typed meter readings and the quarantine of rows with an unreadable date or time."""
+    good, bad = P.split_readings(readings)
+    return output_counts(spark, [
+        ("typed", spark.read.parquet(write_table(good, f"{out_dir}/typed"))),
+        ("quarantine", spark.read.parquet(write_table(bad, f"{out_dir}/quarantine"))),
+    ])
+
+
+def upsert_articles(spark: SparkSession, articles: DataFrame, table_root: str, version: str) -> DataFrame:
+    """Merge one current row per url into the articles table: new urls inserted, known ones replaced."""
+    from sparkmine.sources.sinks import merge_into
+
+    path = merge_into(spark, A.fold_versions(articles, "url", A.ARTICLE_COLUMNS), table_root, ["url"], version)
+    return spark.read.parquet(path)
+
+
+def merge_news_items(spark: SparkSession, news: DataFrame, table_root: str, quarantine_dir: str,
+                     version: str) -> DataFrame:
+    """Quarantine bad news rows and merge the validated items into the news table keyed by idlink."""
+    from sparkmine.sources.sinks import merge_into
+
+    items, bad = N.split_news_items(news)
+    write_table(bad, f"{quarantine_dir}/v={version}")
+    return spark.read.parquet(merge_into(spark, items, table_root, ["idlink"], version))
+
+
+def popularity_long_table(spark: SparkSession, popularity: DataFrame, out_dir: str) -> DataFrame:
+    """Write the long popularity series partitioned by platform."""
+    path = write_table(N.fold_series(popularity), f"{out_dir}/popularity_long", partition_by=["platform"])
+    return output_counts(spark, [("popularity_long", spark.read.parquet(path))])
+
+
+def wire_record_tables(spark: SparkSession, files: DataFrame, out_dir: str) -> DataFrame:
+    """Write the records table, the quarantine of truncated records and the report of files with bad bytes."""
+    records, truncated = split_records(files)
+    return output_counts(spark, [
+        ("records", spark.read.parquet(write_table(records, f"{out_dir}/records"))),
+        ("quarantine", spark.read.parquet(write_table(truncated, f"{out_dir}/quarantine"))),
+        ("files_with_bad_bytes", spark.read.parquet(write_table(files_with_bad_bytes(files), f"{out_dir}/bad_bytes"))),
+    ])
