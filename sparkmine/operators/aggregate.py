@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -45,12 +45,12 @@ def count_per_distinct_key(df: DataFrame, key: str, count_name: str = "n", ratio
 def share_within_group(df: DataFrame, group: str, member: str, name: str = "share") -> DataFrame:
     """Each member's fraction of its group's rows; NULL groups drop out, NULL members stay.
 
-    Counts are aggregated first, so the window over a group sees one row per
-    member rather than one per input row.
+    Counts are aggregated map-side first; group totals are a second
+    aggregate joined back on the group, so no task ever holds a whole group.
     """
     counts = count_by(df.filter(F.col(group).isNotNull()), [group, member], "_n")
-    total = F.sum("_n").over(Window.partitionBy(group))
-    return counts.select(group, member, (F.col("_n") / total).alias(name))
+    totals = counts.groupBy(group).agg(F.sum("_n").alias("_total"))
+    return counts.join(totals, group).select(group, member, (F.col("_n") / F.col("_total")).alias(name))
 
 
 def counts_with_group_totals(df: DataFrame, group: str, member: str) -> DataFrame:

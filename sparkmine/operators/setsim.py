@@ -20,6 +20,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkmine.operators.joins import broadcast_if_small
+from sparkmine.operators.minhash import VOCABULARY_BROADCAST_ROWS
+
 
 def _fraction(threshold: float | Fraction) -> tuple[int, int]:
     t = Fraction(str(threshold)) if not isinstance(threshold, Fraction) else threshold
@@ -51,7 +54,7 @@ def similar_set_pairs(sets: DataFrame, threshold: float = 0.8) -> DataFrame:
     num, den = _fraction(threshold)
     tokens = sets.select("set_id", "n", F.explode("shingles").alias("shingle"))
     freq = tokens.groupBy("shingle").agg(F.count(F.lit(1)).alias("_df"))
-    ranked = tokens.join(freq, "shingle").withColumn(
+    ranked = tokens.join(broadcast_if_small(freq, VOCABULARY_BROADCAST_ROWS), "shingle").withColumn(
         "_pos", F.row_number().over(Window.partitionBy("set_id").orderBy("_df", "shingle"))
     )
     prefix_len = F.col("n") - F.floor((F.col("n") * num + (den - 1)) / den) + 1

@@ -40,7 +40,7 @@ def movie_avg_rating_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def day_movie_counts(stream: DataFrame) -> DataFrame:
     """Per UTC day of ts and movie: rows, valid ratings and their sum, as a streaming aggregate."""
     v = as_number("rating")
-    day = F.to_date(F.timestamp_seconds("ts"))
+    day = F.date_from_unix_date(F.floor(F.col("ts") / 86400).cast("int"))
     return stream.select(day.alias("day"), "movie_id", v.alias("v")).groupBy("day", "movie_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count("v").alias("n_valid"), F.sum("v").alias("rating_sum")
     )
