@@ -63,7 +63,7 @@ def similar_set_pairs(sets: DataFrame, threshold: float = 0.8) -> DataFrame:
     b = prefix.select("shingle", F.col("set_id").alias("set_b"), F.col("n").alias("n_b"))
     size_ok = (F.least("n_a", "n_b") * den) >= (F.greatest("n_a", "n_b") * num)
     candidates = (
-        a.join(b, "shingle").filter((F.col("set_a") < F.col("set_b")) & size_ok)
+        a.join(b.hint("merge"), "shingle").filter((F.col("set_a") < F.col("set_b")) & size_ok)
         .select("set_a", "set_b").distinct()
     )
     sa = sets.select(F.col("set_id").alias("set_a"), F.col("shingles").alias("_sa"))
@@ -88,7 +88,7 @@ def expand_to_documents(set_pairs: DataFrame, members: DataFrame, sets: DataFram
     copies_a = members.select("set_id", F.col("doc_id").alias("doc_a"))
     copies_b = members.select("set_id", F.col("doc_id").alias("doc_b"))
     within = (
-        copies_a.join(copies_b, "set_id").filter(F.col("doc_a") < F.col("doc_b"))
+        copies_a.join(copies_b.hint("merge"), "set_id").filter(F.col("doc_a") < F.col("doc_b"))
         .join(sets.select("set_id", "n"), "set_id")
         .select("doc_a", "doc_b", F.lit(1.0).alias("jaccard"), F.col("n").alias("n_common"))
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.operators.joins import broadcast_if_small
 from sparkmine.operators.ranking import top_k
+from sparkmine.session import checkpoint_root
 
 
 def item_matrix(ratings: DataFrame, user: str, item: str, value: str, ts: str | None = None) -> DataFrame:
@@ -107,6 +108,9 @@ def all_pairs_cosine(matrix: DataFrame, entity: str, via: str, value: str, min_c
       one join key holds at most about block_rows² pair rows.  Cold vias get
       one block and no replication.
 
+    The pruned, blocked matrix is checkpointed once (it feeds both sides of
+    the self-join), which also cuts lineage before the quadratic step.
+
     Columns: entity_a < entity_b as ``a``/``b``, score, n_common.
     """
     m = matrix.select(F.col(entity).alias("_e"), F.col(via).alias("_v"), F.col(value).alias("_x"))
@@ -116,7 +120,11 @@ def all_pairs_cosine(matrix: DataFrame, entity: str, via: str, value: str, min_c
     via_blocks = m.groupBy("_v").agg(
         F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(block_rows))).cast("int").alias("_nb")
     )
-    m = m.join(via_blocks, "_v").withColumn("_blk", F.pmod(F.xxhash64("_e"), F.col("_nb")).cast("int"))
+    checkpoint_root(matrix.sparkSession)
+    m = (
+        m.join(via_blocks, "_v").withColumn("_blk", F.pmod(F.xxhash64("_e"), F.col("_nb")).cast("int"))
+        .checkpoint(eager=True)
+    )
     left = m.select(
         "_v", F.col("_blk").alias("_ba"), F.explode(F.sequence(F.col("_blk"), F.col("_nb") - 1)).alias("_bb"),
         F.col("_e").alias("_el"), F.col("_x").alias("_xl"),
@@ -125,18 +133,21 @@ def all_pairs_cosine(matrix: DataFrame, entity: str, via: str, value: str, min_c
         "_v", F.explode(F.sequence(F.lit(0), F.col("_blk"))).alias("_ba"), F.col("_blk").alias("_bb"),
         F.col("_e").alias("_er"), F.col("_x").alias("_xr"),
     )
-    pairs = left.join(right, ["_v", "_ba", "_bb"]).filter(
+    # Both sides are the same table: a sort-merge join keeps the pair
+    # generation spread over the shuffle partitions instead of the scan tasks.
+    pairs = left.join(right.hint("merge"), ["_v", "_ba", "_bb"]).filter(
         (F.col("_ba") < F.col("_bb")) | (F.col("_el") < F.col("_er"))
     )
+    in_order = F.col("_el") < F.col("_er")
     pairs = pairs.select(
         F.least("_el", "_er").alias("a"), F.greatest("_el", "_er").alias("b"),
-        F.col("_xl") * F.col("_xr"), F.col("_xl") * F.col("_xl"), F.col("_xr") * F.col("_xr"),
-        F.when(F.col("_el") < F.col("_er"), F.lit(True)).otherwise(F.lit(False)).alias("_in_order"),
-    ).toDF("a", "b", "_xy", "_ll", "_rr", "_in_order")
+        F.when(in_order, F.col("_xl")).otherwise(F.col("_xr")).alias("_xa"),
+        F.when(in_order, F.col("_xr")).otherwise(F.col("_xl")).alias("_xb"),
+    )
     agg = pairs.groupBy("a", "b").agg(
-        F.sum("_xy").alias("_sxy"),
-        F.sum(F.when(F.col("_in_order"), F.col("_ll")).otherwise(F.col("_rr"))).alias("_saa"),
-        F.sum(F.when(F.col("_in_order"), F.col("_rr")).otherwise(F.col("_ll"))).alias("_sbb"),
+        F.sum(F.col("_xa") * F.col("_xb")).alias("_sxy"),
+        F.sum(F.col("_xa") * F.col("_xa")).alias("_saa"),
+        F.sum(F.col("_xb") * F.col("_xb")).alias("_sbb"),
         F.count(F.lit(1)).alias("n_common"),
     ).filter(F.col("n_common") >= min_common)
     score = F.try_divide(F.col("_sxy"), F.sqrt(F.col("_saa") * F.col("_sbb")))
