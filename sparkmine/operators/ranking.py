@@ -55,3 +55,14 @@ def dense_index(df: DataFrame, order: list[Column], name: str = "index") -> Data
         .withColumn(name, (F.col("_off") + pos).cast("long"))
         .drop("_pid", "_mono", "_off")
     )
+
+
+def index_labels(df: DataFrame, col: str, name: str = "label_index") -> DataFrame:
+    """0-based index of a column's values by descending frequency, ties in string order.
+
+    Distinct labels with their counts: (col, name, n_rows).  Works for any
+    number of labels, since the ranking is a distributed dense index.
+    """
+    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("n_rows"))
+    indexed = dense_index(counts, [F.col("n_rows").desc(), F.col(col).cast("string").asc()], name)
+    return indexed.select(col, name, "n_rows")

@@ -29,7 +29,7 @@ def item_matrix(ratings: DataFrame, user: str, item: str, value: str, ts: str |
     return valid.groupBy(user, item).agg(*aggs)
 
 
-def _paired_with_target(matrix: DataFrame, entity: str, via: str, value: str, target) -> DataFrame:
+def co_ratings(matrix: DataFrame, entity: str, via: str, value: str, target) -> DataFrame:
     """Each other entity's value next to the target's value on the same via.
 
     The target's row set is bounded by the number of vias; it is broadcast
@@ -48,7 +48,7 @@ def cosine_to_target(matrix: DataFrame, entity: str, via: str, value: str, targe
     Columns: entity, score, n_common.  Entities with no shared via, or with an
     undefined score (a zero norm), have no row.
     """
-    paired = _paired_with_target(matrix, entity, via, value, target)
+    paired = co_ratings(matrix, entity, via, value, target)
     agg = paired.groupBy(entity).agg(
         F.sum(F.col("_x") * F.col("_y")).alias("_xy"),
         F.sum(F.col("_x") * F.col("_x")).alias("_xx"),
@@ -70,7 +70,7 @@ def pearson_to_target(matrix: DataFrame, entity: str, via: str, value: str, targ
     correlations (fewer than 2 shared vias, or zero variance on either side)
     have no row.
     """
-    paired = _paired_with_target(matrix, entity, via, value, target)
+    paired = co_ratings(matrix, entity, via, value, target)
     agg = paired.groupBy(entity).agg(
         F.covar_pop("_x", "_y").alias("_cov"),
         F.var_pop("_x").alias("_vx"),
