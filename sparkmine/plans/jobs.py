@@ -179,6 +179,14 @@ def similar_documents(spark: SparkSession, files: DataFrame, out_dir: str, k: in
     ])
 
 
+def similar_documents_from_folder(spark: SparkSession, folder: str, out_dir: str, k: int = 1, num_hashes: int = 5,
+                                  pattern: str = "*.sgm") -> DataFrame:
+    """The similar-documents program over a folder of SGML files, every file read."""
+    from sparkmine.sources.wire import read_wire_files
+
+    return similar_documents(spark, read_wire_files(spark, folder, pattern), out_dir, k, num_hashes)
+
+
 def similar_documents_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The similar-documents program over the files of a table folder, k = 1 and 5 hashes."""
     return similar_documents(spark, read_table(spark, base_dir, "wire_files"), work_path(spark, "similar_documents"))

@@ -97,3 +97,29 @@ def test_table_steps(spark, sf001, scratch):
         "platform=Facebook", "platform=GooglePlus", "platform=LinkedIn"]
     w = counts(J.wire_record_tables(spark, read_table(spark, sf001, "wire_files"), f"{scratch}/w"))
     assert w["quarantine"] >= 1 and w["files_with_bad_bytes"] >= 1
+
+
+def test_similar_documents_from_sgm_folder(spark, sf001, scratch):
+    import pyarrow.parquet as pq
+
+    folder = f"{scratch}/sgm"
+    os.makedirs(folder)
+    for row in pq.read_table(f"{sf001}/wire_files.parquet").to_pylist():
+        with open(f"{folder}/{os.path.basename(row['path'])}", "wb") as f:
+            f.write(row["content"])
+    from_folder = counts(J.similar_documents_from_folder(spark, folder, f"{scratch}/a"))
+    from_table = counts(J.similar_documents(spark, read_table(spark, sf001, "wire_files"), f"{scratch}/b"))
+    assert from_folder == from_table
+
+
+def test_plans_have_no_python_or_cartesian_nodes(spark, sf001):
+    from sparkmine.plans import articles, news, power, ratings, wire
+
+    fns = [ratings.similar_users_cosine, ratings.user_pairs_cosine, ratings.genre_rating_summary,
+           news.news_title_cooccurrence, news.news_cooccurrence_economy_corpus, news.popularity_by_hour,
+           articles.article_daily_ratio, articles.article_author_daily_share, power.power_minmax_scaled,
+           power.power_correlation_matrix, wire.wire_similar_pairs, wire.wire_candidate_pairs]
+    for fn in fns:
+        plan = fn(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+            assert bad not in plan, (fn.__name__, bad)
