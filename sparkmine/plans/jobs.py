@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from sparkmine.functions.parse import day_month_year_time
 from sparkmine.operators.aggregate import (
     count_per_distinct_key,
-    counts_with_group_totals,
     describe_columns,
     mean_by,
     share_within_group,
@@ -77,15 +76,20 @@ def power_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def space_articles(spark: SparkSession, articles: DataFrame, out_dir: str) -> DataFrame:
-    """Title word counts, word counts by date, daily ratios, author shares and the keyword filter, as CSV."""
+    """Title word counts, word counts by date, daily ratios, author shares and the keyword filter, as CSV.
+
+    Reports one row per output, named after the matching article query.
+    """
     outputs = {
-        "title_word_count": word_count(articles, "title"),
-        "content_word_count": word_count(articles, "content"),
-        "title_word_count_by_date": word_count_by(articles, "title", "date", "date").select("word_title", "date", "count"),
-        "daily_ratio": count_per_distinct_key(articles, "date", "n_articles", "ratio"),
-        "counts_by_date_author": counts_with_group_totals(articles, "date", "author"),
-        "author_daily_share": share_within_group(articles, "date", "author", "share"),
-        "space_filter": keyword_filter(articles, ["title", "postexcerpt"], A.KEYWORDS).select("title", "postexcerpt"),
+        "article_title_word_count": word_count(articles, "title"),
+        "article_title_word_count_by_date": word_count_by(articles, "title", "date", "date").select(
+            "word_title", "date", "count"
+        ),
+        "article_daily_ratio": count_per_distinct_key(articles, "date", "n_articles", "ratio"),
+        "article_author_daily_share": share_within_group(articles, "date", "author", "share"),
+        "article_space_filter": keyword_filter(articles, ["title", "postexcerpt"], A.KEYWORDS).select(
+            "title", "postexcerpt"
+        ),
     }
     written = []
     for name, df in outputs.items():

@@ -4,7 +4,6 @@ the idempotent per-batch upsert sink."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkmine.sources.sinks import merge_into, read_versioned
@@ -62,12 +61,3 @@ def result_table(spark: SparkSession, table_root: str, schema: str) -> DataFrame
     """The current version of a result table; an empty frame when nothing was written yet."""
     df = read_versioned(spark, table_root)
     return df if df is not None else spark.createDataFrame([], schema)
-
-
-def valid_rating(c: str = "rating"):
-    from sparkmine.functions.parse import as_number
-
-    return as_number(c)
-
-
-__all__ = ["read_table_stream", "upsert_batches", "run_until_caught_up", "result_table", "valid_rating", "F"]
