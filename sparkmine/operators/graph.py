@@ -1,10 +1,13 @@
 """Connected components of an undirected graph by iterated minimum labels.
 
 Each node starts with its own id as label and repeatedly takes the smallest
-label among itself and its neighbours, until no label changes; the number
-of rounds is the graph's diameter, which is small for near-duplicate
-clusters.  Every round is checkpointed so lineage stays short and a lost
-executor recomputes one round, not the whole history.
+label among itself and its neighbours; after each round it also takes the
+label of its label (pointer jumping), which shortens long chains, so the
+number of rounds grows with the logarithm of the diameter rather than the
+diameter.  Labels are always ids of nodes in the same component, so the
+fixed point is each component's smallest id.  Every round is checkpointed
+so lineage stays short and a lost executor recomputes one round, not the
+whole history.
 """
 
 from __future__ import annotations
@@ -27,7 +30,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint(eager=True)
     while True:
         offered = both.join(labels, both["src"] == labels["id"]).select(F.col("dst").alias("id"), "label")
-        new = labels.union(offered).groupBy("id").agg(F.min("label").alias("label")).checkpoint(eager=True)
+        spread = labels.union(offered).groupBy("id").agg(F.min("label").alias("label"))
+        hop = spread.alias("n").join(spread.alias("p"), F.col("n.label") == F.col("p.id"), "left").select(
+            F.col("n.id").alias("id"), F.least(F.col("n.label"), F.coalesce(F.col("p.label"), F.col("n.label"))).alias("label")
+        )
+        new = hop.checkpoint(eager=True)
         changed = (
             new.join(labels.withColumnRenamed("label", "_old"), "id")
             .filter(F.col("label") < F.col("_old")).limit(1).count()
