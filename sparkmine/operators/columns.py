@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from sparkmine.functions.parse import as_number
 
 
+def project(df: DataFrame, keep: list[str] | None = None, drop: list[str] | None = None,
+            rename: dict[str, str] | None = None) -> DataFrame:
+    """Select, drop and rename columns in one step."""
+    out = df.select(*keep) if keep else df
+    if drop:
+        out = out.drop(*drop)
+    return out.withColumnsRenamed(rename) if rename else out
+
+
 def cast_columns(df: DataFrame, cols: list[str], dtype: str = "double") -> DataFrame:
     """Lenient cast of text columns to double or int; text that is not a number becomes NULL."""
     if dtype not in ("double", "int", "long"):

@@ -42,6 +42,22 @@ def write_text(lines: DataFrame, path: str, column: str = "line") -> str:
     return path
 
 
+def write_signatures(signatures: DataFrame, path: str, wide: bool = False) -> str:
+    """Write MinHash signatures: long form (hash_index, doc_id, value) CSV, or one line per hash.
+
+    The wide form (the hash index, then one value per document in doc_id
+    order) gathers a whole hash row into one line, so it is for small
+    corpora only; the long form scales with the data.
+    """
+    long = signatures.select(F.posexplode("signature").alias("hash_index", "value"), "doc_id")
+    if not wide:
+        return write_csv(long.select("hash_index", "doc_id", "value"), path)
+    rows = long.groupBy("hash_index").agg(F.sort_array(F.collect_list(F.struct("doc_id", "value"))).alias("_v"))
+    line = F.concat_ws(",", F.col("hash_index").cast("string"),
+                       F.array_join(F.transform("_v", lambda x: x["value"].cast("string")), ","))
+    return write_text(rows.orderBy("hash_index").select(line.alias("line")).coalesce(1), path)
+
+
 def csv_field(c: Column) -> Column:
     """A value as one CSV field: quoted, with doubled quotes, when it holds a comma, quote or line end."""
     s = c.cast("string")

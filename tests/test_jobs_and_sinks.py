@@ -123,3 +123,28 @@ def test_plans_have_no_python_or_cartesian_nodes(spark, sf001):
         plan = fn(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
             assert bad not in plan, (fn.__name__, bad)
+
+
+def test_csv_and_text_round_trips(spark, scratch):
+    from sparkmine.operators.columns import project
+    from sparkmine.sources.text import read_delimited, read_multiline_csv
+
+    # made-up rows with commas, quotes and line breaks inside fields
+    rows = [("a, b", 'say "hi"', "x"), ("line one\nline two", "", None), ("plain", "p", "q")]
+    df = spark.createDataFrame(rows, "t string, u string, v string")
+    back = read_multiline_csv(spark, sinks.write_csv(df, f"{scratch}/csv"))
+    got = sorted((r.t, r.u or "", r.v) for r in back.collect())
+    assert got == sorted((t, u, v) for t, u, v in rows)
+    simple = project(df.filter("t = 'plain'"), keep=["t", "u"], rename={"u": "w"})
+    assert read_delimited(spark, sinks.write_csv(simple, f"{scratch}/simple")).collect()[0].asDict() == {"t": "plain", "w": "p"}
+    lines = spark.createDataFrame([("Band: 0, Hash: 1-2",)], "line string")
+    assert spark.read.text(sinks.write_text(lines, f"{scratch}/txt")).first().value == "Band: 0, Hash: 1-2"
+
+
+def test_signature_writers(spark, scratch):
+    sigs = spark.createDataFrame([(2, [5, 6]), (1, [3, 4])], "doc_id long, signature array<long>")
+    long = spark.read.option("header", True).csv(sinks.write_signatures(sigs, f"{scratch}/long"))
+    assert sorted((int(r.hash_index), int(r.doc_id), int(r.value)) for r in long.collect()) == [
+        (0, 1, 3), (0, 2, 5), (1, 1, 4), (1, 2, 6)]
+    wide = [r.value for r in spark.read.text(sinks.write_signatures(sigs, f"{scratch}/wide", wide=True)).collect()]
+    assert wide == ["0,3,5", "1,4,6"]
