@@ -93,7 +93,7 @@ def article_upsert_by_url(spark: SparkSession, base_dir: str) -> DataFrame:
     return fold_versions(_articles(spark, base_dir), "url", ARTICLE_COLUMNS)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 
 ARTICLE_TITLE_WORD_COUNT_SQL = """
 SELECT w AS word_title, count(*) AS count

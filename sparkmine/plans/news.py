@@ -19,7 +19,7 @@ from sparkmine.sources.tables import read_table
 FIELDS = ["title", "headline"]
 PLATFORMS = ["Facebook", "GooglePlus", "LinkedIn"]
 TOP_WORDS = 100
-ORIGINAL_CORPUS_TOPIC = "economy"
+SHARED_CORPUS_TOPIC = "economy"
 SERIES_PREFIX = "TS"
 SLICE_MINUTES = 20
 
@@ -107,12 +107,13 @@ def news_headline_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
 def news_cooccurrence_economy_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each topic's top-100 word co-occurrences counted over economy items only.
 
-    This is how the original news program counted every topic's matrix; the
-    per-topic queries above count each topic over its own items.
+    Every topic's vocabulary is counted against one shared corpus, which
+    makes the matrices of different topics comparable; the per-topic
+    queries above count each topic over its own items.
     """
     news = _news(spark, base_dir)
     parts = [
-        topic_cooccurrence(news, f, ORIGINAL_CORPUS_TOPIC).select(F.lit(f).alias("field"), "*")
+        topic_cooccurrence(news, f, SHARED_CORPUS_TOPIC).select(F.lit(f).alias("field"), "*")
         for f in FIELDS
     ]
     return parts[0].unionByName(parts[1])
@@ -267,7 +268,7 @@ def news_popularity_by_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 
 
 def _wc_sql(field: str) -> str:
@@ -336,8 +337,8 @@ NEWS_TOP_HEADLINE_WORDS_BY_TOPIC_SQL = _top_sql("headline")
 NEWS_TITLE_COOCCURRENCE_SQL = _cooc_sql("title")
 NEWS_HEADLINE_COOCCURRENCE_SQL = _cooc_sql("headline")
 NEWS_COOCCURRENCE_ECONOMY_CORPUS_SQL = (
-    "SELECT 'title' AS field, * FROM (" + _cooc_sql("title", ORIGINAL_CORPUS_TOPIC) + ")\nUNION ALL\n"
-    + "SELECT 'headline' AS field, * FROM (" + _cooc_sql("headline", ORIGINAL_CORPUS_TOPIC) + ")"
+    "SELECT 'title' AS field, * FROM (" + _cooc_sql("title", SHARED_CORPUS_TOPIC) + ")\nUNION ALL\n"
+    + "SELECT 'headline' AS field, * FROM (" + _cooc_sql("headline", SHARED_CORPUS_TOPIC) + ")"
 )
 
 NEWS_SENTIMENT_BY_TOPIC_SQL = """

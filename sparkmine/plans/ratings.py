@@ -230,7 +230,7 @@ def movie_distinct_raters_approx(spark: SparkSession, base_dir: str, rsd: float
     return ratings.groupBy("movie_id").agg(F.approx_count_distinct("user_id", rsd).alias("n_users_approx"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 
 _RATING_VALUE_SQL = (
     "CASE WHEN regexp_full_match(regexp_replace(rating, '^\\s+|\\s+$', '', 'g'), "

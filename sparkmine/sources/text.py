@@ -1,4 +1,4 @@
-"""Readers for delimited text files as the original programs received them.
+"""Readers for delimited text files: semicolon and comma CSV, multi-line CSV, "::" lines.
 
 All columns load as nullable strings; typing is a separate, lenient step
 (``functions.parse``), so a dirty cell never fails a read.

@@ -1,4 +1,4 @@
-"""Golden tests of the generic operators on tiny made-up files in the original formats."""
+"""Golden tests of the generic operators on tiny made-up files in the raw text formats."""
 
 import math
 import os

@@ -3,7 +3,7 @@ from collections import defaultdict
 import pytest
 
 from sparkmine.plans import wire as W
-from tests import wire_reference as ref
+from tests import wire_brute_force as ref
 
 
 @pytest.fixture(scope="module", params=["sf001", "odd_dir"])
