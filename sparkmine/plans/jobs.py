@@ -132,9 +132,10 @@ def news_analysis(spark: SparkSession, news: DataFrame, popularity: DataFrame, o
     written.append(("sentiment", spark.read.parquet(write_table(sentiment, f"{out_dir}/sentiment"))))
     lines = None
     for field in N.FIELDS:
-        vocab = N.top_words_by_group(news, field, "topic", N.TOP_WORDS).withColumn("field", F.lit(field))
-        cells = N.word_cooccurrence(news, field, "topic", vocab.select("topic", "word")).withColumn("field", F.lit(field))
-        part = matrix_lines(cells, vocab.select("topic", "field", "rank", "word"), ["topic", "field"])
+        vocab = N.topic_vocabulary(news, field)
+        cells = N.topic_cooccurrence(news, field, vocab=vocab).withColumn("field", F.lit(field))
+        labels = vocab.select("topic", F.lit(field).alias("field"), "rank", "word")
+        part = matrix_lines(cells, labels, ["topic", "field"])
         lines = part if lines is None else lines.unionByName(part)
     path = write_matrices(lines, f"{out_dir}/matrices", F.concat_ws("_", "topic", "field"))
     matrices = (

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.operators.words import top_words_by_group, word_cooccurrence, word_count, word_count_by
+from sparkmine.session import checkpoint_root
 from sparkmine.sources.tables import read_table
 
 FIELDS = ["title", "headline"]
@@ -88,10 +89,22 @@ def news_top_headline_words_by_topic(spark: SparkSession, base_dir: str) -> Data
     return top_words_by_group(_news(spark, base_dir), "headline", "topic", TOP_WORDS)
 
 
-def topic_cooccurrence(news: DataFrame, field: str, corpus_topic: str | None = None) -> DataFrame:
+def topic_vocabulary(news: DataFrame, field: str) -> DataFrame:
+    """Each topic's top words of ``field`` with their ranks, checkpointed once.
+
+    The vocabulary feeds a size check, the co-occurrence join and the matrix
+    labels; materialising it once keeps the word count from running again for
+    each use.
+    """
+    checkpoint_root(news.sparkSession)
+    return top_words_by_group(news, field, "topic", TOP_WORDS).checkpoint(eager=True)
+
+
+def topic_cooccurrence(news: DataFrame, field: str, corpus_topic: str | None = None,
+                       vocab: DataFrame | None = None) -> DataFrame:
     """Co-occurrence of each topic's top words in ``field`` (see ``word_cooccurrence``)."""
-    vocab = top_words_by_group(news, field, "topic", TOP_WORDS).select("topic", "word")
-    return word_cooccurrence(news, field, "topic", vocab, corpus_group=corpus_topic)
+    vocab = vocab if vocab is not None else topic_vocabulary(news, field)
+    return word_cooccurrence(news, field, "topic", vocab.select("topic", "word"), corpus_group=corpus_topic)
 
 
 def news_title_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
