@@ -41,6 +41,16 @@ APPROX_BANDS, APPROX_ROWS = 20, 7
 APPROX_SEED = 7
 
 
+def banding_recall(jaccard: float, bands: int = APPROX_BANDS, rows: int = APPROX_ROWS) -> float:
+    """Probability that a pair with the given Jaccard similarity shares at least one LSH band.
+
+    With 20 bands of 7 rows: 0.991 at Jaccard 0.8, 0.99999 at 0.9, 0.004 at 0.3.
+    Verification removes every false candidate, so this is the recall of the
+    approximate search, pair by pair.
+    """
+    return 1.0 - (1.0 - jaccard ** rows) ** bands
+
+
 def wire_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "wire_files")
 

@@ -112,3 +112,7 @@ def test_similar_pairs_with_copies_and_small_sets(spark):
     exp = {(a, b): len(sets[a] & sets[b]) for a in docs for b in docs
            if a < b and len(sets[a] & sets[b]) * 5 >= len(sets[a] | sets[b]) * 4}
     assert got == exp
+
+
+def test_stated_banding_recall():
+    assert W.banding_recall(0.8) >= 0.99 and W.banding_recall(0.9) >= 0.9999 and W.banding_recall(0.3) < 0.005
