@@ -68,15 +68,16 @@ def files_with_bad_bytes(files: DataFrame) -> DataFrame:
     return files.select("path", n.alias("n_bad_bytes")).filter(F.col("n_bad_bytes") > 0)
 
 
-def tag_text(record: Column | str, tag: str) -> Column:
-    """Text between the first <tag> and the next </tag>, across lines; NULL when there is none.
+def tag_text(record: Column | str, tag: str, default: str | None = None) -> Column:
+    """Text between the first <tag> and the next </tag>, across lines; ``default`` (NULL) when there is none.
 
     Entities stay encoded and line ends become \\n, so a missing body (NULL)
-    and an empty one ("") stay apart.
+    and an empty one ("") stay apart unless a placeholder is asked for.
     """
     r = F.col(record) if isinstance(record, str) else record
     found = F.get(F.regexp_extract_all(r, F.lit(f"(?s)<{tag}>(.*?)</{tag}>"), F.lit(1)), 0)
-    return F.regexp_replace(found, r"\r\n?", "\n")
+    text = F.regexp_replace(found, r"\r\n?", "\n")
+    return text if default is None else F.coalesce(text, F.lit(default))
 
 
 def record_bodies(records: DataFrame) -> DataFrame:

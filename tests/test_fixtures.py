@@ -187,3 +187,11 @@ def test_ratings_fixture(spark, scratch):
     assert idx == {"10": 0, "20": 1, "30": 2, "99": 3}
     feats = assemble_features(r, ["rating"]).first().features
     assert len(feats) == 1
+
+
+def test_tag_text_placeholder(spark):
+    from sparkmine.sources.wire import tag_text
+
+    df = spark.createDataFrame([("<BODY>x\r\ny</BODY>",), ("<TITLE>t</TITLE>",), ("<BODY></BODY>",)], "r string")
+    got = [r.b for r in df.select(tag_text("r", "BODY", "No BODY found").alias("b")).collect()]
+    assert got == ["x\ny", "No BODY found", ""]
