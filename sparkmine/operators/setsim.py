@@ -20,8 +20,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkmine.operators.joins import broadcast_if_small
-from sparkmine.operators.minhash import VOCABULARY_BROADCAST_ROWS
+from sparkmine.session import checkpoint_root
 
 
 def _fraction(threshold: float | Fraction) -> tuple[int, int]:
@@ -37,11 +36,13 @@ def collapse_identical_sets(shingles: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns ``members`` (set_id, doc_id) and ``sets`` (set_id, shingles array,
     n).  set_id is the smallest doc_id with that set.  The grouping
     aggregates map-side, so a set held by a third of all documents still
-    reaches the reducer as one partial row per task.
+    reaches the reducer as one partial row per task.  Both outputs feed
+    several joins downstream, so they are checkpointed once.
     """
+    checkpoint_root(shingles.sparkSession)
     per_doc = shingles.groupBy("doc_id").agg(F.sort_array(F.collect_list("shingle")).alias("shingles"))
-    groups = per_doc.groupBy("shingles").agg(F.min("doc_id").alias("set_id"))
-    members = per_doc.join(groups, "shingles").select("set_id", "doc_id")
+    groups = per_doc.groupBy("shingles").agg(F.min("doc_id").alias("set_id")).checkpoint(eager=True)
+    members = per_doc.join(groups, "shingles").select("set_id", "doc_id").checkpoint(eager=True)
     sets = groups.select("set_id", "shingles", F.size("shingles").cast("long").alias("n"))
     return members, sets
 
@@ -54,7 +55,9 @@ def similar_set_pairs(sets: DataFrame, threshold: float = 0.8) -> DataFrame:
     num, den = _fraction(threshold)
     tokens = sets.select("set_id", "n", F.explode("shingles").alias("shingle"))
     freq = tokens.groupBy("shingle").agg(F.count(F.lit(1)).alias("_df"))
-    ranked = tokens.join(broadcast_if_small(freq, VOCABULARY_BROADCAST_ROWS), "shingle").withColumn(
+    # Adaptive execution broadcasts the frequency table when its measured size
+    # is small; a count check here would run the whole aggregation twice.
+    ranked = tokens.join(freq, "shingle").withColumn(
         "_pos", F.row_number().over(Window.partitionBy("set_id").orderBy("_df", "shingle"))
     )
     prefix_len = F.col("n") - F.floor((F.col("n") * num + (den - 1)) / den) + 1
