@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.functions.parse import as_number, trim_space
 from sparkmine.operators.aggregate import mean_by
-from sparkmine.operators.ranking import dense_index
+from sparkmine.operators.ranking import dense_index, top_k_per_group
 from sparkmine.operators.similarity import (
     all_pairs_cosine,
     cosine_to_target,
@@ -206,6 +206,23 @@ def movie_pairs_cosine(spark: SparkSession, base_dir: str, min_common: int = 20)
     return pairs.select(F.col("a").alias("movie_a"), F.col("b").alias("movie_b"), "score", "n_common")
 
 
+def movie_neighbours_cosine(spark: SparkSession, base_dir: str, k: int = 20, min_common: int = 20) -> DataFrame:
+    """For every movie, its k most cosine-similar movies among those with at least 20 common raters.
+
+    Pair scores come from the salted all-pairs computation; each pair is
+    turned both ways and ranked per movie with a group limit that keeps at
+    most k rows per movie and task before the shuffle.  Ties go by n_common
+    descending, then neighbour id.
+    """
+    pairs = movie_pairs_cosine(spark, base_dir, min_common)
+    both = pairs.select(F.col("movie_a").alias("movie_id"), F.col("movie_b").alias("neighbour_id"), "score", "n_common").unionByName(
+        pairs.select(F.col("movie_b").alias("movie_id"), F.col("movie_a").alias("neighbour_id"), "score", "n_common")
+    )
+    order = [F.round("score", 12).desc(), F.col("n_common").desc(), F.col("neighbour_id").asc()]
+    ranked = top_k_per_group(both, ["movie_id"], order, k)
+    return ranked.select("movie_id", F.col("rank").cast("int"), "neighbour_id", "score", "n_common")
+
+
 # ---------------------------------------------------------------- indexes and sketches
 
 
@@ -356,3 +373,13 @@ MOVIE_LABEL_INDEX_SQL = """
 SELECT movie_id, row_number() OVER (ORDER BY n_rows DESC, CAST(movie_id AS VARCHAR)) - 1 AS label_index, n_rows
 FROM (SELECT movie_id, count(*) AS n_rows FROM ratings GROUP BY movie_id)
 """
+
+MOVIE_NEIGHBOURS_COSINE_SQL = (
+    "WITH p AS (SELECT * FROM (" + MOVIE_PAIRS_COSINE_SQL + ")),\n"
+    + """b AS (SELECT movie_a AS movie_id, movie_b AS neighbour_id, score, n_common FROM p
+      UNION ALL SELECT movie_b, movie_a, score, n_common FROM p),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY movie_id ORDER BY round(score, 12) DESC, n_common DESC, neighbour_id)
+                 AS INTEGER) AS rank FROM b)
+SELECT movie_id, rank, neighbour_id, score, n_common FROM r WHERE rank <= 20
+"""
+)

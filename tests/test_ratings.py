@@ -20,6 +20,7 @@ CASES = [
     (R.user_pairs_cosine, R.USER_PAIRS_COSINE_SQL),
     (R.movie_pairs_cosine, R.MOVIE_PAIRS_COSINE_SQL),
     (R.movie_label_index, R.MOVIE_LABEL_INDEX_SQL),
+    (R.movie_neighbours_cosine, R.MOVIE_NEIGHBOURS_COSINE_SQL),
 ]
 
 
