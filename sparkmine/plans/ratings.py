@@ -136,6 +136,19 @@ def avg_rating_by_user_single_genre(spark: SparkSession, base_dir: str) -> DataF
     return out.orderBy(F.col("avg_rating").desc(), "user_id", "genre")
 
 
+def user_genre_preference(spark: SparkSession, base_dir: str, min_ratings: int = 5) -> DataFrame:
+    """Each user's favourite single genre: the highest mean rating over at least 5 valid ratings.
+
+    Ties go by more ratings, then genre name.  The per-user ranking is a group
+    limit of one row per user and task before its shuffle.
+    """
+    per_genre = _single_genres(spark, base_dir).groupBy("user_id", "genre").agg(
+        F.avg("rating_value").alias("avg_rating"), F.count(F.lit(1)).alias("n_ratings")
+    ).filter(F.col("n_ratings") >= min_ratings)
+    order = [F.round("avg_rating", 12).desc(), F.col("n_ratings").desc(), F.col("genre").asc()]
+    return top_k_per_group(per_genre, ["user_id"], order, 1).select("user_id", "genre", "avg_rating", "n_ratings")
+
+
 def genre_rating_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per single genre: valid ratings, their mean, and the distinct users and movies behind them."""
     return (
@@ -383,3 +396,9 @@ r AS (SELECT *, CAST(row_number() OVER (PARTITION BY movie_id ORDER BY round(sco
 SELECT movie_id, rank, neighbour_id, score, n_common FROM r WHERE rank <= 20
 """
 )
+
+USER_GENRE_PREFERENCE_SQL = _SINGLE_GENRES + """,
+s AS (SELECT user_id, genre, avg(rating_value) AS avg_rating, count(*) AS n_ratings FROM g GROUP BY 1, 2 HAVING count(*) >= 5),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(avg_rating, 12) DESC, n_ratings DESC, genre) AS rn FROM s)
+SELECT user_id, genre, avg_rating, n_ratings FROM r WHERE rn = 1
+"""

@@ -21,6 +21,7 @@ CASES = [
     (R.movie_pairs_cosine, R.MOVIE_PAIRS_COSINE_SQL),
     (R.movie_label_index, R.MOVIE_LABEL_INDEX_SQL),
     (R.movie_neighbours_cosine, R.MOVIE_NEIGHBOURS_COSINE_SQL),
+    (R.user_genre_preference, R.USER_GENRE_PREFERENCE_SQL),
 ]
 
 
