@@ -399,6 +399,6 @@ SELECT movie_id, rank, neighbour_id, score, n_common FROM r WHERE rank <= 20
 
 USER_GENRE_PREFERENCE_SQL = _SINGLE_GENRES + """,
 s AS (SELECT user_id, genre, avg(rating_value) AS avg_rating, count(*) AS n_ratings FROM g GROUP BY 1, 2 HAVING count(*) >= 5),
-r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(avg_rating, 12) DESC, n_ratings DESC, genre) AS rn FROM s)
-SELECT user_id, genre, avg_rating, n_ratings FROM r WHERE rn = 1
+best AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(avg_rating, 12) DESC, n_ratings DESC, genre) AS rn FROM s)
+SELECT user_id, genre, avg_rating, n_ratings FROM best WHERE rn = 1
 """
