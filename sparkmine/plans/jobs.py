@@ -22,6 +22,7 @@ from sparkmine.operators.aggregate import (
 )
 from sparkmine.operators.ranking import dense_index
 from sparkmine.operators.scaling import min_max_scale
+from sparkmine.operators.joins import join_dimension
 from sparkmine.operators.minhash import (
     FIVE_HASH_COEFFICIENTS,
     lsh_buckets,
@@ -206,8 +207,8 @@ def movie_ratings(spark: SparkSession, ratings: DataFrame, raters: DataFrame, mo
     rated = R.with_rating_value(ratings)
     _, bad = R.split_ratings(ratings)
     write_table(bad, f"{out_dir}/quarantine")
-    with_users = rated.join(raters.select("user_id", "gender", "age", "occupation"), "user_id")
-    with_movies = rated.join(movies.select("movie_id", "genres"), "movie_id")
+    with_users = join_dimension(rated, raters.select("user_id", "gender", "age", "occupation"), "user_id")
+    with_movies = join_dimension(rated, movies.select("movie_id", "genres"), "movie_id")
     outputs = {
         "by_movie": mean_by(rated, ["movie_id"], "rating_value", ordered=False),
         "by_movie_gender": mean_by(with_users, ["movie_id", "gender"], "rating_value", ordered=False),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.functions.parse import as_number, trim_space
 from sparkmine.operators.aggregate import mean_by
+from sparkmine.operators.joins import join_dimension
 from sparkmine.operators.ranking import dense_index, top_k_per_group
 from sparkmine.operators.similarity import (
     all_pairs_cosine,
@@ -84,7 +85,7 @@ def avg_rating_by_movie(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _by_rater_attribute(spark: SparkSession, base_dir: str, attribute: str) -> DataFrame:
     raters = read_table(spark, base_dir, "raters").select("user_id", attribute)
-    joined = _rated(spark, base_dir).join(raters, "user_id", "inner")
+    joined = join_dimension(_rated(spark, base_dir), raters, "user_id")
     return mean_by(joined, ["movie_id", attribute], "rating_value")
 
 
@@ -105,7 +106,7 @@ def avg_rating_by_movie_occupation(spark: SparkSession, base_dir: str) -> DataFr
 
 def _with_movies(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame:
     movies = read_table(spark, base_dir, "movies").select("movie_id", *cols)
-    return _rated(spark, base_dir).join(movies, "movie_id", "inner")
+    return join_dimension(_rated(spark, base_dir), movies, "movie_id")
 
 
 def avg_rating_by_user(spark: SparkSession, base_dir: str) -> DataFrame:
