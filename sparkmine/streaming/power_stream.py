@@ -36,7 +36,11 @@ STATE_SCHEMA = (
     "ap_n array<long>, v_sum array<double>, v_n array<long>, off_minute array<long>"
 )
 SUMMARY_COLUMNS = ["minutes", "n", "ap_sum", "ap_n", "v_sum", "v_n"]
-OUTPUT_SCHEMA = "meter_id long, hour_epoch long, n_readings long, avg_active_power double, avg_voltage double"
+OUTPUT_SCHEMA = (
+    "meter_id long, hour_epoch long, n_readings long, avg_active_power double, avg_voltage double, "
+    "energy_kwh double"
+)
+OUTPUT_COLUMNS = ["meter_id", "hour_epoch", "n_readings", "avg_active_power", "avg_voltage", "energy_kwh"]
 
 
 def _empty_summary() -> pd.DataFrame:
@@ -96,6 +100,7 @@ def hourly_state_step(max_lateness_seconds: int | None = None):
                     meter_id, int(h), int(r["n"]),
                     float(r["ap_sum"] / r["ap_n"]) if r["ap_n"] else None,
                     float(r["v_sum"] / r["v_n"]) if r["v_n"] else None,
+                    float(r["ap_sum"]) / 60.0,
                 )
             if max_lateness_seconds is not None:
                 horizon = max_ts - max_lateness_seconds
@@ -105,8 +110,7 @@ def hourly_state_step(max_lateness_seconds: int | None = None):
             max_ts, summary.index.tolist(), *[summary[c].tolist() for c in SUMMARY_COLUMNS], sorted(off_minute),
         ))
         if emitted:
-            yield pd.DataFrame(list(emitted.values()),
-                               columns=["meter_id", "hour_epoch", "n_readings", "avg_active_power", "avg_voltage"])
+            yield pd.DataFrame(list(emitted.values()), columns=OUTPUT_COLUMNS)
 
     return step
 
@@ -123,14 +127,19 @@ def hourly_readings(stream: DataFrame, max_lateness_seconds: int | None = None)
     )
 
 
-def run_power_hourly_stream(spark: SparkSession, base_dir: str, out_dir: str,
-                            max_files_per_trigger: int | None = None,
-                            max_lateness_seconds: int | None = None) -> DataFrame:
+def _run_meter_hours(spark: SparkSession, base_dir: str, out_dir: str, max_files_per_trigger: int | None,
+                     max_lateness_seconds: int | None) -> DataFrame:
     stream = read_table_stream(spark, base_dir, "power_readings", SCHEMAS["power_readings"], max_files_per_trigger)
     table = f"{out_dir}/meter_hours"
     query = upsert_batches(hourly_readings(stream, max_lateness_seconds), table, ["meter_id", "hour_epoch"], f"{out_dir}/_checkpoint")
     run_until_caught_up(query)
-    res = result_table(spark, table, OUTPUT_SCHEMA)
+    return result_table(spark, table, OUTPUT_SCHEMA)
+
+
+def run_power_hourly_stream(spark: SparkSession, base_dir: str, out_dir: str,
+                            max_files_per_trigger: int | None = None,
+                            max_lateness_seconds: int | None = None) -> DataFrame:
+    res = _run_meter_hours(spark, base_dir, out_dir, max_files_per_trigger, max_lateness_seconds)
     return res.select(
         "meter_id", F.timestamp_seconds("hour_epoch").alias("hour_start"), "n_readings", "avg_active_power", "avg_voltage"
     )
@@ -139,3 +148,22 @@ def run_power_hourly_stream(spark: SparkSession, base_dir: str, out_dir: str,
 def power_hourly_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly averages per meter from readings read as a stream, late rows kept and repeats dropped."""
     return run_power_hourly_stream(spark, base_dir, work_path(spark, "power_hourly_stream"))
+
+
+def run_power_daily_energy_stream(spark: SparkSession, base_dir: str, out_dir: str,
+                                  max_files_per_trigger: int | None = None,
+                                  max_lateness_seconds: int | None = None) -> DataFrame:
+    hours = _run_meter_hours(spark, base_dir, out_dir, max_files_per_trigger, max_lateness_seconds)
+    day = F.to_date(F.timestamp_seconds("hour_epoch"))
+    return hours.groupBy("meter_id", day.alias("day")).agg(
+        F.sum("n_readings").cast("long").alias("n_readings"), F.sum("energy_kwh").alias("energy_kwh")
+    )
+
+
+def power_daily_energy_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily energy per meter (kWh from one-minute active power) maintained from the readings stream.
+
+    The daily table is rolled up from the stream's per-meter hourly state, so
+    it carries the same de-duplication and lateness handling.
+    """
+    return run_power_daily_energy_stream(spark, base_dir, work_path(spark, "power_daily_energy_stream"))

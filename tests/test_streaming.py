@@ -100,3 +100,18 @@ def test_power_state_keeps_meters_apart(spark, scratch):
     got = {(r.meter_id, r.hour_start.hour): r.n_readings
            for r in power_stream.run_power_hourly_stream(spark, f"{scratch}/t", f"{scratch}/o").collect()}
     assert got == {(m, h): 60 for m in (1, 2) for h in range(3)}
+
+
+DAILY_ENERGY_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (meter_id, reading_date, reading_time) meter_id,
+                  try_strptime(reading_date || ' ' || reading_time, '%d/%m/%Y %H:%M:%S') AS at_,
+                  {_NUM.replace('{c}', 'global_active_power')} AS ap
+           FROM power_readings)
+SELECT meter_id, CAST(at_ AS DATE) AS day, count(*) AS n_readings, coalesce(sum(ap), 0) / 60.0 AS energy_kwh
+FROM d WHERE at_ IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def test_daily_energy_stream(spark, odd_dir, scratch):
+    assert_same(power_stream.run_power_daily_energy_stream(spark, odd_dir, f"{scratch}/out"), duckdb_over(odd_dir),
+                DAILY_ENERGY_SQL)
