@@ -64,7 +64,9 @@ def term_frequencies(df: DataFrame, text: str, keep: list[str]) -> DataFrame:
     """One row per (text row, distinct token): the token and its count in that text.
 
     Each text row gets a row id; frequencies are computed inside the row, so
-    no shuffle is needed here.
+    no shuffle is needed here.  The in-row count costs (distinct tokens) ×
+    (tokens) per text, which suits titles and headlines; for long texts an
+    explode and a grouped count per (row, token) is the linear alternative.
     """
     tokens = space_tokens(text)
     items = df.select(*keep, F.monotonically_increasing_id().alias("_item"), tokens.alias("_tokens"))
