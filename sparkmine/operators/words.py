@@ -60,16 +60,20 @@ def top_words_by_group(df: DataFrame, text: str, group: str, n: int = 100) -> Da
     return ranked.select(group, F.col("rank").cast("int"), "word", "count")
 
 
-def term_frequencies(df: DataFrame, text: str, keep: list[str]) -> DataFrame:
+def term_frequencies(df: DataFrame, text: str, keep: list[str], in_row: bool = True) -> DataFrame:
     """One row per (text row, distinct token): the token and its count in that text.
 
-    Each text row gets a row id; frequencies are computed inside the row, so
-    no shuffle is needed here.  The in-row count costs (distinct tokens) ×
-    (tokens) per text, which suits titles and headlines; for long texts an
-    explode and a grouped count per (row, token) is the linear alternative.
+    Each text row gets a row id.  With ``in_row`` the frequencies are counted
+    inside the row, with no shuffle, at a cost of (distinct tokens) × (tokens)
+    per text, which suits titles and headlines.  Otherwise tokens are
+    exploded and counted per (row, token) by a grouped count, which is linear
+    in the text length and suits long texts.
     """
     tokens = space_tokens(text)
     items = df.select(*keep, F.monotonically_increasing_id().alias("_item"), tokens.alias("_tokens"))
+    if not in_row:
+        words = items.select(*keep, "_item", F.explode("_tokens").alias("word"))
+        return words.groupBy(*keep, "_item", "word").agg(F.count(F.lit(1)).alias("tf"))
     per_word = items.select(
         *keep, "_item", "_tokens", F.explode(F.array_distinct("_tokens")).alias("word")
     )
@@ -78,7 +82,7 @@ def term_frequencies(df: DataFrame, text: str, keep: list[str]) -> DataFrame:
 
 
 def word_cooccurrence(df: DataFrame, text: str, group: str, vocab: DataFrame,
-                      corpus_group: str | None = None) -> DataFrame:
+                      corpus_group: str | None = None, in_row: bool = True) -> DataFrame:
     """Σ over texts of tf(a)·tf(b) for every ordered pair of a group's vocabulary words.
 
     ``vocab`` has columns (group, word).  Counts for a group run over that
@@ -86,12 +90,13 @@ def word_cooccurrence(df: DataFrame, text: str, group: str, vocab: DataFrame,
     group for every vocabulary.  The diagonal is Σ tf²; zero cells have no
     row.  Per text at most |vocabulary| words take part, so the pairs made
     inside one row are bounded by the vocabulary size, not by the data.
+    ``in_row=False`` counts term frequencies with a grouped count, for long texts.
     """
     if corpus_group is None:
         corpus = df.filter(F.col(group).isNotNull())
     else:
         corpus = df.filter(F.col(group) == F.lit(corpus_group))
-    tf = term_frequencies(corpus, text, [group])
+    tf = term_frequencies(corpus, text, [group], in_row)
     v = broadcast_if_small(vocab.select(F.col(group).alias("_vgroup"), "word"))
     if corpus_group is None:
         matched = tf.join(v, (tf[group] == v["_vgroup"]) & (tf["word"] == v["word"])).select(

@@ -85,3 +85,13 @@ def test_upsert_by_url_counts(spark, sf001):
     exp = duckdb.sql(f"""SELECT url, count(*), count(DISTINCT (title, content, author, date, postexcerpt))
                          FROM '{sf001}/articles.parquet' GROUP BY url""").fetchall()
     assert got == {u: (a, b) for u, a, b in exp}
+
+
+def test_cooccurrence_same_with_grouped_term_counts(spark, odd_dir):
+    from sparkmine.operators.words import top_words_by_group, word_cooccurrence
+
+    news = spark.read.parquet(f"{odd_dir}/news.parquet")
+    vocab = top_words_by_group(news, "headline", "topic", 100).select("topic", "word")
+    a = {tuple(r) for r in word_cooccurrence(news, "headline", "topic", vocab).collect()}
+    b = {tuple(r) for r in word_cooccurrence(news, "headline", "topic", vocab, in_row=False).collect()}
+    assert a == b and len(a) > 100
