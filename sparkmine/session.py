@@ -7,6 +7,7 @@ goes under the folder the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -38,17 +39,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and stream state.
 
     Read from the session (``spark.checkpoint.dir`` or the context's checkpoint
-    folder).  Only when neither is set, as in a local test run, a fresh local
-    folder is made and registered, so later calls in the session share it.
+    folder).  Where neither is set, a session whose master is local gets a fresh
+    local folder that its later calls share; on a cluster that is an error,
+    since executors could not read each other's files there.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", context.master):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="sparkmine-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -17,8 +17,6 @@ def data_root() -> str:
 def spark():
     s = local_session(cores=8, shuffle_partitions=8, app="sparkmine-tests")
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="sparkmine-test-ckpt-"))
     yield s
     s.stop()
 
