@@ -56,13 +56,17 @@ class FactorizationMachine:
         margin = self.bias + self.weight[at].sum() + 0.5 * float((sums**2 - (self.factor[at] ** 2).sum(axis=0)).sum())
         return float(1 / (1 + np.exp(-np.clip(margin, -50, 50))))
 
-    def fit(self, rows: list[np.ndarray], labels: np.ndarray, epochs: int = 30, batch: int = 512, rate: float = 0.02, decay: float = 1e-4) -> "FactorizationMachine":
-        """Adam on the log-loss.  ``rows``: positions of the present terms."""
+    def fit(self, rows: list[np.ndarray], labels: np.ndarray, epochs: int = 30, batch: int = 512, rate: float = 0.02, prior: float = 2.0) -> "FactorizationMachine":
+        """Adam on the log-loss, for at least 400 steps.  ``rows``: positions of the present terms.
+
+        ``prior`` pulls weights to zero, the less the more rows there are.
+        """
         rng = np.random.default_rng(11)
         state = [np.zeros_like(p) for p in (self.weight, self.factor) for _ in range(2)]
+        decay = prior / max(1, len(rows))
         share = np.clip(labels.mean(), 0.001, 0.999) if len(labels) else 0.5
         self.bias, step = float(np.log(share / (1 - share))), 0
-        for _ in range(epochs):
+        for _ in range(max(epochs, 400 * batch // max(1, len(rows))) if rows else 0):
             order = rng.permutation(len(rows))
             for first in range(0, len(rows), batch):
                 chosen = order[first : first + batch]
