@@ -113,16 +113,25 @@ def output_counts(spark: SparkSession, outputs: list[tuple[str, DataFrame]]) ->
     return out
 
 
-CURRENT_POINTER = "_current"
+def complete_versions(spark: SparkSession, table_root: str) -> list[str]:
+    """Names of a versioned table's complete versions, oldest first; none if the folder does not exist.
+
+    A version counts once its writer has committed it (``_SUCCESS``).  Any other
+    error than a missing folder is raised, so a table that cannot be read is never taken for a new one.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    root = path(table_root)
+    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(root):
+        return []
+    names = [status.getPath().getName() for status in files.listStatus(root) if status.isDirectory()]
+    return sorted(n for n in names if files.exists(path(f"{table_root}/{n}/_SUCCESS")))
 
 
 def current_version(spark: SparkSession, table_root: str) -> str | None:
-    """Path of the current version of a versioned table, or None when it has none yet."""
-    try:
-        rows = spark.read.text(f"{table_root}/{CURRENT_POINTER}").collect()
-    except Exception:
-        return None
-    return rows[0][0] if rows else None
+    """Path of the newest complete version of a versioned table, or None when it has none yet."""
+    versions = complete_versions(spark, table_root)
+    return f"{table_root}/{versions[-1]}" if versions else None
 
 
 def read_versioned(spark: SparkSession, table_root: str) -> DataFrame | None:
@@ -133,18 +142,20 @@ def read_versioned(spark: SparkSession, table_root: str) -> DataFrame | None:
 def merge_into(spark: SparkSession, updates: DataFrame, table_root: str, key: list[str], version: str) -> str:
     """Merge ``updates`` into the keyed table at ``table_root``: insert new keys, replace existing ones.
 
-    Each merge writes a complete new version folder ``v=<version>`` (the old
-    rows whose key is not updated, plus the updates) and then points the
-    table at it, so readers never see a half-written table.  ``version``
-    names the merge, e.g. a micro-batch id: when the table already points at
-    that version the merge was applied and a replay does nothing, and a
-    replay after a failure before the pointer moved rewrites the version
-    whole.  Keys match NULL-safely, so a NULL key is a key like any other.
+    Each merge writes a complete new version folder, numbered after the newest:
+    the old rows whose key is not updated, plus the updates.  Readers take the
+    newest complete folder, so a merge that stops half-way changes nothing, and its
+    replay writes the same folder again.  ``version`` names the merge, e.g. a
+    micro-batch id: a merge whose version is already complete does nothing.
+    Keys match NULL-safely, so a NULL key is a key like any other.
     """
-    target = f"{table_root}/v={version}"
-    pointer = current_version(spark, table_root)
-    if pointer == target:
-        return target
+    versions = complete_versions(spark, table_root)
+    for name in versions:
+        if name.split("-", 1)[1] == version:
+            return f"{table_root}/{name}"
+    number = int(versions[-1].split("-")[0]) + 1 if versions else 0
+    target = f"{table_root}/{number:010d}-{version}"
+    pointer = f"{table_root}/{versions[-1]}" if versions else None
     if pointer is not None:
         current = spark.read.parquet(pointer)
         keys = updates.select(*[F.col(k).alias(f"_key_{k}") for k in key]).distinct()
@@ -153,7 +164,4 @@ def merge_into(spark: SparkSession, updates: DataFrame, table_root: str, key: li
     else:
         merged = updates
     write_table(merged, target)
-    spark.createDataFrame([(target,)], "path string").coalesce(1).write.mode("overwrite").text(
-        f"{table_root}/{CURRENT_POINTER}"
-    )
     return target

@@ -148,3 +148,19 @@ def test_signature_writers(spark, scratch):
         (0, 1, 3), (0, 2, 5), (1, 1, 4), (1, 2, 6)]
     wide = [r.value for r in spark.read.text(sinks.write_signatures(sigs, f"{scratch}/wide", wide=True)).collect()]
     assert wide == ["0,3,5", "1,4,6"]
+
+
+def test_merge_that_stopped_half_way_loses_no_row(spark, scratch):
+    from sparkmine.sources.sinks import merge_into, read_versioned
+
+    root = f"{scratch}/table"
+    assert read_versioned(spark, root) is None
+    first = merge_into(spark, spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string"), root, ["k"], "one")
+    half = f"{root}/0000000001-two"
+    spark.createDataFrame([(9, "x")], "k long, v string").write.parquet(half)
+    os.rename(f"{half}/_SUCCESS", f"{half}/_unfinished")
+    assert sorted(map(tuple, read_versioned(spark, root).collect())) == [(1, "a"), (2, "b")]
+    for _ in range(2):
+        merge_into(spark, spark.createDataFrame([(2, "c"), (3, "d")], "k long, v string"), root, ["k"], "two")
+        assert sorted(map(tuple, read_versioned(spark, root).collect())) == [(1, "a"), (2, "c"), (3, "d")]
+    assert merge_into(spark, spark.createDataFrame([(7, "z")], "k long, v string"), root, ["k"], "one") == first
