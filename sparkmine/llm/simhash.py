@@ -66,25 +66,26 @@ def covering_masks(radius: int) -> list[int]:
 
 
 def spanning_links(values: np.ndarray, radius: int) -> list[tuple[int, int]]:
-    """Links within ``radius`` bits that connect whatever such links connect: at most one per value."""
+    """A link from the first value of each group, connected within ``radius`` bits, to each other value of it."""
     links: list[tuple[int, int]] = []
     unseen = values
     while len(unseen):
-        queue, unseen = [unseen[0]], unseen[1:]
+        first, unseen = unseen[0], unseen[1:]
+        queue = [first]
         while queue and len(unseen):
             value = queue.pop()
             near = np.bitwise_count(unseen ^ value) <= radius
             if near.any():
                 queue.extend(found := unseen[near])
-                links += [(value, f) for f in found]
+                links += [(first, f) for f in found]
                 unseen = unseen[~near]
     return links
 
 
 def near_links(distinct: DataFrame, radius: int, block: int = 20_000) -> DataFrame:
-    """(src, dst): links between different fingerprints (column fingerprint, unique) within ``radius`` bits.
+    """(src, dst): links between different fingerprints (column fingerprint, unique) of one group.
 
-    Not all of them, but enough to connect whatever they all connect.  Fingerprints
+    They connect exactly what links within ``radius`` bits connect, with few links for large groups.  Fingerprints
     that agree under a mask are compared in one task; where more than ``block`` agree, they are
     dealt into blocks, and each pair of blocks is a task's work.
     """
@@ -118,7 +119,7 @@ def near_links(distinct: DataFrame, radius: int, block: int = 20_000) -> DataFra
         if held:
             yield linked(pd.concat(held, ignore_index=True))
 
-    return dealt.repartition(*group).sortWithinPartitions(*group).mapInPandas(link, "src long, dst long").distinct()
+    return dealt.repartition(*group).sortWithinPartitions(*group, "fingerprint").mapInPandas(link, "src long, dst long").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
