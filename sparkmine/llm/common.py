@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.session import checkpoint_root
+from sparkmine.session import checkpoint_root, work_path
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -21,6 +21,13 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Like saved(), for large tables: as Parquet files, which keep no order but are small and quick to read."""
+    path = work_path(df.sparkSession, "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def id_remainder(column: str, modulus: int) -> Column:
     """crc32 of an id written as text, modulo ``modulus``: a split that is the same in every run."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % modulus

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.llm.common import documents, saved
+from sparkmine.llm.common import documents, stored
 
 LINE_WORDS = 64
 BLANK = r"[^\S\n]"
@@ -31,6 +31,10 @@ def line_words(line: Column) -> Column:
     return F.split(F.btrim(line, F.lit(" \t\r\n")), " ")
 
 
+def has_words(line: Column, least: int) -> Column:
+    return line.rlike(rf"^\s*(?:\S+\s+){{{least - 1}}}\S")
+
+
 def half_keys(words: Column) -> Column:
     """Hashes of a line's first and last half.  Lines with an odd number of words, or one more
     word, round differently, so both roundings are given."""
@@ -53,7 +57,7 @@ def near_repeats(firsts: DataFrame, docs: DataFrame) -> DataFrame:
     asked = halves.join(shared, "half", "left_semi").groupBy("doc_id").agg(F.collect_set("line").alias("asked"))
     texts = docs.select("doc_id", "text").join(asked, "doc_id").select("doc_id", "asked", text_lines(F.col("text")).alias("lines"))
     chosen = texts.select("doc_id", F.explode(F.transform("asked", lambda k: F.struct(k.alias("line"), F.get("lines", k).alias("text")))).alias("l"))
-    lines = saved(chosen.select(F.struct("doc_id", "l.line").alias("id"), line_words(F.col("l.text")).alias("words")))
+    lines = stored(chosen.select(F.struct("doc_id", "l.line").alias("id"), line_words(F.col("l.text")).alias("words")))
 
     places = F.transform(F.sequence(F.lit(1), F.size("words")), lambda k: F.struct(k.alias("place"), F.xxhash64(without(F.col("words"), k)).alias("key")))
     variants = lines.select("id", F.explode(places).alias("v")).select("id", "v.place", "v.key")
@@ -78,12 +82,13 @@ def kept_lines(docs: DataFrame, least_words: int = 3, least_words_near: int = 8)
     word was replaced, inserted or deleted.  Earlier means a smaller doc_id, or further up in the
     same document.  Documents without a kept line of that length are absent.
     """
-    rows = docs.select("doc_id", F.posexplode(text_lines(F.col("text"))).alias("line", "text")).select("doc_id", "line", line_words(F.col("text")).alias("words"))
+    rows = docs.select("doc_id", F.posexplode(text_lines(F.col("text"))).alias("line", "text"))
+    rows = rows.filter(has_words(F.col("text"), least_words)).select("doc_id", "line", line_words(F.col("text")).alias("words"))
     halves = F.when(F.size("words") >= least_words_near, half_keys(F.col("words"))).otherwise(F.array().cast("array<bigint>"))
-    known = rows.filter(F.size("words") >= least_words).select(
+    known = rows.select(
         F.xxhash64("words").alias("hash"), F.xxhash64(F.lit(1), "words").alias("hash2"), F.struct("doc_id", "line", halves.alias("halves")).alias("at")
     )
-    firsts = saved(known.groupBy("hash", "hash2").agg(F.min("at").alias("at")).select("at.*"))
+    firsts = stored(known.groupBy("hash", "hash2").agg(F.min("at").alias("at")).select("at.*"))
     repeats = near_repeats(firsts.filter(F.size("halves") > 0), docs)
     return firsts.select("doc_id", "line").join(repeats, ["doc_id", "line"], "left_anti").groupBy("doc_id").agg(F.collect_set("line").alias("kept"))
 
@@ -94,7 +99,7 @@ def line_repeats(docs: DataFrame, least_words: int = 3, least_words_near: int =
     Null and empty texts have no lines.  Rows of equal doc_id count as one document.  See kept_lines().
     """
     none = F.array().cast("array<int>")
-    numbers = F.transform("_lines", lambda line, k: F.when(F.size(line_words(line)) >= least_words, k))
+    numbers = F.transform("_lines", lambda line, k: F.when(has_words(line, least_words), k))
     own = docs.withColumn("_lines", text_lines(F.coalesce("text", F.lit("")))).select(
         "doc_id", *columns, F.size("_lines").alias("n_lines"), F.filter(numbers, lambda k: k.isNotNull()).alias("_compared")
     )
