@@ -83,25 +83,33 @@ class ItemMatcher:
         for item_id, text in items:
             if len(hashes := shingle_hashes(text or "", shingle_words)):
                 by_size.setdefault(len(hashes), []).append((item_id, hashes))
-        self.sizes = {n: ([(i, Counter(h.tolist())) for i, h in own], BlockIndex([fingerprint(h) for _, h in own], radius)) for n, own in by_size.items()}
+        self.sizes = {n: ([(i, Counter(h.tolist())) for i, h in own], BlockIndex([fingerprint(h) for _, h in own], radius), np.unique(np.concatenate([h for _, h in own]))) for n, own in by_size.items()}
         known = [h for own in by_size.values() for _, h in own]
         self.known = np.unique(np.concatenate(known)) if known else np.zeros(0, np.uint64)
-        self.mask = np.uint64((1 << max(16, 4 + len(self.known).bit_length())) - 1)
+        self.mask = np.uint64((1 << max(16, 8 + len(self.known).bit_length())) - 1)
         self.maybe = np.zeros(int(self.mask) + 1, bool)
         self.maybe[self.known & self.mask] = True
 
+    @staticmethod
+    def among(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """Which hashes are in ``known``, which ascends."""
+        return known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes if len(known) else np.zeros(len(hashes), bool)
+
     def matches(self, text: str) -> dict[int, tuple[float, int]]:
         """item_id: (similarity, first word) of each item's best window."""
         hashes = shingle_hashes(text, self.shingle_words)
-        hit = self.maybe[hashes & self.mask]
-        if not hit.any():
-            return {}
-        hit[hit] = np.isin(hashes[hit], self.known)
-        before = np.concatenate([[0], np.cumsum(hit)])
+        places = np.flatnonzero(self.maybe[hashes & self.mask])
+        places = places[self.among(self.known, hashes[places])]
         best: dict[int, tuple[float, int]] = {}
-        for n, (items, index) in self.sizes.items():
-            if n > len(hashes):
+        if not len(places):
+            return best
+        for n, (items, index, own) in self.sizes.items():
+            hits = places[self.among(own, hashes[places])]
+            if len(hits) < self.similarity * n or n > len(hashes):
                 continue
+            before = np.zeros(len(hashes) + 1, int)
+            before[hits + 1] = 1
+            before = before.cumsum()
             for start in np.flatnonzero(before[n:] - before[:-n] >= self.similarity * n).tolist():
                 window = hashes[start : start + n]
                 if not (near := index.within(fingerprint(window))):
