@@ -1,7 +1,7 @@
 """Token ids in compact files: patched frame-of-reference blocks with an index.
 
 One file image holds the ids of consecutive documents.  Its ids are cut into
-blocks of 256.  A block stores its minimum, the differences from it packed at a
+blocks of 1024.  A block stores its minimum, the differences from it packed at a
 width that fits most of them, and the few larger ones in an exception list;
 the width is the percentile of the block's bit lengths that costs least.
 An index of block starts lets a reader decode any block alone.
@@ -27,14 +27,14 @@ from sparkmine.llm.common import documents, text_batches
 from sparkmine.llm.tokens import default_tokenizer, encoder
 from sparkmine.session import work_path
 
-BLOCK = 256
+BLOCK = 1024
 MAGIC = b"PFR1"
 IMAGE_SCHEMA = "part int, first_position long, first_doc_id long, n_ids long, image binary"
 
 
 def bit_lengths(values: np.ndarray) -> np.ndarray:
     """Bits needed by each unsigned 32-bit value."""
-    return np.frexp(values.astype(np.float64))[1]
+    return np.frexp(values.astype(np.float64))[1].astype(np.uint8)
 
 
 def pack(values: np.ndarray, width: int) -> np.ndarray:
@@ -61,12 +61,12 @@ def encode_image(doc_ids: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> by
     low = padded.min(axis=1) if n_blocks else np.zeros(0, np.uint32)
     rest = padded - low[:, None]
     lengths = bit_lengths(rest)
-    by_length = np.sort(lengths, axis=1)
+    by_length = np.sort(lengths, axis=1, kind="stable")
     # cost in bits of packing at each percentile's width, with 48 bits for each value above it
     shares = np.array([0.75, 0.85, 0.9, 0.95, 0.98, 1.0])
     at = np.ceil(shares * BLOCK).astype(int) - 1
     above = np.stack([(lengths > by_length[:, [k]]).sum(axis=1) for k in at], axis=1) if n_blocks else np.zeros((0, len(at)), int)
-    width = np.take_along_axis(by_length[:, at], (by_length[:, at] * BLOCK + 48 * above).argmin(axis=1)[:, None], axis=1)[:, 0] if n_blocks else np.zeros(0, int)
+    width = np.take_along_axis(by_length[:, at], (by_length[:, at].astype(int) * BLOCK + 48 * above).argmin(axis=1)[:, None], axis=1)[:, 0] if n_blocks else np.zeros(0, int)
     blocks: list[bytes] = [b""] * n_blocks
     for w in np.unique(width):
         rows = np.flatnonzero(width == w)

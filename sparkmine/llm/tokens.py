@@ -17,6 +17,9 @@ LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 #: The byte-level pre-tokenizer's pieces, for texts of the characters in PLAIN.
 PIECE = re.compile(rf"'(?:s|t|re|ve|m|ll|d)| ?[{LETTERS}]+| ?[0-9]+| ?[^\s{LETTERS}0-9]+|\s+(?!\S)|\s+")
 PLAIN = re.compile(rf"[\t\n\r -~{LETTERS}]*")
+#: Bytes without a visible character of their own, and the letters that byte-level vocabularies write for them.
+HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+VISIBLE = {b: 256 + k for k, b in enumerate(HIDDEN)}
 END_OF_TEXT = "<|endoftext|>"
 MAX_PIECES = 600_000
 
@@ -36,12 +39,14 @@ class PieceEncoder(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self.whole(piece)
+        visible = piece.encode().decode("latin-1").translate(VISIBLE)
+        ids = np.array([t.id for t in self.model.tokenize(visible)], dtype="<u4").tobytes()
         if len(piece) <= 64:
             self[piece] = ids
         return ids
