@@ -82,6 +82,22 @@ def spanning_links(values: np.ndarray, radius: int) -> list[tuple[int, int]]:
     return links
 
 
+def as_stars(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links (src, dst) that connect what the links of a batch connect: from the smallest value of each group to the others."""
+    for links in batches:
+        values, ends = np.unique(links[["src", "dst"]].to_numpy(), return_inverse=True)
+        src, dst = ends.reshape(-1, 2).T
+        label, before = np.arange(len(values)), None
+        while before is None or (label != before).any():
+            before = label.copy()
+            smallest = np.minimum(label[src], label[dst])
+            np.minimum.at(label, src, smallest)
+            np.minimum.at(label, dst, smallest)
+            label = label[label]
+        others = label != np.arange(len(values))
+        yield pd.DataFrame({"src": values[label[others]], "dst": values[others]})
+
+
 def near_links(distinct: DataFrame, radius: int, block: int = 20_000) -> DataFrame:
     """(src, dst): links between different fingerprints (column fingerprint, unique) of one group.
 
@@ -119,7 +135,9 @@ def near_links(distinct: DataFrame, radius: int, block: int = 20_000) -> DataFra
         if held:
             yield linked(pd.concat(held, ignore_index=True))
 
-    return dealt.repartition(*group).sortWithinPartitions(*group, "fingerprint").mapInPandas(link, "src long, dst long").distinct()
+    links = dealt.repartition(*group).sortWithinPartitions(*group, "fingerprint").mapInPandas(link, "src long, dst long")
+    # a fingerprint has up to one link for each mask; seen together, nearly all of them lead to the same smallest value
+    return links.repartition("dst").mapInPandas(as_stars, "src long, dst long").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -119,6 +120,13 @@ def test_near_duplicate_groups_match_brute_force(docs, empty):
     assert got[30].component_id == 0 and simhash.near_duplicates(empty, 4, 4).count() == 0
 
 
+def test_stars_connect_what_their_links_connect():
+    links = pd.DataFrame({"src": [5, 4, 3, 9, -2, 9], "dst": [4, 3, 2, 8, 2, 8]})
+    (stars,) = simhash.as_stars([links])
+    assert sorted(zip(stars.src, stars.dst)) == [(-2, 2), (-2, 3), (-2, 4), (-2, 5), (8, 9)]
+    assert not len(next(simhash.as_stars([links[:0]])))
+
+
 def test_large_groups_of_fingerprints_are_linked_in_blocks(spark):
     values = [(1 << a) | (1 << b) for a in range(20) for b in range(20)]
     distinct = spark.createDataFrame([(v,) for v in sorted(set(values))], "fingerprint long")
