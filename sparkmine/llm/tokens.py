@@ -45,8 +45,11 @@ class PieceEncoder(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        visible = piece.encode().decode("latin-1").translate(VISIBLE)
-        ids = np.array([t.id for t in self.model.tokenize(visible)], dtype="<u4").tobytes()
+        if piece.isascii() and piece.isprintable():
+            visible = piece.replace(" ", chr(VISIBLE[32]))
+        else:
+            visible = piece.encode().decode("latin-1").translate(VISIBLE)
+        ids = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(visible)])
         if len(piece) <= 64:
             self[piece] = ids
         return ids
