@@ -30,18 +30,7 @@ def as_number(c, trim: bool = True) -> Column:
     return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
 
 
-def is_number(c, trim: bool = True) -> Column:
-    """True when the text reads as a decimal number; False for NULL and dirt."""
-    text = trim_space(c) if trim else _col(c)
-    return F.coalesce(text.rlike(DECIMAL_PATTERN), F.lit(False))
-
-
 def day_month_year_time(date_col, time_col) -> Column:
     """A timestamp from a "d/m/yyyy" date and an "hh:mm:ss" time; NULL if either does not parse."""
     text = F.concat_ws(" ", _col(date_col), _col(time_col))
     return F.try_to_timestamp(text, F.lit("d/M/yyyy H:m:s"))
-
-
-def unix_seconds_to_timestamp(c) -> Column:
-    """Unix seconds as a timestamp (interpreted in UTC)."""
-    return F.timestamp_seconds(_col(c))

@@ -41,15 +41,3 @@ def split_by_key(df: DataFrame, key: str, target) -> tuple[DataFrame, DataFrame]
 def assemble_features(df: DataFrame, cols: list[str], name: str = "features") -> DataFrame:
     """Pack numeric columns into one array<double> column (NULLs kept as NULL elements)."""
     return df.withColumn(name, F.array(*[F.col(c).cast("double") for c in cols]))
-
-
-def assemble_vector(df: DataFrame, cols: list[str], name: str = "features") -> DataFrame:
-    """Pack numeric columns into one ML vector column, for MLlib consumers."""
-    from pyspark.ml.feature import VectorAssembler
-
-    return VectorAssembler(inputCols=cols, outputCol=name, handleInvalid="keep").transform(df)
-
-
-def distinct_rows(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Distinct combinations of the given columns, e.g. an id and its index for lookups both ways."""
-    return df.select(*cols).distinct()

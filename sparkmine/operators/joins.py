@@ -1,40 +1,10 @@
-"""Join helpers.
-
-A side is broadcast only after its row count has been checked against a
-bound; beyond the bound the plain join is kept and Spark's adaptive
-execution picks a shuffle join and splits skewed partitions.
-"""
+"""Join helpers."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-DEFAULT_BROADCAST_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` itself.
-
-    Runs one bounded job (it stops after ``max_rows + 1`` rows), so callers use
-    it on small derived frames such as one entity's ratings or a vocabulary.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Inner join of a fact table to a dimension on one key; orphan facts drop out."""
     return fact.join(dim, key, "inner")
-
-
-def join_aggregates(frames: list[DataFrame], key: str | list[str]) -> DataFrame:
-    """Chain per-key aggregates into one row per key (inner joins)."""
-    return reduce(lambda a, b: a.join(b, key, "inner"), frames)
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    """Positional union that keeps duplicates."""
-    return reduce(lambda a, b: a.union(b), frames)

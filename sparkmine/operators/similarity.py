@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkmine.operators.joins import broadcast_if_small
 from sparkmine.operators.ranking import top_k
 from sparkmine.session import checkpoint_root
 
@@ -32,14 +31,13 @@ def item_matrix(ratings: DataFrame, user: str, item: str, value: str, ts: str |
 def co_ratings(matrix: DataFrame, entity: str, via: str, value: str, target) -> DataFrame:
     """Each other entity's value next to the target's value on the same via.
 
-    The target's row set is bounded by the number of vias; it is broadcast
-    when its checked size allows, else joined by a shuffle.
+    The target's row set is bounded by the number of vias.
     """
     target_rows = matrix.filter(F.col(entity) == F.lit(target)).select(
         F.col(via), F.col(value).alias("_y")
     )
     others = matrix.filter(F.col(entity) != F.lit(target)).select(entity, via, F.col(value).alias("_x"))
-    return others.join(broadcast_if_small(target_rows), via, "inner")
+    return others.join(target_rows, via, "inner")
 
 
 def cosine_to_target(matrix: DataFrame, entity: str, via: str, value: str, target, min_common: int = 1) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmine.functions.text import space_tokens
-from sparkmine.operators.joins import broadcast_if_small
 from sparkmine.operators.ranking import top_k_per_group
 
 
@@ -97,7 +96,7 @@ def word_cooccurrence(df: DataFrame, text: str, group: str, vocab: DataFrame,
     else:
         corpus = df.filter(F.col(group) == F.lit(corpus_group))
     tf = term_frequencies(corpus, text, [group], in_row)
-    v = broadcast_if_small(vocab.select(F.col(group).alias("_vgroup"), "word"))
+    v = vocab.select(F.col(group).alias("_vgroup"), "word")
     if corpus_group is None:
         matched = tf.join(v, (tf[group] == v["_vgroup"]) & (tf["word"] == v["word"])).select(
             tf["_item"], v["_vgroup"], tf["word"], tf["tf"]

@@ -27,7 +27,6 @@ from sparkmine.operators.minhash import (
     FIVE_HASH_COEFFICIENTS,
     lsh_buckets,
     minhash_signatures,
-    seeded_coefficients,
     shingle_sets,
     signature_bands,
 )
@@ -79,22 +78,22 @@ def power_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def space_articles(spark: SparkSession, articles: DataFrame, out_dir: str) -> DataFrame:
     """Title word counts, word counts by date, daily ratios, author shares and the keyword filter, as CSV.
 
-    Reports one row per output, named after the matching article query.
+    Reports one row per output.  An output that exists already is an error, never overwritten.
     """
     outputs = {
-        "article_title_word_count": word_count(articles, "title"),
-        "article_title_word_count_by_date": word_count_by(articles, "title", "date", "date").select(
+        "title_words": word_count(articles, "title"),
+        "title_words_by_date": word_count_by(articles, "title", "date", "date").select(
             "word_title", "date", "count"
         ),
-        "article_daily_ratio": count_per_distinct_key(articles, "date", "n_articles", "ratio"),
-        "article_author_daily_share": share_within_group(articles, "date", "author", "share"),
-        "article_space_filter": keyword_filter(articles, ["title", "postexcerpt"], A.KEYWORDS).select(
+        "daily_ratio": count_per_distinct_key(articles, "date", "n_articles", "ratio"),
+        "author_daily_share": share_within_group(articles, "date", "author", "share"),
+        "space_filter": keyword_filter(articles, ["title", "postexcerpt"], A.KEYWORDS).select(
             "title", "postexcerpt"
         ),
     }
     written = []
     for name, df in outputs.items():
-        path = write_csv(df, f"{out_dir}/{name}")
+        path = write_csv(df, f"{out_dir}/{name}", mode="errorifexists")
         written.append((name, spark.read.option("header", True).option("multiLine", True).csv(path)))
     return output_counts(spark, written)
 
@@ -131,20 +130,17 @@ def news_analysis(spark: SparkSession, news: DataFrame, popularity: DataFrame, o
         F.avg("sentiment_headline").alias("avg_headline_score"),
     )
     written.append(("sentiment", spark.read.parquet(write_table(sentiment, f"{out_dir}/sentiment"))))
-    lines = None
+    lines = sizes = None
     for field in N.FIELDS:
         vocab = N.topic_vocabulary(news, field)
         cells = N.topic_cooccurrence(news, field, vocab=vocab).withColumn("field", F.lit(field))
         labels = vocab.select("topic", F.lit(field).alias("field"), "rank", "word")
         part = matrix_lines(cells, labels, ["topic", "field"])
         lines = part if lines is None else lines.unionByName(part)
-    path = write_matrices(lines, f"{out_dir}/matrices", F.concat_ws("_", "topic", "field"))
-    matrices = (
-        spark.read.option("recursiveFileLookup", False).text(path)
-        .groupBy(F.col("matrix").cast("string").alias("output"))
-        .agg((F.count(F.lit(1)) - 1).alias("n_rows"))
-    )
-    return output_counts(spark, written).unionByName(matrices)
+        size = labels.groupBy(F.concat_ws("_", "topic", "field").alias("output")).agg(F.count(F.lit(1)).alias("n_rows"))
+        sizes = size if sizes is None else sizes.unionByName(size)
+    write_matrices(lines, f"{out_dir}/matrices", F.concat_ws("_", "topic", "field"))
+    return output_counts(spark, written).unionByName(sizes)
 
 
 def news_analysis_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -158,7 +154,8 @@ def news_analysis_job(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- similar documents
 
 
-def similar_documents(spark: SparkSession, files: DataFrame, out_dir: str, k: int = 1, num_hashes: int = 5) -> DataFrame:
+def similar_documents(spark: SparkSession, files: DataFrame, out_dir: str, k: int = 1,
+                      coefficients: list[tuple[int, int]] = FIVE_HASH_COEFFICIENTS) -> DataFrame:
     """SGML files to records, bodies, MinHash signatures, LSH buckets and the bucket report."""
     records, truncated = split_records(files)
     rec_path = write_table(records, f"{out_dir}/records")
@@ -166,7 +163,6 @@ def similar_documents(spark: SparkSession, files: DataFrame, out_dir: str, k: in
     q_path = write_table(truncated, f"{out_dir}/quarantine")
     write_table(files_with_bad_bytes(files), f"{out_dir}/files_with_bad_bytes")
     bodies_path = write_table(record_bodies(records), f"{out_dir}/bodies")
-    coefficients = FIVE_HASH_COEFFICIENTS if num_hashes == 5 else seeded_coefficients(num_hashes)
     sigs = minhash_signatures(shingle_sets(documents(records), "doc_id", "body", k), coefficients)
     sig_path = write_csv(W.signatures_long(sigs), f"{out_dir}/signatures")
     sig_long = spark.read.option("header", True).schema("hash_index int, doc_id long, value long").csv(sig_path)
@@ -185,12 +181,12 @@ def similar_documents(spark: SparkSession, files: DataFrame, out_dir: str, k: in
     ])
 
 
-def similar_documents_from_folder(spark: SparkSession, folder: str, out_dir: str, k: int = 1, num_hashes: int = 5,
-                                  pattern: str = "*.sgm") -> DataFrame:
-    """The similar-documents program over a folder of SGML files, every file read."""
+def similar_documents_from_folder(spark: SparkSession, folder: str, out_dir: str, k: int = 1,
+                                  coefficients: list[tuple[int, int]] = FIVE_HASH_COEFFICIENTS) -> DataFrame:
+    """The similar-documents program over a folder of SGML files; every file is read, those in subfolders too."""
     from sparkmine.sources.wire import read_wire_files
 
-    return similar_documents(spark, read_wire_files(spark, folder, pattern), out_dir, k, num_hashes)
+    return similar_documents(spark, read_wire_files(spark, folder), out_dir, k, coefficients)
 
 
 def similar_documents_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -120,11 +120,12 @@ def power_quality_by_meter(spark: SparkSession, base_dir: str) -> DataFrame:
         F.max("_at").alias("last_at"),
         F.count_distinct(F.date_trunc("minute", "_at")).alias("_n_minutes"),
     )
-    span = (F.unix_seconds("last_at") - F.unix_seconds("first_at")) / 60
+    minute = lambda at: F.unix_seconds(F.date_trunc("minute", at)) / 60
+    span = minute("last_at") - minute("first_at")
     return rows.join(per_meter, "meter_id").select(
         "meter_id", "n_rows", (F.col("n_rows") - F.col("_n_distinct")).alias("n_repeated"),
         "n_outage", "n_partial", "first_at", "last_at",
-        (F.floor(span).cast("long") + 1 - F.col("_n_minutes")).alias("n_gap_minutes"),
+        (span.cast("long") + 1 - F.col("_n_minutes")).alias("n_gap_minutes"),
     )
 
 
@@ -210,6 +211,6 @@ q AS (SELECT meter_id, count(*) AS nd, count(*) FILTER (WHERE miss = 7) AS n_out
              count(DISTINCT date_trunc('minute', read_at)) AS nm
       FROM d GROUP BY meter_id)
 SELECT n.meter_id, n_rows, n_rows - nd AS n_repeated, n_outage, n_partial, first_at, last_at,
-       CAST(floor(epoch(last_at - first_at) / 60) AS BIGINT) + 1 - nm AS n_gap_minutes
+       date_diff('minute', first_at, last_at) + 1 - nm AS n_gap_minutes
 FROM n JOIN q ON n.meter_id = q.meter_id
 """

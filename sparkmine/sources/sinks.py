@@ -1,7 +1,7 @@
 """Writers: tables, CSV folders, headerless feature rows, labelled matrices,
 text reports, and a keyed merge into a versioned table.
 
-Every writer replaces its target whole (``mode("overwrite")``), so a job
+Unless told otherwise a writer replaces its target whole, so a job
 rerun after a stop leaves complete outputs.  Writers return the path they
 wrote so callers can read the output back lazily.
 """
@@ -21,9 +21,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return path
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True) -> str:
-    """Write a CSV folder with a header, replacing older output."""
-    df.write.mode("overwrite").option("header", header).csv(path)
+def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite") -> str:
+    """Write a CSV folder with a header; values keep their leading and trailing white space.
+
+    Older output is replaced, or with mode "errorifexists" refused.
+    """
+    keep = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.mode(mode).options(header=header, **keep).csv(path)
     return path
 
 
@@ -42,20 +46,10 @@ def write_text(lines: DataFrame, path: str, column: str = "line") -> str:
     return path
 
 
-def write_signatures(signatures: DataFrame, path: str, wide: bool = False) -> str:
-    """Write MinHash signatures: long form (hash_index, doc_id, value) CSV, or one line per hash.
-
-    The wide form (the hash index, then one value per document in doc_id
-    order) gathers a whole hash row into one line, so it is for small
-    corpora only; the long form scales with the data.
-    """
+def write_signatures(signatures: DataFrame, path: str) -> str:
+    """Write MinHash signatures in long form: (hash_index, doc_id, value) as CSV."""
     long = signatures.select(F.posexplode("signature").alias("hash_index", "value"), "doc_id")
-    if not wide:
-        return write_csv(long.select("hash_index", "doc_id", "value"), path)
-    rows = long.groupBy("hash_index").agg(F.sort_array(F.collect_list(F.struct("doc_id", "value"))).alias("_v"))
-    line = F.concat_ws(",", F.col("hash_index").cast("string"),
-                       F.array_join(F.transform("_v", lambda x: x["value"].cast("string")), ","))
-    return write_text(rows.orderBy("hash_index").select(line.alias("line")).coalesce(1), path)
+    return write_csv(long.select("hash_index", "doc_id", "value"), path)
 
 
 def csv_field(c: Column) -> Column:

@@ -28,10 +28,10 @@ def count_char(text: Column, ch: str) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(ch), F.lit("")))
 
 
-def read_wire_files(spark: SparkSession, folder: str, pattern: str = "*.sgm") -> DataFrame:
-    """Read SGML files from a folder as (path, modified, length, content) rows, one per file."""
+def read_wire_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Read every file of a folder and its subfolders as (path, modified, length, content) rows, one per file."""
     return (
-        spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+        spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
         .select("path", F.col("modificationTime").alias("modified"), "length", "content")
     )
 

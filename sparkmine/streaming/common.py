@@ -1,12 +1,15 @@
 """Shared pieces of the streaming jobs: a file-stream reader, a runner and
-the idempotent per-batch upsert sink."""
+the change log that holds their results."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkmine.sources.sinks import merge_into, read_versioned
+from sparkmine.sources.sinks import complete_versions
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -32,22 +35,18 @@ def read_table_stream(spark: SparkSession, base_dir: str, name: str, schema: T.S
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
 
 
-def upsert_batches(stream: DataFrame, table_root: str, key: list[str], checkpoint: str,
-                   output_mode: str = "update", available_now: bool = True):
-    """Start a query that merges every micro-batch into the keyed table at ``table_root``.
+def log_changes(stream: DataFrame, table_root: str, checkpoint: str):
+    """Start a query that adds the rows changed by each micro-batch to the change log at ``table_root``.
 
-    The batch id names the version written, so a batch replayed after a
-    failure rewrites the same version instead of applying twice.
+    Every write has a folder of its own.  A batch replayed after a stop is logged
+    once more under the same number, so nothing is lost, and readers see it once.
     """
-    spark = stream.sparkSession
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into(spark, batch, table_root, key, f"{batch_id:012d}")
+    def log(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.parquet(f"{table_root}/{batch_id:012d}-{uuid.uuid4().hex[:12]}")
 
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(merge)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(log)
+    return writer.trigger(availableNow=True).start()
 
 
 def run_until_caught_up(query) -> None:
@@ -57,7 +56,11 @@ def run_until_caught_up(query) -> None:
         raise query.exception()
 
 
-def result_table(spark: SparkSession, table_root: str, schema: str) -> DataFrame:
-    """The current version of a result table; an empty frame when nothing was written yet."""
-    df = read_versioned(spark, table_root)
-    return df if df is not None else spark.createDataFrame([], schema)
+def result_table(spark: SparkSession, table_root: str, key: list[str], schema: str) -> DataFrame:
+    """The newest row of every key in a change log; an empty frame when nothing was written yet."""
+    folders = [f"{table_root}/{name}" for name in complete_versions(spark, table_root)]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    changes = spark.read.parquet(*folders)
+    values = F.struct(*(c for c in changes.columns if c not in (*key, "_batch")))
+    return changes.groupBy(*key).agg(F.max_by(values, "_batch").alias("newest")).select(*key, "newest.*")

@@ -1,4 +1,4 @@
-"""Streaming title word counts per topic, upserted into a result table."""
+"""Streaming title word counts per topic, kept as a log of changes."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sparkmine.functions.text import space_tokens
 from sparkmine.session import work_path
 from sparkmine.sources.tables import SCHEMAS
-from sparkmine.streaming.common import read_table_stream, result_table, run_until_caught_up, upsert_batches
+from sparkmine.streaming.common import log_changes, read_table_stream, result_table, run_until_caught_up
 
 
 def topic_word_counts(stream: DataFrame) -> DataFrame:
@@ -21,8 +21,8 @@ def run_news_topic_words_stream(spark: SparkSession, base_dir: str, out_dir: str
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     stream = read_table_stream(spark, base_dir, "news", SCHEMAS["news"], max_files_per_trigger)
     table = f"{out_dir}/topic_words"
-    run_until_caught_up(upsert_batches(topic_word_counts(stream), table, ["topic", "word"], f"{out_dir}/_checkpoint"))
-    return result_table(spark, table, "topic string, word string, count long")
+    run_until_caught_up(log_changes(topic_word_counts(stream), table, f"{out_dir}/_checkpoint"))
+    return result_table(spark, table, ["topic", "word"], "topic string, word string, count long")
 
 
 def news_topic_words_stream(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,148 +1,65 @@
-"""Hourly meter averages from readings arriving as a stream, some late and some repeated.
+"""Hourly meter averages and daily energy from readings arriving as a stream, some late and some repeated.
 
 Meters report over different stretches of time and their rows interleave
-in the stream, so one event-time watermark over all meters would throw
-away a slower meter's rows as late.  The hourly aggregate is instead kept
-in a stateful operator keyed by meter, as a compact summary per hour: a
-bitmap of the minutes already seen (and the exact times of any readings
-off the minute), the reading count, and the sums and counts of the two
-measures.  A repeated reading finds its minute set and is dropped; a late
-reading updates its hour whenever it arrives.  The state holds about fifty
-bytes per meter-hour, so it grows with the time covered, not with the
-rows.  ``max_lateness_seconds`` optionally bounds it: hours that old behind
-the meter's newest reading leave the state and later rows for them are
-dropped.  Each micro-batch emits the new values of the hours it touched,
-and these are upserted into the result table.
+in the stream, so a watermark over all meters would throw away a slower
+meter's rows as late.  No watermark is set: the state of a meter's hour is the
+set of its readings, 60 at one a minute, in which repeated readings vanish and to
+which a late reading can always be added.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sparkmine.functions.parse import as_number, day_month_year_time
 from sparkmine.session import work_path
 from sparkmine.sources.tables import SCHEMAS
-from sparkmine.streaming.common import read_table_stream, result_table, run_until_caught_up, upsert_batches
+from sparkmine.streaming.common import log_changes, read_table_stream, result_table, run_until_caught_up
 
-HOUR = 3600
-STATE_SCHEMA = (
-    "max_ts long, hours array<long>, minutes array<long>, n array<long>, ap_sum array<double>, "
-    "ap_n array<long>, v_sum array<double>, v_n array<long>, off_minute array<long>"
-)
-SUMMARY_COLUMNS = ["minutes", "n", "ap_sum", "ap_n", "v_sum", "v_n"]
-OUTPUT_SCHEMA = (
-    "meter_id long, hour_epoch long, n_readings long, avg_active_power double, avg_voltage double, "
+HOURS_SCHEMA = (
+    "meter_id long, hour_start timestamp, n_readings long, avg_active_power double, avg_voltage double, "
     "energy_kwh double"
 )
-OUTPUT_COLUMNS = ["meter_id", "hour_epoch", "n_readings", "avg_active_power", "avg_voltage", "energy_kwh"]
-
-
-def _empty_summary() -> pd.DataFrame:
-    cols = {c: pd.Series(dtype=np.float64 if c.endswith("_sum") else np.int64) for c in SUMMARY_COLUMNS}
-    return pd.DataFrame(cols, index=pd.Index([], dtype=np.int64, name="hour"))
-
-
-def _new_readings(chunk: pd.DataFrame, summary: pd.DataFrame, off_minute: set) -> pd.DataFrame:
-    """The chunk's readings not seen before, with their hour and minute bit."""
-    df = chunk.drop_duplicates("ts")
-    ts = df["ts"].to_numpy(np.int64)
-    hour = ts - ts % HOUR
-    sec = ts % HOUR
-    on_minute = sec % 60 == 0
-    bits = summary["minutes"].reindex(hour, fill_value=0).to_numpy(np.int64)
-    seen = np.where(on_minute, (bits >> (sec // 60)) & 1 == 1, np.isin(ts, list(off_minute)))
-    df = df.assign(hour=hour, bit=np.where(on_minute, np.left_shift(np.int64(1), sec // 60), 0), on_minute=on_minute)
-    return df[~seen]
-
-
-def hourly_state_step(max_lateness_seconds: int | None = None):
-    """The per-meter state function for ``applyInPandasWithState``, vectorised over Arrow batches."""
-
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        meter_id = int(key[0])
-        if state.exists:
-            max_ts, hours, *cols, off = state.get
-            summary = pd.DataFrame(
-                {c: np.asarray(v, dtype=np.float64 if c.endswith("_sum") else np.int64) for c, v in zip(SUMMARY_COLUMNS, cols)},
-                index=pd.Index(np.asarray(hours, dtype=np.int64), name="hour"),
-            )
-            off_minute = set(off)
-        else:
-            max_ts, summary, off_minute = None, _empty_summary(), set()
-        emitted: dict[int, tuple] = {}
-        for chunk in batches:
-            chunk = pd.DataFrame({
-                "ts": chunk["ts"].to_numpy(np.int64),
-                "ap": chunk["ap"].to_numpy(np.float64, na_value=np.nan),
-                "v": chunk["v"].to_numpy(np.float64, na_value=np.nan),
-            })
-            if max_lateness_seconds is not None and max_ts is not None:
-                chunk = chunk[chunk["ts"] >= max_ts - max_lateness_seconds]
-            new = _new_readings(chunk, summary, off_minute)
-            if new.empty:
-                continue
-            add = new.groupby("hour").agg(
-                minutes=("bit", "sum"), n=("ts", "size"), ap_sum=("ap", "sum"), ap_n=("ap", "count"),
-                v_sum=("v", "sum"), v_n=("v", "count"),
-            ).astype({"minutes": np.int64, "n": np.int64, "ap_n": np.int64, "v_n": np.int64})
-            summary = pd.concat([summary, add]).groupby(level=0).sum()
-            off_minute |= set(new.loc[~new["on_minute"], "ts"].tolist())
-            batch_max = int(new["ts"].max())
-            max_ts = batch_max if max_ts is None else max(max_ts, batch_max)
-            for h, r in summary.loc[add.index].iterrows():
-                emitted[int(h)] = (
-                    meter_id, int(h), int(r["n"]),
-                    float(r["ap_sum"] / r["ap_n"]) if r["ap_n"] else None,
-                    float(r["v_sum"] / r["v_n"]) if r["v_n"] else None,
-                    float(r["ap_sum"]) / 60.0,
-                )
-            if max_lateness_seconds is not None:
-                horizon = max_ts - max_lateness_seconds
-                summary = summary[summary.index + HOUR > horizon]
-                off_minute = {t for t in off_minute if t >= horizon}
-        state.update((
-            max_ts, summary.index.tolist(), *[summary[c].tolist() for c in SUMMARY_COLUMNS], sorted(off_minute),
-        ))
-        if emitted:
-            yield pd.DataFrame(list(emitted.values()), columns=OUTPUT_COLUMNS)
-
-    return step
-
-
-def hourly_readings(stream: DataFrame, max_lateness_seconds: int | None = None) -> DataFrame:
-    """Per meter and clock hour: distinct readings and mean active power and voltage, as a stateful stream."""
-    at = day_month_year_time("reading_date", "reading_time")
-    readings = stream.select(
-        "meter_id", F.unix_seconds(at).alias("ts"),
-        as_number("global_active_power").alias("ap"), as_number("voltage").alias("v"),
-    ).filter(F.col("ts").isNotNull())
-    return readings.groupBy("meter_id").applyInPandasWithState(
-        hourly_state_step(max_lateness_seconds), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+
+
+def _present(readings: Column, measure: str) -> Column:
+    return F.filter(F.transform(readings, lambda r: r[measure]), lambda v: v.isNotNull())
+
+
+def _total(values: Column) -> Column:
+    """The sum of an array, NULL if it is empty."""
+    return F.when(F.size(values) > 0, F.aggregate(values, F.lit(0.0), lambda a, v: a + v))
+
+
+def hourly_readings(stream: DataFrame) -> DataFrame:
+    """Per meter and clock hour: distinct readings, mean active power and voltage, and energy."""
+    at = day_month_year_time("reading_date", "reading_time").alias("at")
+    reading = F.struct(at, as_number("global_active_power").alias("power"), as_number("voltage").alias("voltage"))
+    readings = stream.select("meter_id", reading.alias("reading")).filter(F.col("reading.at").isNotNull())
+    hours = readings.groupBy("meter_id", F.date_trunc("hour", "reading.at").alias("hour_start")).agg(
+        F.array_sort(F.collect_set("reading")).alias("all")
+    )
+    first_of_its_time = lambda r, k: (k == 0) | (F.get("all", k - 1)["at"] != r["at"])
+    hours = hours.select("meter_id", "hour_start", F.filter("all", first_of_its_time).alias("readings"))
+    power, voltage = _present(F.col("readings"), "power"), _present(F.col("readings"), "voltage")
+    return hours.select(
+        "meter_id", "hour_start", F.size("readings").cast("long").alias("n_readings"),
+        (_total(power) / F.size(power)).alias("avg_active_power"), (_total(voltage) / F.size(voltage)).alias("avg_voltage"),
+        (_total(power) / 60).alias("energy_kwh"),
     )
 
 
-def _run_meter_hours(spark: SparkSession, base_dir: str, out_dir: str, max_files_per_trigger: int | None,
-                     max_lateness_seconds: int | None) -> DataFrame:
+def _run_meter_hours(spark: SparkSession, base_dir: str, out_dir: str, max_files_per_trigger: int | None) -> DataFrame:
     stream = read_table_stream(spark, base_dir, "power_readings", SCHEMAS["power_readings"], max_files_per_trigger)
     table = f"{out_dir}/meter_hours"
-    query = upsert_batches(hourly_readings(stream, max_lateness_seconds), table, ["meter_id", "hour_epoch"], f"{out_dir}/_checkpoint")
-    run_until_caught_up(query)
-    return result_table(spark, table, OUTPUT_SCHEMA)
+    run_until_caught_up(log_changes(hourly_readings(stream), table, f"{out_dir}/_checkpoint"))
+    return result_table(spark, table, ["meter_id", "hour_start"], HOURS_SCHEMA)
 
 
 def run_power_hourly_stream(spark: SparkSession, base_dir: str, out_dir: str,
-                            max_files_per_trigger: int | None = None,
-                            max_lateness_seconds: int | None = None) -> DataFrame:
-    res = _run_meter_hours(spark, base_dir, out_dir, max_files_per_trigger, max_lateness_seconds)
-    return res.select(
-        "meter_id", F.timestamp_seconds("hour_epoch").alias("hour_start"), "n_readings", "avg_active_power", "avg_voltage"
-    )
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    return _run_meter_hours(spark, base_dir, out_dir, max_files_per_trigger).drop("energy_kwh")
 
 
 def power_hourly_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -151,19 +68,16 @@ def power_hourly_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_power_daily_energy_stream(spark: SparkSession, base_dir: str, out_dir: str,
-                                  max_files_per_trigger: int | None = None,
-                                  max_lateness_seconds: int | None = None) -> DataFrame:
-    hours = _run_meter_hours(spark, base_dir, out_dir, max_files_per_trigger, max_lateness_seconds)
-    day = F.to_date(F.timestamp_seconds("hour_epoch"))
-    return hours.groupBy("meter_id", day.alias("day")).agg(
-        F.sum("n_readings").cast("long").alias("n_readings"), F.sum("energy_kwh").alias("energy_kwh")
+                                  max_files_per_trigger: int | None = None) -> DataFrame:
+    hours = _run_meter_hours(spark, base_dir, out_dir, max_files_per_trigger)
+    return hours.groupBy("meter_id", F.to_date("hour_start").alias("day")).agg(
+        F.sum("n_readings").alias("n_readings"), F.sum("energy_kwh").alias("energy_kwh")
     )
 
 
 def power_daily_energy_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily energy per meter (kWh from one-minute active power) maintained from the readings stream.
 
-    The daily table is rolled up from the stream's per-meter hourly state, so
-    it carries the same de-duplication and lateness handling.
+    A day without a single value of active power has NULL energy.
     """
     return run_power_daily_energy_stream(spark, base_dir, work_path(spark, "power_daily_energy_stream"))

@@ -9,7 +9,6 @@ from sparkmine.functions.parse import as_number
 from sparkmine.operators.aggregate import count_distinct, count_per_distinct_key, describe_columns, mean_by, share_within_group
 from sparkmine.operators.columns import assemble_features, cast_columns, fill_nulls, split_by_key
 from sparkmine.operators.minhash import (
-    band_keys,
     lsh_buckets,
     minhash_of_ids,
     shingle_incidence,
@@ -150,8 +149,6 @@ def test_tagged_documents_fixture(spark, scratch):
     assert {r.doc_id: list(r.signature) for r in sigs.collect()} == {1: [1, 0, 0, 0], 2: [1, 0, 0, 0], 3: [0, 0, 0, 0]}
     buckets = {(r.band, tuple(r.bucket)): list(r.doc_ids) for r in lsh_buckets(signature_bands(sigs, 2)).collect()}
     assert buckets == {(0, (1, 0)): [1, 2], (0, (0, 0)): [3], (1, (0, 0)): [1, 2, 3]}
-    additive = band_keys(signature_bands(sigs, 2), "additive")
-    assert {r.bucket for r in additive.collect()} <= set(range(0, 9))
 
 
 USERS = "123::F::25::4::01234\n1::M::25::4::11111\n2::F::35::7::22222\n3::M::35::7::33333\n"

@@ -2,13 +2,17 @@ import csv
 import glob
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from sparkmine.plans import articles as A
 from sparkmine.plans import jobs as J
 from sparkmine.plans import news as N
+from sparkmine.plans import power as P
 from sparkmine.plans import ratings as R
 from sparkmine.sources import sinks
-from sparkmine.sources.tables import read_table
+from sparkmine.sources.tables import SCHEMAS, read_table
 
 
 def counts(df):
@@ -28,6 +32,27 @@ def test_power_profile_writes_summary_and_ordered_rows(spark, sf001, scratch):
     assert again == got
 
 
+def test_articles_job_writes_the_rows_of_its_queries(spark, sf001, scratch):
+    table = read_table(spark, sf001, "articles")
+    got = counts(J.space_articles(spark, table, scratch))
+    queries = {"title_words": A.article_title_word_count, "title_words_by_date": A.article_title_word_count_by_date,
+               "daily_ratio": A.article_daily_ratio, "author_daily_share": A.article_author_daily_share,
+               "space_filter": A.article_space_filter}
+    assert got == {name: query(spark, sf001).count() for name, query in queries.items()}
+    read = spark.read.options(header=True, multiLine=True).csv(f"{scratch}/space_filter")
+    assert sorted(map(repr, read.collect())) == sorted(map(repr, A.article_space_filter(spark, sf001).collect()))
+    with pytest.raises(AnalysisException):
+        J.space_articles(spark, table, scratch)
+
+
+def test_gap_minutes_count_whole_minutes(spark, scratch):
+    # made-up readings, half a minute past 10:00 and ten seconds past 10:02
+    measures = SCHEMAS["power_readings"].names[3:]
+    rows = [(1, "1/1/2007", t, *["1.0"] * len(measures)) for t in ("10:00:30", "10:02:10")]
+    spark.createDataFrame(rows, SCHEMAS["power_readings"]).write.parquet(f"{scratch}/power_readings.parquet")
+    assert P.power_quality_by_meter(spark, scratch).first().n_gap_minutes == 1
+
+
 def test_movie_ratings_job_counts_match_queries(spark, sf001, scratch):
     got = counts(J.movie_ratings(spark, read_table(spark, sf001, "ratings"), read_table(spark, sf001, "raters"),
                                  read_table(spark, sf001, "movies"), scratch))
@@ -146,8 +171,6 @@ def test_signature_writers(spark, scratch):
     long = spark.read.option("header", True).csv(sinks.write_signatures(sigs, f"{scratch}/long"))
     assert sorted((int(r.hash_index), int(r.doc_id), int(r.value)) for r in long.collect()) == [
         (0, 1, 3), (0, 2, 5), (1, 1, 4), (1, 2, 6)]
-    wide = [r.value for r in spark.read.text(sinks.write_signatures(sigs, f"{scratch}/wide", wide=True)).collect()]
-    assert wide == ["0,3,5", "1,4,6"]
 
 
 def test_merge_that_stopped_half_way_loses_no_row(spark, scratch):

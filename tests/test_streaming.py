@@ -107,7 +107,7 @@ WITH d AS (SELECT DISTINCT ON (meter_id, reading_date, reading_time) meter_id,
                   try_strptime(reading_date || ' ' || reading_time, '%d/%m/%Y %H:%M:%S') AS at_,
                   {_NUM.replace('{c}', 'global_active_power')} AS ap
            FROM power_readings)
-SELECT meter_id, CAST(at_ AS DATE) AS day, count(*) AS n_readings, coalesce(sum(ap), 0) / 60.0 AS energy_kwh
+SELECT meter_id, CAST(at_ AS DATE) AS day, count(*) AS n_readings, sum(ap) / 60.0 AS energy_kwh
 FROM d WHERE at_ IS NOT NULL GROUP BY 1, 2
 """
 
