@@ -50,6 +50,27 @@ def without(words: Column, place: Column) -> Column:
     return F.concat(F.slice(words, F.lit(1), place - 1), F.slice(words, place + 1, F.size(words)))
 
 
+def line_key(words: Column) -> Column:
+    """A hash of a line: those of its words with their places, combined by exclusive or."""
+    return F.aggregate(F.transform(words, lambda word, k: F.xxhash64(word, k)), F.lit(0).cast("bigint"), lambda key, h: key.bitwiseXOR(h))
+
+
+def deletion_keys(words: Column) -> Column:
+    """For each word of a line, the line_key() of the line without it.
+
+    One pass gives all: from one word to the next, the key takes in the word before at its own
+    place and gives up the word that is now missing, which had moved up by one.
+    """
+    placed = F.transform(words, lambda word, k: F.struct(F.xxhash64(word, k).alias("own"), F.xxhash64(word, k - 1).alias("moved")))
+    all_moved = F.aggregate(placed, F.lit(0).cast("bigint"), lambda key, h: key.bitwiseXOR(h["moved"]))
+
+    def leave_out(state: Column, h: Column) -> Column:
+        key = state["rest"].bitwiseXOR(h["moved"])
+        return F.struct(key.bitwiseXOR(h["own"]).alias("rest"), F.array_append(state["keys"], key).alias("keys"))
+
+    return F.aggregate(placed, F.struct(all_moved.alias("rest"), F.array().cast("array<bigint>").alias("keys")), leave_out, lambda state: state["keys"])
+
+
 def near_repeats(firsts: DataFrame, docs: DataFrame) -> DataFrame:
     """(doc_id, line): lines of ``firsts`` (doc_id, line, halves) of which an earlier one is one word apart."""
     halves = firsts.select("doc_id", "line", F.explode("halves").alias("half"))
@@ -59,11 +80,10 @@ def near_repeats(firsts: DataFrame, docs: DataFrame) -> DataFrame:
     chosen = texts.select("doc_id", F.explode(F.transform("asked", lambda k: F.struct(k.alias("line"), F.get("lines", k).alias("text")))).alias("l"))
     lines = stored(chosen.select(F.struct("doc_id", "l.line").alias("id"), line_words(F.col("l.text")).alias("words")))
 
-    places = F.transform(F.sequence(F.lit(1), F.size("words")), lambda k: F.struct(k.alias("place"), F.xxhash64(without(F.col("words"), k)).alias("key")))
-    variants = lines.select("id", F.explode(places).alias("v")).select("id", "v.place", "v.key")
+    variants = lines.select("id", F.posexplode(deletion_keys(F.col("words"))).alias("at", "key")).select("id", (F.col("at") + 1).alias("place"), "key")
     earliest = variants.groupBy("key", "place").agg(F.min("id").alias("other"), F.count("*").alias("n")).filter(F.col("n") > 1).drop("n")
     replaced = variants.join(earliest, ["key", "place"]).select("id", "other", "place")
-    whole = lines.select(F.xxhash64("words").alias("key"), F.col("id").alias("other"))
+    whole = lines.select(line_key(F.col("words")).alias("key"), F.col("id").alias("other"))
     inserted = variants.join(whole, "key").select("id", "other", "place")
     pairs = replaced.union(inserted).filter(F.col("id") != F.col("other")).distinct()
 

@@ -186,6 +186,13 @@ def test_surrogates_are_distinct_and_consistent(spark, docs, empty):
     assert surrogates.replace_personal_data(empty, "key").columns == [*DOCS.replace(",", "").split()[::2], "n_entities"]
 
 
+def test_deletion_keys_are_those_of_the_shorter_lines(spark):
+    frame = spark.createDataFrame([("a b a c".split(),), (["x"],)], "words array<string>")
+    for row in frame.select("words", lines.deletion_keys(F.col("words")).alias("keys")).collect():
+        shorter = spark.createDataFrame([(k, row.words[:k] + row.words[k + 1 :]) for k in range(len(row.words))], "k int, words array<string>")
+        assert row["keys"] == [r.key for r in shorter.orderBy("k").select(lines.line_key(F.col("words")).alias("key")).collect()]
+
+
 def test_repeated_lines(spark, docs, empty):
     line = "one two three four five six seven eight nine"
     texts = [line + "\nab", line.replace("four", "4") + "\nab", line.replace("five ", "") + "\n", "new " + line, line.replace("one two", "1 2"), line + "\nkept line here", None, ""]
