@@ -265,13 +265,13 @@ def popularity_series_long(spark: SparkSession, base_dir: str) -> DataFrame:
 def news_popularity_by_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per news topic and platform: items tracked, items ever seen, and mean final popularity.
 
-    final is the last series cell when it is neither NULL nor -1.  Exact
-    repeats count once on both sides; the join keeps matched items only.
+    final is the last series cell when it is neither NULL nor -1.  Rows of one item and
+    platform are copies and count once, so only the columns used are read; the join keeps matched items only.
     """
-    pop = read_table(spark, base_dir, "popularity").dropDuplicates()
+    pop = read_table(spark, base_dir, "popularity")
     last = series_columns(pop)[-1]
     final = F.when(F.col(last).isNotNull() & (F.col(last) != -1), F.col(last).cast("double"))
-    series = pop.select("idlink", "platform", final.alias("final"))
+    series = pop.select("idlink", "platform", final.alias("final")).distinct()
     topics = _news(spark, base_dir).select("idlink", "topic").dropDuplicates()
     joined = series.join(topics, "idlink", "inner")
     return joined.groupBy("topic", "platform").agg(

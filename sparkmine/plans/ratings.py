@@ -176,18 +176,23 @@ def user_movie_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     return rating_matrix(read_table(spark, base_dir, "ratings"))
 
 
+def sharing_with(ratings: DataFrame, entity: str, via: str, target: int) -> DataFrame:
+    """The ratings whose ``via`` the target has rated (or was rated by): all that a comparison with it reads."""
+    return ratings.join(ratings.filter(F.col(entity) == target).select(via), via, "left_semi")
+
+
 def similar_users(ratings: DataFrame, target: int = TARGET_USER, k: int = 20, min_common: int = 1) -> DataFrame:
-    scored = cosine_to_target(rating_matrix(ratings), "user_id", "movie_id", "rating", target, min_common)
+    scored = cosine_to_target(rating_matrix(sharing_with(ratings, "user_id", "movie_id", target)), "user_id", "movie_id", "rating", target, min_common)
     return top_similar(scored, "user_id", "score", k)
 
 
 def similar_movies(ratings: DataFrame, target: int = TARGET_MOVIE, k: int = 20, min_common: int = 1) -> DataFrame:
-    scored = cosine_to_target(rating_matrix(ratings), "movie_id", "user_id", "rating", target, min_common)
+    scored = cosine_to_target(rating_matrix(sharing_with(ratings, "movie_id", "user_id", target)), "movie_id", "user_id", "rating", target, min_common)
     return top_similar(scored, "movie_id", "score", k)
 
 
 def similar_users_by_pearson(ratings: DataFrame, target: int = TARGET_USER, k: int = 5) -> DataFrame:
-    scored = pearson_to_target(rating_matrix(ratings), "user_id", "movie_id", "rating", target)
+    scored = pearson_to_target(rating_matrix(sharing_with(ratings, "user_id", "movie_id", target)), "user_id", "movie_id", "rating", target)
     return top_similar(scored, "user_id", "pearson", k)
 
 
@@ -251,14 +256,14 @@ def movie_label_index(spark: SparkSession, base_dir: str) -> DataFrame:
     return indexed.select("movie_id", "label_index", "n_rows")
 
 
-def movie_distinct_raters_approx(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct raters per movie with a HyperLogLog++ sketch (relative error ``rsd``).
+def movie_distinct_raters_approx(spark: SparkSession, base_dir: str, log_registers: int = 12) -> DataFrame:
+    """Approximate distinct raters per movie with a HyperLogLog sketch of 2^``log_registers`` registers (12: about 1.6 % error).
 
     Sketches merge map-side, so a movie with a huge audience costs one small
     sketch per task, and repeated rows cannot inflate the estimate.
     """
     ratings = read_table(spark, base_dir, "ratings")
-    return ratings.groupBy("movie_id").agg(F.approx_count_distinct("user_id", rsd).alias("n_users_approx"))
+    return ratings.groupBy("movie_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_registers)).alias("n_users_approx"))
 
 
 # ---------------------------------------------------------------- results stated in SQL
