@@ -7,11 +7,15 @@ lines that share a half with another one emit variants.  And lines that
 lack the same word place and are equal otherwise are all one word apart, so each
 key needs its earliest line alone, never its pairs.
 
-A line longer than ``LINE_WORDS`` words is taken in pieces of that many words.
+A line longer than ``LINE_WORDS`` words is compared as a whole and also in pieces, so that
+passages of it are found that repeat elsewhere.  The words themselves say where it is cut, so the
+pieces of two copies fall into step again after a word that only one of them has.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,14 +23,47 @@ from sparkmine.llm.common import documents, stored
 
 LINE_WORDS = 64
 BLANK = r"[^\S\n]"
-#: Pieces that together are the whole text: words up to a line's end, blank lines, trailing blanks.
-LINE = rf"{BLANK}*+(?:\S++{BLANK}*+){{1,{LINE_WORDS}}}+\n?|{BLANK}*+\n|{BLANK}++"
+#: Words without a cut place between them, at least, but for the last piece of a line.
+PIECE_WORDS = 8
+
+
+def word_before(group: int, meets: bool) -> str:
+    """A word and the blanks after it, if the next word starts with its last letter, or does not."""
+    return rf"\S++(?<=(\S)){BLANK}++(?=\S)(?{'=' if meets else '!'}\{group})"
+
+
+#: A long line is cut between two words that share a letter there, unless two others did so just before.  A last word is not cut off alone.
+PIECE = (
+    rf"{BLANK}*+(?:(?:{word_before(1, False)}){{0,{PIECE_WORDS - 2}}}+{word_before(2, True)})*+(?:{word_before(3, False)})*+"
+    rf"\S++{BLANK}*+(?:\S++{BLANK}*+(?![^\n]))?+\n?"
+)
+#: Parts that together are the whole text: lines, pieces of long lines, blank lines, trailing blanks.
+LINE = rf"(?<![^\n]){BLANK}*+(?:\S++{BLANK}*+){{1,{LINE_WORDS}}}+(?:\n|\z)|{PIECE}|{BLANK}*+\n|{BLANK}++"
 
 
 def text_lines(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(LINE), F.lit(0))
 
 
+def compared_spans(lines: Column) -> Column:
+    """(line, pieces) of all that is compared in text_lines(): each part, and each line of several pieces as a whole."""
+
+    def places(which: Callable[[Column, Column], Column]) -> Column:
+        return F.filter(F.transform(lines, lambda line, k: F.when(which(line, k), k)), lambda k: k.isNotNull())
+
+    def span(line: Column, pieces: Column) -> Column:
+        return F.struct(line.alias("line"), pieces.alias("pieces"))
+
+    starts = places(lambda line, k: (k == 0) | F.get(lines, k - 1).endswith("\n"))
+    ends = places(lambda line, k: (k == F.size(lines) - 1) | line.endswith("\n"))
+    wholes = F.filter(F.zip_with(starts, ends, lambda start, end: span(start, end - start + 1)), lambda s: s["pieces"] > 1)
+    return F.concat(F.transform(lines, lambda line, k: span(k, F.lit(1))), wholes)
+
+
+def span_text(lines: Column, span: Column) -> Column:
+    return F.when(span["pieces"] == 1, F.get(lines, span["line"])).otherwise(F.array_join(F.slice(lines, span["line"] + 1, span["pieces"]), ""))
+
+
 def line_words(line: Column) -> Column:
     return F.split(F.btrim(line, F.lit(" \t\r\n")), " ")
 
@@ -72,13 +109,13 @@ def deletion_keys(words: Column) -> Column:
 
 
 def near_repeats(firsts: DataFrame, docs: DataFrame) -> DataFrame:
-    """(doc_id, line): lines of ``firsts`` (doc_id, line, halves) of which an earlier one is one word apart."""
-    halves = firsts.select("doc_id", "line", F.explode("halves").alias("half"))
+    """(doc_id, span): lines of ``firsts`` (doc_id, span, halves) of which an earlier one is one word apart."""
+    halves = firsts.select("doc_id", "span", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).filter(F.col("n") > 1)
-    asked = halves.join(shared, "half", "left_semi").groupBy("doc_id").agg(F.collect_set("line").alias("asked"))
+    asked = halves.join(shared, "half", "left_semi").groupBy("doc_id").agg(F.collect_set("span").alias("asked"))
     texts = docs.select("doc_id", "text").join(asked, "doc_id").select("doc_id", "asked", text_lines(F.col("text")).alias("lines"))
-    chosen = texts.select("doc_id", F.explode(F.transform("asked", lambda k: F.struct(k.alias("line"), F.get("lines", k).alias("text")))).alias("l"))
-    lines = stored(chosen.select(F.struct("doc_id", "l.line").alias("id"), line_words(F.col("l.text")).alias("words")))
+    chosen = texts.select("doc_id", F.explode(F.transform("asked", lambda s: F.struct(s.alias("span"), span_text(F.col("lines"), s).alias("text")))).alias("l"))
+    lines = stored(chosen.select(F.struct("doc_id", "l.span").alias("id"), line_words(F.col("l.text")).alias("words")))
 
     variants = lines.select("id", F.posexplode(deletion_keys(F.col("words"))).alias("at", "key")).select("id", (F.col("at") + 1).alias("place"), "key")
     earliest = variants.groupBy("key", "place").agg(F.min("id").alias("other"), F.count("*").alias("n")).filter(F.col("n") > 1).drop("n")
@@ -91,40 +128,42 @@ def near_repeats(firsts: DataFrame, docs: DataFrame) -> DataFrame:
     near = (without(a, F.col("place")) == b) | (without(a, F.col("place")) == without(b, F.col("place")))
     others = lines.select(F.col("id").alias("other"), F.col("words").alias("other_words"))
     later = F.greatest("id", "other").alias("id")
-    return pairs.join(lines, "id").join(others, "other").filter(near).select(later).distinct().select("id.doc_id", "id.line")
+    return pairs.join(lines, "id").join(others, "other").filter(near).select(later).distinct().select("id.doc_id", "id.span")
 
 
 def kept_lines(docs: DataFrame, least_words: int = 3, least_words_near: int = 8) -> DataFrame:
-    """(doc_id, kept): numbers, from 0, of each document's lines that repeat no earlier line.
+    """(doc_id, kept): those of each document's compared_spans() that repeat no earlier one.
 
     Only lines of ``least_words`` words or more are compared, without the white space around them;
     from ``least_words_near`` words on, a line also repeats an earlier one if a single
-    word was replaced, inserted or deleted.  Earlier means a smaller doc_id, or further up in the
-    same document.  Documents without a kept line of that length are absent.
+    word was replaced, inserted or deleted.  The same holds for the pieces of long lines.  Earlier means a
+    smaller doc_id, or further up in the same document.  Documents without a kept line of that length are absent.
     """
-    rows = docs.select("doc_id", F.posexplode(text_lines(F.col("text"))).alias("line", "text"))
-    rows = rows.filter(has_words(F.col("text"), least_words)).select("doc_id", "line", line_words(F.col("text")).alias("words"))
+    texts = docs.select("doc_id", text_lines(F.col("text")).alias("lines"))
+    rows = texts.select("doc_id", "lines", F.explode(compared_spans(F.col("lines"))).alias("span")).select("doc_id", "span", span_text(F.col("lines"), F.col("span")).alias("text"))
+    rows = rows.filter(has_words(F.col("text"), least_words)).select("doc_id", "span", line_words(F.col("text")).alias("words"))
     halves = F.when(F.size("words") >= least_words_near, half_keys(F.col("words"))).otherwise(F.array().cast("array<bigint>"))
     known = rows.select(
-        F.xxhash64("words").alias("hash"), F.xxhash64(F.lit(1), "words").alias("hash2"), F.struct("doc_id", "line", halves.alias("halves")).alias("at")
+        F.xxhash64("words").alias("hash"), F.xxhash64(F.lit(1), "words").alias("hash2"), F.struct("doc_id", "span", halves.alias("halves")).alias("at")
     )
     firsts = stored(known.groupBy("hash", "hash2").agg(F.min("at").alias("at")).select("at.*"))
     repeats = near_repeats(firsts.filter(F.size("halves") > 0), docs)
-    return firsts.select("doc_id", "line").join(repeats, ["doc_id", "line"], "left_anti").groupBy("doc_id").agg(F.collect_set("line").alias("kept"))
+    return firsts.select("doc_id", "span").join(repeats, ["doc_id", "span"], "left_anti").groupBy("doc_id").agg(F.collect_set("span").alias("kept"))
 
 
 def line_repeats(docs: DataFrame, least_words: int = 3, least_words_near: int = 8, columns: tuple[str, ...] = ()) -> DataFrame:
-    """(doc_id, n_lines, dropped, and ``columns`` of ``docs``): the numbers of lines that repeat an earlier line.
+    """(doc_id, n_lines, dropped, and ``columns`` of ``docs``): the numbers, from 0, of lines that repeat an earlier line.
 
-    Null and empty texts have no lines.  Rows of equal doc_id count as one document.  See kept_lines().
+    Each piece of a long line has a number of its own.  Null and empty texts have no lines.  Rows of
+    equal doc_id count as one document.  See kept_lines().
     """
-    none = F.array().cast("array<int>")
-    numbers = F.transform("_lines", lambda line, k: F.when(has_words(line, least_words), k))
+    lines = F.col("_lines")
     own = docs.withColumn("_lines", text_lines(F.coalesce("text", F.lit("")))).select(
-        "doc_id", *columns, F.size("_lines").alias("n_lines"), F.filter(numbers, lambda k: k.isNotNull()).alias("_compared")
+        "doc_id", *columns, F.size("_lines").alias("n_lines"), F.filter(compared_spans(lines), lambda s: has_words(span_text(lines, s), least_words)).alias("_compared")
     )
-    kept = kept_lines(docs, least_words, least_words_near)
-    return own.join(kept, "doc_id", "left").select("doc_id", *columns, "n_lines", F.array_except("_compared", F.coalesce("kept", none)).alias("dropped"))
+    repeated = F.array_except("_compared", F.coalesce("kept", F.filter("_compared", lambda s: F.lit(False))))
+    numbers = F.flatten(F.transform(repeated, lambda s: F.sequence(s["line"], s["line"] + s["pieces"] - 1)))
+    return own.join(kept_lines(docs, least_words, least_words_near), "doc_id", "left").select("doc_id", *columns, "n_lines", F.array_sort(F.array_distinct(numbers)).alias("dropped"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:

@@ -202,3 +202,17 @@ def test_repeated_lines(spark, docs, empty):
     whole = "".join(docs.select(F.array_join(lines.text_lines(F.col("text")), "").alias("t")).filter("t is not null").toPandas().t)
     assert whole == "".join(r.text or "" for _, r in sorted(rows(docs).items()))
     assert lines.drop_repeated_lines(empty).count() == 0
+
+
+def test_long_lines_repeat_after_an_inserted_word_and_in_passages(spark):
+    rng = random.Random(4)
+    words = ["".join(rng.choice("abcdefghijklmnop") for _ in range(5)) for _ in range(400)]
+    texts = [" ".join(words)] + [" ".join(words[:k] + ["new"] + words[k:]) + "\nkept line here" + str(k) for k in range(0, 400, 9)]
+    passage = " ".join(words[100:300])
+    texts += [prose(rng, 37) + " " + passage + " " + prose(rng, 50), " ".join(words[:-1]), prose(rng, 5000)]
+    frame = spark.createDataFrame([(k, t, 0) for k, t in enumerate(texts)], DOCS)
+    assert "".join(r.t for r in frame.select("doc_id", F.array_join(lines.text_lines(F.col("text")), "").alias("t")).orderBy("doc_id").collect()) == "".join(texts)
+    left = rows(lines.drop_repeated_lines(frame))
+    assert left[0].text == texts[0] and left[len(texts) - 1].text == texts[-1]
+    assert [left[k].text for k in range(1, len(texts) - 3)] == [f"kept line here{k}" for k in range(0, 400, 9)]
+    assert len(left[len(texts) - 3].text.split()) < 87 + 100 and left[len(texts) - 2].text == ""
