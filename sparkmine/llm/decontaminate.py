@@ -1,7 +1,7 @@
 """Passages of benchmark items in documents.
 
 For every item the whole text is searched with windows of the item's length in
-words.  A window's SimHash must lie within a radius of an item's; an index over
+words, or as a whole if it is shorter.  A window's SimHash must lie within a radius of an item's; an index over
 blocks of bits finds all such items, since not every block can differ in many bits.
 What it finds counts only if the multisets of word shingles are similar enough.
 Windows without enough shingles of any item cannot be, and get no fingerprint.
@@ -105,19 +105,20 @@ class ItemMatcher:
             return best
         for n, (items, index, own) in self.sizes.items():
             hits = places[self.among(own, hashes[places])]
-            if len(hits) < self.similarity * n or n > len(hashes):
+            if len(hits) < self.similarity * n:
                 continue
+            size = min(n, len(hashes))
             before = np.zeros(len(hashes) + 1, int)
             before[hits + 1] = 1
             before = before.cumsum()
-            for start in np.flatnonzero(before[n:] - before[:-n] >= self.similarity * n).tolist():
-                window = hashes[start : start + n]
+            for start in np.flatnonzero(before[size:] - before[:-size] >= self.similarity * n).tolist():
+                window = hashes[start : start + size]
                 if not (near := index.within(fingerprint(window))):
                     continue
                 counts = Counter(window.tolist())
                 for item_id, item in (items[k] for k in near):
                     common = (counts & item).total()
-                    share = common / (2 * n - common)
+                    share = common / (size + n - common)
                     if share >= self.similarity and share > best.get(item_id, (0.0, 0))[0]:
                         best[item_id] = share, start
         return best

@@ -148,6 +148,13 @@ def test_benchmark_passages(spark, docs, empty):
     assert decontaminate.find_contamination(empty, items).count() == 0 and decontaminate.find_contamination(docs, items.limit(0)).count() == 0
 
 
+def test_benchmark_item_longer_than_the_document(spark):
+    item = prose(random.Random(9), 44)
+    texts = [(1, item.rsplit(" ", 1)[0]), (2, item.split(" ", 1)[1]), (3, " ".join(item.split()[:30]))]
+    got = decontaminate.find_contamination(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {(r.doc_id, r.similarity, r.first_word) for r in got.collect()} == {(1, 39 / 40, 0), (2, 39 / 40, 0)}
+
+
 def test_inner_products_match_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = [[float(x) for x in rng.normal(size=8) * rng.lognormal()] for _ in range(400)]
