@@ -2,7 +2,7 @@
 
 An assigned password, an access key id or a long hexadecimal string is reported
 wherever it occurs.  A name, a bare token or an address proves little alone, so it is
-reported only if parts that complete each other (a secret, and the identity or endpoint
+reported, like a short assigned password, only if parts that complete each other (a secret, and the identity or endpoint
 it opens) lie within the same stretch of a document.
 """
 
@@ -17,16 +17,18 @@ from sparkmine.llm.spans import located
 ASSIGN = r"""(?:(?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: Kind, pattern; reported wherever they match.  Runs are maximal, so a least length may stand in the pattern.
 CERTAIN = [("assign", ASSIGN), ("access", r"AKIA[A-Z0-9]{14,}"), ("hex", r"[0-9a-f]{16,}")]
+#: Shorter assigned values are doubtful, of the kind "short".
 LEAST_ASSIGNED = 12
 #: Kind, pattern; reported only with a complementary part near by.
 DOUBTFUL = [
+    ("short", ASSIGN),
     ("identity", r"""(?<![A-Za-z])(?i:user(?:name)?|login|account|client_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{3,}"""),
     ("key", r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"),
     ("endpoint", r"""(?<![A-Za-z])(?i:https?|s3|jdbc|postgres|postgresql|mysql|mongodb|redis|amqp)://[^\s"'<>]+"""),
 ]
 KINDS = [kind for kind, _ in CERTAIN + DOUBTFUL]
 #: Which kinds open something, and which say what.
-OPENS, OPENED = ["assign", "hex", "key"], ["access", "identity", "endpoint"]
+OPENS, OPENED = ["assign", "hex", "short", "key"], ["access", "identity", "endpoint"]
 
 
 def listed(spans: Column) -> Column:
@@ -45,15 +47,15 @@ def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
 
     def found(kinds: list[tuple[str, str]]) -> Column:
         def one(kind: str, pattern: str) -> Column:
-            spans = located(F.col("text"), pattern)
-            if kind == "assign":
-                spans = F.filter(spans, lambda s: F.length(F.regexp_extract(s["value"], pattern, 1)) >= LEAST_ASSIGNED)
+            spans = F.col("assigned") if pattern == ASSIGN else located(F.col("text"), pattern)
+            if pattern == ASSIGN:
+                spans = F.filter(spans, lambda s: (F.length(F.regexp_extract(s["value"], pattern, 1)) >= LEAST_ASSIGNED) == F.lit(kind == "assign"))
             return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(KINDS.index(kind) + 1).alias("kind"), s["end"].alias("end")))
 
         return F.concat(*(one(*k) for k in kinds))
 
     text = F.coalesce("text", F.lit("")).alias("text")
-    rows = saved(docs.select("doc_id", text).select("doc_id", found(CERTAIN).alias("certain"), found(DOUBTFUL).alias("doubtful")).withColumn("row", F.monotonically_increasing_id()))
+    rows = saved(docs.select("doc_id", text).withColumn("assigned", located(F.col("text"), ASSIGN)).select("doc_id", found(CERTAIN).alias("certain"), found(DOUBTFUL).alias("doubtful")).withColumn("row", F.monotonically_increasing_id()))
     parts = rows.filter(F.size("doubtful") > 0).select("row", F.explode(F.concat("certain", "doubtful")).alias("part"))
 
     def side(kinds: list[str], name: str) -> DataFrame:

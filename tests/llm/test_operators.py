@@ -180,6 +180,14 @@ def test_doubtful_secrets_need_a_complement(spark, empty):
     assert secrets.find_secrets(empty).count() == 0
 
 
+def test_short_passwords_count_with_what_they_open(spark):
+    """The credentials are made up for the test."""
+    texts = ["user=root password=hunter2 mysql://db.host/x", "password=hunter2"]
+    got = secrets.find_secrets(spark.createDataFrame([(k, t, 0) for k, t in enumerate(texts)], DOCS))
+    spans = {r.doc_id: (len(r.certain), r.spans) for r in got.select("doc_id", "certain", secrets.listed(F.col("linked")).alias("spans")).collect()}
+    assert spans == {0: (0, "identity:0:9,short:10:26,endpoint:27:44"), 1: (0, "")}
+
+
 def test_surrogates_are_distinct_and_consistent(spark, docs, empty):
     """People, numbers and addresses are made up for the test."""
     texts = ["Mrs. Anna Smith and Mr. Smith, (212) 555-1234", "call +1 212-555-1234 or mail a.b@c.org, A.B@C.org", None]
