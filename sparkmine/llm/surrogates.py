@@ -13,13 +13,24 @@ from pyspark.sql import functions as F
 
 from sparkmine.llm.common import documents, saved
 
-MALE, FEMALE = r"Mr|Herr|Monsieur|Señor|Sr|Господин", r"Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа"
+MALE = r"Mr|Mister|Sir|Lord|Herrn?|Monsieur|Señor|Sr|Don|Господин"
+FEMALE = r"Mrs|Ms|Miss|Madam|Lady|Dame|Frau|Madame|Mme|Mademoiselle|Mlle|Señora|Sra|Señorita|Srta|Doña|Госпожа"
+EITHER = r"Dr|Doctor|Prof|Professor|Rev|Reverend|Capt|Captain|Col|Colonel|Gen|General|Lt|Lieutenant|Sgt|Sergeant|Judge|Senator|Sen|President|Doktor|Docteur|Professeur|Dra|Profesora?|Доктор|Профессор"
+TITLES = rf"(?:(?:{FEMALE}|{MALE}|{EITHER})\.? )+"
+#: Words that start a sentence after an abbreviation that only looks like a title, as in "Elm Dr. The".
+NO_NAME = r"(?:The|This|That|These|Those|There|It|We|They|His|Her|Its|And|But|If|For|From|With|When)(?![\w'’-])"
+#: Ordinary words that are also names: names only after a title.
+ORDINARY = rf"^{NO_NAME}$|^(?:He|She|You|An|In|On|At|Or|As|To|Of|Then|Der|Die|Das|Ein|Eine|Er|Sie|Es|Und|Im|Le|La|Les|Un|Une|Il|Elle|Et|En|El|Los|Las|Una)$"
+CAPITALIZED = r"(?:\p{Lu}['’])?(?:\p{Lu}[\p{Ll}\p{M}]+)+"
+NAME_WORD = rf"{CAPITALIZED}(?:-{CAPITALIZED})*"
+#: Parts between names, and initials, which stay as they are.
+BETWEEN = r"(?:(?:\p{Lu}\.|von|van|vom|zu|zur|der|den|de|del|della|di|da|dos|du|la|le|el|al|bin|ibn|ter|ten) )*"
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 IP = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)"
 PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){1,4}(?!\d)|(?<![\w(])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\d)"
 TAX_ID = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
-NAME = rf"(?<!\w)(?:{FEMALE}|{MALE})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
+NAME = rf"(?<!\w)(?=\p{{Lu}})(?!(?:Dr|Sr)\. {NO_NAME}){TITLES}{BETWEEN}{NAME_WORD}(?: {BETWEEN}{NAME_WORD})*"
 #: Alternatives are tried in this order; a match is of the first kind that fits it whole.
 KINDS = [("email", EMAIL), ("ip", IP), ("tax_id", TAX_ID), ("phone", PHONE), ("card", CARD), ("name", NAME)]
 ENTITY = "|".join(f"(?:{pattern})" for _, pattern in KINDS)
@@ -39,22 +50,52 @@ def digits_of(match: Column) -> Column:
     return F.regexp_replace(match, r"\D", "")
 
 
-def entities_of(match: Column) -> Column:
-    """The entities in a match, as (kind, normal form): a name has one for each of its words after the title."""
+def name_words(match: Column) -> Column:
+    """The words of a name without its titles, initials and particles."""
+    return F.regexp_extract_all(F.regexp_replace(match, rf"^{TITLES}", ""), F.lit(rf"(?<![\w'’-]){NAME_WORD}"), F.lit(0))
+
+
+def entity(kind: Column, normal: Column) -> Column:
+    return F.struct(kind.alias("kind"), normal.alias("normal"))
+
+
+def named(match: Column) -> Column:
+    """The entities in a name after a title: one for each of its words, the last of which is the family's."""
+    words = name_words(match)
+    titles = F.regexp_extract(match, rf"^{TITLES}", 0)
+    given = F.when(titles.rlike(rf"(?<!\w)(?:{FEMALE})(?!\w)"), "given_f").when(titles.rlike(rf"(?<!\w)(?:{MALE})(?!\w)"), "given_m").otherwise("given")
+    return F.transform(words, lambda word, k: entity(F.when(k == F.size(words) - 1, "family").otherwise(given), word))
+
+
+def entities_of(match: Column, names: Column) -> Column:
+    """The entities in a match, as (kind, normal form).
+
+    ``names`` are those that the document has after titles.  A name without a title is one of them, and a
+    given name whose title leaves the gender open takes it from them.
+    """
     kind = kind_of(match)
-    words = F.split(match, " ")
-    woman = match.rlike(rf"^(?:{FEMALE})\b\.? ")
 
-    def entity(kind: Column, normal: Column) -> Column:
-        return F.struct(kind.alias("kind"), normal.alias("normal"))
+    def known(word: Column, kinds: list[str]) -> Column:
+        found = [F.when(F.array_contains(names, entity(F.lit(k), word)), k) for k in kinds]
+        return entity(F.coalesce(*found, F.lit("given")), word)
 
-    family = entity(F.lit("family"), F.element_at(words, -1))
-    given = entity(F.when(woman, "given_f").otherwise("given_m"), F.element_at(words, 2))
-    name = F.when(F.size(words) > 2, F.array(given, family)).otherwise(F.array(family))
+    titled = F.transform(named(match), lambda e: F.when(e["kind"] == "given", known(e["normal"], ["given_f", "given_m"])).otherwise(e))
+    name = F.when(match.rlike(rf"^{TITLES}"), titled).otherwise(F.array(known(match, ["family", "given_f", "given_m"])))
     plain = F.when(kind == "email", F.lower(match)).when(kind == "ip", match).otherwise(F.regexp_replace(digits_of(match), r"^1(?=\d{10}$)", ""))
     return F.when(kind == "name", name).otherwise(F.array(entity(kind, plain)))
 
 
+def with_names(docs: DataFrame) -> DataFrame:
+    """``docs`` with _names, the names after titles in each text, and _pattern, which finds all entities and these names without a title."""
+    titled = F.when(F.col("text").rlike(NAME), F.flatten(F.transform(F.regexp_extract_all("text", F.lit(NAME), F.lit(0)), named)))
+    names = F.array_distinct(F.coalesce(titled, F.array().cast("array<struct<kind:string,normal:string>>")))
+    # longer names come first, so that of two that start alike the whole one is found
+    words = F.filter(F.transform("_names", lambda e: e["normal"]), lambda word: ~word.rlike(ORDINARY))
+    words = F.array_join(F.sort_array(F.array_distinct(words), asc=False), "|")
+    pattern = F.when(words != "", F.concat(F.lit(ENTITY + r"|(?<!\w)(?=\p{Lu})(?:"), words, F.lit(r")(?!\w)"))).otherwise(ENTITY)
+    return docs.withColumn("_names", names).withColumn("_pattern", pattern)
+
+
 def surrogate(kind: Column, normal: Column, attempt: Column, key: str) -> Column:
     """The normal form of an entity's surrogate at its n-th drawing."""
     drawn = F.sha2(F.concat_ws("|", F.lit(key), kind, attempt, normal), 256)
@@ -98,6 +139,20 @@ def written_like(match: Column, digits: Column) -> Column:
     return F.aggregate(F.split(match, ""), start, write, lambda state: state["text"])
 
 
+def renamed(match: Column, words: Column, new: Column) -> Column:
+    """A name with its ``words``, which come in this order, replaced by ``new``; titles and all between stay."""
+    titles = F.regexp_extract(match, rf"^{TITLES}", 0)
+    start = F.struct(titles.alias("done"), F.substring(match, F.length(titles) + 1, F.length(match)).alias("rest"))
+
+    def put(state: Column, pair: Column) -> Column:
+        at = F.position(pair["word"], state["rest"])
+        done = F.concat(state["done"], F.substring(state["rest"], F.lit(1), at - 1), pair["new"])
+        return F.struct(done.alias("done"), F.substring(state["rest"], at + F.length(pair["word"]), F.length(state["rest"])).alias("rest"))
+
+    pairs = F.zip_with(words, new, lambda word, n: F.struct(word.alias("word"), n.alias("new")))
+    return F.aggregate(pairs, start, put, lambda state: F.concat(state["done"], state["rest"]))
+
+
 def clashing(entities: DataFrame, key: str) -> DataFrame:
     """(kind, normal, attempt) of the entities (kind, normal, each once) that must be drawn more than once."""
     current = entities.withColumn("attempt", F.lit(0))
@@ -115,15 +170,16 @@ def clashing(entities: DataFrame, key: str) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in its column text, and the column n_entities.
 
-    Replaces e-mail and IP addresses, phone, card and tax numbers, and names after a title,
-    whose surrogates keep gender and script.  All else in the text stays as it
+    Replaces e-mail and IP addresses, phone, card and tax numbers, and names after a title, also
+    where the same document has them without one; their surrogates keep gender and script.  All else in the text stays as it
     is; a null text stays null with 0 entities.  Other columns are kept, repeated rows as well.
     The same ``key`` gives the same surrogates in later runs, but for entities drawn again.
     """
-    matches = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
-    seen = docs.filter(F.col("text").rlike(ENTITY)).select("doc_id", F.explode(F.flatten(F.transform(matches, entities_of))).alias("e")).select("doc_id", "e.kind", "e.normal")
+    matches = F.regexp_extract_all("text", F.col("_pattern"), F.lit(0))
+    found = F.flatten(F.transform(matches, lambda match: entities_of(match, F.col("_names"))))
+    seen = with_names(docs.filter(F.col("text").rlike(ENTITY))).select("doc_id", F.explode(found).alias("e")).select("doc_id", "e.kind", "e.normal")
     again = clashing(saved(seen.select("kind", "normal").distinct()), key)
-    ready = docs.drop("n_entities")
+    ready = with_names(docs.drop("n_entities"))
     if again.limit(1).count():
         tries = F.map_from_entries(F.collect_set(F.struct(F.concat_ws("|", "kind", "normal"), "attempt")))
         ready = ready.join(seen.join(again, ["kind", "normal"]).groupBy("doc_id").agg(tries.alias("_tries")), "doc_id", "left")
@@ -135,15 +191,16 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         return surrogate(entity["kind"], entity["normal"], attempt, key)
 
     def written(match: Column) -> Column:
-        new = F.transform(entities_of(match), drawn)
+        entities = entities_of(match, F.col("_names"))
+        new = F.transform(entities, drawn)
         kind = kind_of(match)
         return (
-            F.when(kind == "name", F.concat_ws(" ", F.substring_index(match, " ", 1), new))
+            F.when(kind == "name", renamed(match, F.transform(entities, lambda e: e["normal"]), new))
             .when(kind.isin("email", "ip"), new[0])
             .otherwise(written_like(match, F.concat(F.when(digits_of(match).rlike(r"^1\d{10}$"), "1").otherwise(""), new[0])))
         )
 
-    gaps = F.split("text", ENTITY, -1)
+    gaps = F.split("text", F.col("_pattern"), F.lit(-1))
     text = F.array_join(F.zip_with(gaps, F.transform(matches, written), lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
     has = F.col("text").rlike(ENTITY)
     return ready.select(

@@ -201,6 +201,21 @@ def test_surrogates_are_distinct_and_consistent(spark, docs, empty):
     assert surrogates.replace_personal_data(empty, "key").columns == [*DOCS.replace(",", "").split()[::2], "n_entities"]
 
 
+def test_names_are_replaced_wherever_the_document_has_them(spark):
+    """The people are made up for the test."""
+    texts = [
+        "Mr. John Smith came. Smith said so, and John's friend too. The Smithy stays.",
+        "Dr. Jane Doe met Mr. Jean-Luc Picard and Prof. Dr. Ludwig J. van der Berg O'Hara.",
+        "Smith is not known here. Elm Dr. The house.",
+        "Mr. He came. He left.",
+    ]
+    got = rows(surrogates.replace_personal_data(spark.createDataFrame([(k, t, 0) for k, t in enumerate(texts)], DOCS), "key"))
+    first = got[0].text.replace(".", "").replace("'s", "").split()
+    assert first[2] == first[4] and first[1] == first[8] and got[0].text.endswith(" friend too. The Smithy stays.") and got[0].n_entities == 3
+    assert not any(name in got[1].text for name in ("Jane", "Doe", "Jean", "Luc", "Picard", "Ludwig", "Berg", "Hara")) and " J. van der " in got[1].text
+    assert got[2].text == texts[2] and not got[3].text.startswith("Mr. He ") and got[3].text.endswith(" came. He left.")
+
+
 def test_deletion_keys_are_those_of_the_shorter_lines(spark):
     frame = spark.createDataFrame([("a b a c".split(),), (["x"],)], "words array<string>")
     for row in frame.select("words", lines.deletion_keys(F.col("words")).alias("keys")).collect():
