@@ -60,7 +60,8 @@ def write_captures(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     url = F.replace(F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A")), F.lit(" "), F.lit("%20"))
     captures = pages.select("page_id", url.alias("url"), payload.alias("payload"), payload_digest(payload).alias("digest"))
     equal = captures.filter(F.octet_length("payload") >= least_bytes).groupBy("digest")
-    shared = equal.agg(F.max(F.struct("page_id", "url")).alias("holder"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    # stored, so that Spark knows its size: where it is small, payloads are not shuffled
+    shared = stored(equal.agg(F.max(F.struct("page_id", "url")).alias("holder"), F.count("*").alias("n")).filter("n > 1").drop("n"))
     page_id, digest, holder = F.col("page_id"), F.col("digest"), F.col("holder")
     revisits = F.coalesce(holder["page_id"] > page_id, page_id.isNull() & holder["page_id"].isNotNull())
 
