@@ -84,14 +84,17 @@ class Words:
                 if length in lengths and len(n):
                     example = np.empty(len(n), np.int64)
                     example[code] = starts
-                    yield self.batch(lang, pc.binary_join_element_wise(*(words.take(pa.array(ids[example + k])) for k in range(length)), b" "), n)
+                    for first in range(0, len(n), 100_000):
+                        part = example[first : first + 100_000]
+                        found = (words.take(pa.array(ids[part + k])) for k in range(length))
+                        yield self.batch(lang, pc.binary_join_element_wise(*found, b" "), n[first : first + 100_000])
 
     @staticmethod
     def batch(lang: str, phrases: pa.Array, n: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array([lang]).take(pa.array(np.zeros(len(n), np.int32))), phrases.cast(pa.string()), pa.array(n.astype(np.int64))], ["lang", "phrase", "n"])
 
 
-def phrase_counts(docs: DataFrame, lengths: range, pairs: np.ndarray | None = None, words_at_once: int = 4_000_000) -> DataFrame:
+def phrase_counts(docs: DataFrame, lengths: range, pairs: np.ndarray | None = None, words_at_once: int = 2_000_000) -> DataFrame:
     """(lang, phrase, n) over whole texts; see Words.phrases()."""
     shared = docs.sparkSession.sparkContext.broadcast(pairs)
 
@@ -186,7 +189,8 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
     cut = (F.array_position("scores", F.col("score")) - 1).cast("int")
     best = scored.withColumn("score", F.array_min("scores")).withColumn("l", F.get("lefts", cut)).withColumn("r", F.get("rights", cut))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
-    return best.withColumn("rank", rank.cast("bigint")).filter(F.col("rank") <= top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    ranked = best.withColumn("rank", rank).filter(F.col("rank") <= top)
+    return ranked.select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
 def document_collocations(spark: SparkSession, base_dir: str) -> DataFrame:

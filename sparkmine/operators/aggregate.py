@@ -62,8 +62,8 @@ def counts_with_group_totals(df: DataFrame, group: str, member: str) -> DataFram
     )
 
 
-def describe_columns(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Count, mean, sample standard deviation, min and max of each column, one row per column.
+def describe_columns(df: DataFrame, cols: list[str], by: tuple[str, ...] = ()) -> DataFrame:
+    """Count, mean, sample standard deviation, min and max of each column, one row per column and value of ``by``.
 
     One aggregation pass computes all statistics for all columns; the result
     is reshaped from one wide row to one row per column.
@@ -75,7 +75,7 @@ def describe_columns(df: DataFrame, cols: list[str]) -> DataFrame:
             F.stddev_samp(c).alias(f"{c}__stddev"), F.min(c).cast("double").alias(f"{c}__min"),
             F.max(c).cast("double").alias(f"{c}__max"),
         ]
-    wide = df.agg(*aggs)
+    wide = df.groupBy(*by).agg(*aggs)
     rows = F.array(*[
         F.struct(
             F.lit(c).alias("column"), F.col(f"{c}__count").alias("count"), F.col(f"{c}__mean").alias("mean"),
@@ -83,4 +83,4 @@ def describe_columns(df: DataFrame, cols: list[str]) -> DataFrame:
         )
         for c in cols
     ])
-    return wide.select(F.inline(rows))
+    return wide.select(*by, F.inline(rows))

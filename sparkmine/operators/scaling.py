@@ -1,7 +1,11 @@
-"""Min-max scaling and pairwise Pearson correlation of numeric columns."""
+"""Min-max scaling and pairwise Pearson correlation of numeric columns and of long feature vectors."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,3 +68,50 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
                 F.when(defined, value).alias("pearson"), n.alias("n_rows"),
             ))
     return wide.select(F.inline(F.array(*cells)))
+
+
+#: Sums over rows that have both of two features x and y, from which their correlation follows.
+PAIR_SUMS = ["n", "x", "y", "xx", "yy", "xy"]
+
+
+def pair_sums(x: np.ndarray) -> np.ndarray:
+    """PAIR_SUMS of every two columns a < b of ``x``, where NaN is a missing value; products of whole matrices."""
+    has = ~np.isnan(x)
+    x, has = np.where(has, x, 0.0), has.astype(float)
+    sums, squares = x.T @ has, (x * x).T @ has
+    a, b = np.triu_indices(x.shape[1], 1)
+    return np.stack([(has.T @ has)[a, b], sums[a, b], sums[b, a], squares[a, b], squares[b, a], (x.T @ x)[a, b]])
+
+
+def feature_correlation(df: DataFrame, features: str, by: str) -> DataFrame:
+    """Pearson correlation of every two elements of an array column, within each value of ``by``.
+
+    Rows in which either element is NULL or NaN do not count for a pair.  Columns: ``by``, a < b (places in the
+    array, from 0), pearson (NULL with fewer than 2 rows or where one element is constant over them), n_rows.
+    All arrays must have the same length; NULL arrays are left out.
+
+    Each task multiplies blocks of rows and passes on sums, so no pair of values becomes a row.  Values
+    are taken relative to the rounded mean of their element, which keeps large values that vary little exact.
+    """
+    rows = df.select(by, F.col(features).cast("array<double>").alias("_x")).filter(F.col("_x").isNotNull())
+    means = rows.select(F.posexplode("_x").alias("at", "x")).groupBy("at").agg(F.round(F.avg(F.nanvl("x", F.lit(None).cast("double")))).alias("mean"))
+    base = np.nan_to_num(np.array([r.mean for r in means.orderBy("at").collect()], float), posinf=0.0, neginf=0.0)
+    a, b = np.triu_indices(len(base), 1)
+
+    def summed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(0).dictionary_encode(null_encoding="encode")
+            x = batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1) - base
+            codes = keys.indices.to_numpy()
+            for key in np.unique(codes):
+                key_column = keys.dictionary.take(pa.array(np.full(len(a), key)))
+                yield pa.RecordBatch.from_arrays([key_column, *map(pa.array, (a, b, *pair_sums(x[codes == key])))], [by, "a", "b", *PAIR_SUMS])
+
+    key_type = df.schema[by].dataType.simpleString()
+    parts = rows.mapInArrow(summed, f"`{by}` {key_type}, a long, b long, " + ", ".join(f"{c} double" for c in PAIR_SUMS))
+    n, x, y, xx, yy, xy = map(F.col, PAIR_SUMS)
+    total = parts.groupBy(by, "a", "b").agg(*[F.sum(c).alias(c) for c in PAIR_SUMS])
+    # what is left of rounding counts as no variance
+    vx, vy = (F.when(n * squares - total_ * total_ > 1e-12 * n * squares, n * squares - total_ * total_) for squares, total_ in ((xx, x), (yy, y)))
+    pearson = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), (n * xy - x * y) / F.sqrt(vx) / F.sqrt(vy)))
+    return total.select(by, F.col("a").cast("int"), F.col("b").cast("int"), F.when(vx.isNotNull() & vy.isNotNull(), pearson).alias("pearson"), n.cast("bigint").alias("n_rows"))

@@ -13,6 +13,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmine.operators.columns import assemble_features
+from sparkmine.operators.scaling import feature_correlation
 from sparkmine.operators.words import top_words_by_group, word_cooccurrence, word_count, word_count_by
 from sparkmine.session import checkpoint_root
 from sparkmine.sources.tables import read_table
@@ -244,6 +246,20 @@ def popularity_by_day(spark: SparkSession, base_dir: str, days: int = 2) -> Data
     return popularity_rate(read_table(spark, base_dir, "popularity"), days, "per_day")
 
 
+def popularity_slice_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pearson correlation of every two time slices of the popularity series, per platform.
+
+    Shows how early popularity tells later popularity.  Repeated series of an item on a platform count once.
+    """
+    popularity = read_table(spark, base_dir, "popularity").dropDuplicates(["idlink", "platform"])
+    slices = series_columns(popularity)
+    numbers = F.array(*[F.lit(int(c[len(SERIES_PREFIX):])) for c in slices])
+    found = feature_correlation(assemble_features(popularity, slices, "series"), "series", "platform")
+    return found.select(
+        "platform", F.get(numbers, F.col("a")).alias("slice_a"), F.get(numbers, F.col("b")).alias("slice_b"), "pearson", "n_rows"
+    )
+
+
 def fold_series(popularity: DataFrame, prefix: str = SERIES_PREFIX, minutes: int = SLICE_MINUTES) -> DataFrame:
     """Wide series to long rows: one per distinct row and non-NULL cell, with slice number and minutes."""
     cols = series_columns(popularity, prefix)
@@ -397,3 +413,15 @@ SELECT n.topic, s.platform, count(DISTINCT s.idlink) AS n_items,
        count(DISTINCT CASE WHEN final IS NOT NULL THEN s.idlink END) AS n_seen, avg(final) AS avg_final
 FROM s JOIN n ON s.idlink = n.idlink GROUP BY 1, 2
 """
+
+POPULARITY_SLICE_CORRELATION_SQL = """
+WITH d AS (SELECT DISTINCT ON (idlink, platform) * EXCLUDE (topic) FROM popularity),
+cells AS (SELECT idlink, platform, CAST(substr(name, 3) AS INTEGER) AS slice, CAST(value AS DOUBLE) AS value
+          FROM d UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS('^TS[0-9]+$')))),
+p AS (SELECT a.platform, a.slice AS slice_a, b.slice AS slice_b, CASE WHEN b.value IS NOT NULL THEN a.value END AS x,
+             CASE WHEN a.value IS NOT NULL THEN b.value END AS y
+      FROM cells a JOIN cells b ON a.idlink = b.idlink AND a.platform = b.platform AND a.slice < b.slice)
+SELECT platform, slice_a, slice_b, CASE WHEN count(x) > 1 AND min(x) < max(x) AND min(y) < max(y) THEN corr(y, x) END AS pearson,
+       count(x) AS n_rows
+FROM p GROUP BY platform, slice_a, slice_b
+"""

@@ -21,13 +21,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return path
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite") -> str:
+def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite", **options) -> str:
     """Write a CSV folder with a header; values keep their leading and trailing white space.
 
-    Older output is replaced, or with mode "errorifexists" refused.
+    Older output is replaced, or with mode "errorifexists" refused.  ``options`` are Spark's for CSV.
     """
     keep = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    df.write.mode(mode).options(header=header, **keep).csv(path)
+    df.write.mode(mode).options(header=header, **keep, **options).csv(path)
     return path
 
 

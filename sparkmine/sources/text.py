@@ -14,33 +14,50 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def read_delimited(spark: SparkSession, path: str | list[str], sep: str = ",") -> DataFrame:
+def _text_columns(columns: list[str]) -> T.StructType:
+    return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
+
+
+def _read_csv(spark: SparkSession, path: str | list[str], columns: list[str] | None, **options) -> DataFrame:
+    """CSV with a header as text columns; declared ``columns`` must be those that every file's header names."""
+    if columns:
+        options |= {"schema": _text_columns(columns), "enforceSchema": False}
+    return spark.read.csv(path, header=True, inferSchema=False, **options)
+
+
+def read_delimited(spark: SparkSession, path: str | list[str], sep: str = ",", columns: list[str] | None = None) -> DataFrame:
     """Header CSV with any one-character separator (";" or ","); all columns are strings."""
-    return spark.read.csv(path, sep=sep, header=True, inferSchema=False)
+    return _read_csv(spark, path, columns, sep=sep)
 
 
-def read_multiline_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Header CSV whose quoted fields may span lines; the escape character stays a backslash.
+def read_multiline_csv(spark: SparkSession, path: str | list[str], columns: list[str] | None = None, escape: str = "\\") -> DataFrame:
+    """Header CSV whose quoted fields may span lines; with ``escape='"'`` a doubled quote is a literal quote.
 
     Multi-line records cannot be split inside a file, so each file is read by
     one task; a family of many files still reads in parallel.
     """
-    return spark.read.csv(path, header=True, quote='"', multiLine=True, inferSchema=False)
+    return _read_csv(spark, path, columns, quote='"', escape=escape, multiLine=True)
 
 
-def read_quoted_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def read_quoted_csv(spark: SparkSession, path: str | list[str], columns: list[str] | None = None) -> DataFrame:
     """Header CSV on single lines where a doubled quote ("") is a literal quote."""
-    return spark.read.csv(path, header=True, quote='"', escape='"', inferSchema=False)
+    return _read_csv(spark, path, columns, quote='"', escape='"')
 
 
 def read_multichar_delimited(spark: SparkSession, path: str | list[str], columns: list[str], sep: str = "::",
-                             encoding: str = "UTF-8") -> DataFrame:
+                             encoding: str = "UTF-8", malformed: str | None = None) -> DataFrame:
     """Headerless, unquoted lines split on a multi-character separator into nullable strings.
 
-    Empty and missing fields are NULL and extra fields are dropped.
+    Empty fields are NULL.  A line with another number of fields is kept whole in the column ``malformed``, with all
+    fields NULL; without such a column its missing fields are NULL and extra ones dropped.
     """
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-    return spark.read.csv(path, schema=schema, sep=sep, quote="", header=False, encoding=encoding, mode="PERMISSIVE")
+    lines = spark.read.option("encoding", encoding).text(path)
+    fields = F.split("value", re.escape(sep), -1)
+    right = F.size(fields) == len(columns)
+    found = [F.nullif(F.get(fields, k), F.lit("")) for k in range(len(columns))]
+    if not malformed:
+        return lines.select(*[f.alias(c) for f, c in zip(found, columns)])
+    return lines.select(*[F.when(right, f).alias(c) for f, c in zip(found, columns)], F.when(~right, F.col("value")).alias(malformed))
 
 
 def expand_template(template: str, **values: list) -> list[tuple[str, dict]]:
@@ -59,15 +76,12 @@ def expand_template(template: str, **values: list) -> list[tuple[str, dict]]:
 def read_file_family(spark: SparkSession, folder: str, template: str, reader=read_delimited, **values: list) -> DataFrame:
     """Read every file of a template from ``folder`` with one reader, tagging rows with the template values.
 
+    Without ``values`` all files that fit the template are found by their names.
     The tags are recovered from each row's source file name, so the family is
     one scan over a path list rather than a union of per-file reads.
     """
-    files = expand_template(template, **values)
-    paths = [f"{folder.rstrip('/')}/{name}" for name, _ in files]
-    df = reader(spark, paths)
-    pattern = "^" + re.sub(r"\\\{(\w+)(?::[^}]*)?\\\}", lambda m: f"(?P<{m.group(1)}>.+?)", re.escape(template)) + "$"
-    names = list(values)
-    file_name = F.col("_metadata.file_name")
-    java_pattern = re.sub(r"\(\?P<\w+>", "(", pattern)
-    tagged = df.select("*", *[F.regexp_extract(file_name, java_pattern, i + 1).alias(n) for i, n in enumerate(names)])
-    return tagged
+    names = list(values) or re.findall(r"\{(\w+)", template)
+    files = [name for name, _ in expand_template(template, **values)] if values else [re.sub(r"\{[^}]*\}", "*", template)]
+    df = reader(spark, [f"{folder.rstrip('/')}/{name}" for name in files])
+    pattern = "^" + re.sub(r"\\\{\w+(?::[^}]*)?\\\}", "(.+?)", re.escape(template)) + "$"
+    return df.select("*", *[F.regexp_extract("_metadata.file_name", pattern, i + 1).alias(n) for i, n in enumerate(names)])

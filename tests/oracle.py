@@ -22,7 +22,7 @@ def duckdb_over(base_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is np.ma.masked:
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v

@@ -30,6 +30,7 @@ CASES = [
     (N.popularity_by_day, N.POPULARITY_BY_DAY_SQL),
     (N.popularity_series_long, N.POPULARITY_SERIES_LONG_SQL),
     (N.news_popularity_by_topic, N.NEWS_POPULARITY_BY_TOPIC_SQL),
+    (N.popularity_slice_correlation, N.POPULARITY_SLICE_CORRELATION_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 

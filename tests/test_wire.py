@@ -116,3 +116,18 @@ def test_similar_pairs_with_copies_and_small_sets(spark):
 
 def test_stated_banding_recall():
     assert W.banding_recall(0.8) >= 0.99 and W.banding_recall(0.9) >= 0.9999 and W.banding_recall(0.3) < 0.005
+
+
+def test_every_invalid_byte_counts(spark):
+    # made-up damage: lone, cut-off, overlong and surrogate sequences, beside good characters and a genuine U+FFFD
+    bodies = [b"\xff\xfe", "é漢😀�".encode(), b"\xe2\x82 x", b"\xc0\xaf\xed\xa0\x80", b"\xf0\x9f\x98", "é".encode() + b"\xa9", b"\x80" * 3 + "漢".encode(), b""]
+    content = b"".join(b"<REUTERS NEWID=\"1\">" + b + b"</REUTERS>" for b in bodies) + b"<REUTERS \xff"
+    from sparkmine.sources.wire import files_with_bad_bytes, split_records
+
+    files = spark.createDataFrame([("a", bytearray(content)), ("b", bytearray("�".encode()))], "path string, content binary")
+    good, cut_off = split_records(files)
+    for row, raw in zip(good.orderBy("record_no").collect(), bodies, strict=True):
+        text, escaped = ref.decode(b"<REUTERS NEWID=\"1\">" + raw + b"</REUTERS>")
+        assert (row.record, row.n_bad_bytes) == (text, sum("\udc80" <= c <= "\udcff" for c in escaped))
+    assert cut_off.first().record == "<REUTERS �"
+    assert [tuple(r) for r in files_with_bad_bytes(files).collect()] == [("a", 2 + 2 + 5 + 3 + 1 + 3 + 1)]

@@ -13,10 +13,17 @@ M = 2147483647
 COEFFS = [(48271, 11), (69621, 97), (16807, 1013), (39373, 7919), (40692, 104729)]
 
 
+def decode(content):
+    """UTF-8 with U+FFFD for each invalid byte, and how many there are."""
+    escaped = content.decode("utf-8", errors="surrogateescape")
+    text = re.sub("[\udc80-\udcff]", "\ufffd", escaped)
+    return text, escaped
+
+
 def records(base_dir):
     out, truncated = [], []
     for row in pq.read_table(f"{base_dir}/wire_files.parquet").to_pylist():
-        text = row["content"].decode("utf-8", errors="replace")
+        text, escaped = decode(row["content"])
         pos, no = 0, 0
         while True:
             start = text.find("<REUTERS", pos)
@@ -28,7 +35,7 @@ def records(base_dir):
                 break
             rec = text[start:end + len("</REUTERS>")]
             m = re.match(r'<REUTERS[^>]*\bNEWID="([0-9]+)"', rec)
-            out.append((row["path"], no, int(m.group(1)) if m else None, rec, rec.count("�")))
+            out.append((row["path"], no, int(m.group(1)) if m else None, rec, len(re.findall("[\udc80-\udcff]", escaped[start:end + len("</REUTERS>")]))))
             no += 1
             pos = end + len("</REUTERS>")
     return out, truncated
