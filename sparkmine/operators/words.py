@@ -59,61 +59,24 @@ def top_words_by_group(df: DataFrame, text: str, group: str, n: int = 100) -> Da
     return ranked.select(group, F.col("rank").cast("int"), "word", "count")
 
 
-def term_frequencies(df: DataFrame, text: str, keep: list[str], in_row: bool = True) -> DataFrame:
-    """One row per (text row, distinct token): the token and its count in that text.
-
-    Each text row gets a row id.  With ``in_row`` the frequencies are counted
-    inside the row, with no shuffle, at a cost of (distinct tokens) × (tokens)
-    per text, which suits titles and headlines.  Otherwise tokens are
-    exploded and counted per (row, token) by a grouped count, which is linear
-    in the text length and suits long texts.
-    """
-    tokens = space_tokens(text)
-    items = df.select(*keep, F.monotonically_increasing_id().alias("_item"), tokens.alias("_tokens"))
-    if not in_row:
-        words = items.select(*keep, "_item", F.explode("_tokens").alias("word"))
-        return words.groupBy(*keep, "_item", "word").agg(F.count(F.lit(1)).alias("tf"))
-    per_word = items.select(
-        *keep, "_item", "_tokens", F.explode(F.array_distinct("_tokens")).alias("word")
-    )
-    tf = F.size(F.filter(F.col("_tokens"), lambda t: t == F.col("word")))
-    return per_word.select(*keep, "_item", "word", tf.cast("long").alias("tf"))
-
-
-def word_cooccurrence(df: DataFrame, text: str, group: str, vocab: DataFrame,
-                      corpus_group: str | None = None, in_row: bool = True) -> DataFrame:
+def word_cooccurrence(df: DataFrame, text: str, group: str, vocab: DataFrame, corpus_group: str | None = None) -> DataFrame:
     """Σ over texts of tf(a)·tf(b) for every ordered pair of a group's vocabulary words.
 
     ``vocab`` has columns (group, word).  Counts for a group run over that
     group's own texts, or, with ``corpus_group``, over the texts of that one
-    group for every vocabulary.  The diagonal is Σ tf²; zero cells have no
-    row.  Per text at most |vocabulary| words take part, so the pairs made
-    inside one row are bounded by the vocabulary size, not by the data.
-    ``in_row=False`` counts term frequencies with a grouped count, for long texts.
+    group for every vocabulary.  The diagonal is Σ tf²; zero cells have no row.
+
+    Each text meets its vocabulary as one array and keeps only the words in it, so no
+    word becomes a row; a text makes at most |vocabulary|² pairs, which are summed before the shuffle.
     """
-    if corpus_group is None:
-        corpus = df.filter(F.col(group).isNotNull())
-    else:
-        corpus = df.filter(F.col(group) == F.lit(corpus_group))
-    tf = term_frequencies(corpus, text, [group], in_row)
-    v = vocab.select(F.col(group).alias("_vgroup"), "word")
-    if corpus_group is None:
-        matched = tf.join(v, (tf[group] == v["_vgroup"]) & (tf["word"] == v["word"])).select(
-            tf["_item"], v["_vgroup"], tf["word"], tf["tf"]
-        )
-    else:
-        matched = tf.join(v, "word").select("_item", "_vgroup", "word", "tf")
-    per_item = matched.groupBy("_vgroup", "_item").agg(F.collect_list(F.struct("word", "tf")).alias("_w"))
-    pairs = per_item.select(
-        "_vgroup",
-        F.explode(
-            F.flatten(F.transform("_w", lambda a: F.transform("_w", lambda b: F.struct(
-                a["word"].alias("word_a"), b["word"].alias("word_b"), (a["tf"] * b["tf"]).alias("n")
-            ))))
-        ).alias("_p"),
-    )
-    return pairs.groupBy(F.col("_vgroup").alias(group), F.col("_p.word_a").alias("word_a"),
-                         F.col("_p.word_b").alias("word_b")).agg(F.sum("_p.n").alias("count"))
+    corpus = F.col(group) if corpus_group is None else F.lit(corpus_group)
+    words = vocab.groupBy(corpus.alias("_corpus"), F.col(group).alias("_group")).agg(F.collect_set("word").alias("_vocab"))
+    texts = df.select(F.col(group).alias("_corpus"), space_tokens(text).alias("_tokens")).join(words, "_corpus")
+    kept = texts.select("_group", F.filter("_tokens", lambda t: F.array_contains("_vocab", t)).alias("_words"))
+    tf = F.transform(F.array_distinct("_words"), lambda w: F.struct(w.alias("word"), F.size(F.filter("_words", lambda t: t == w)).cast("long").alias("tf")))
+    pairs = F.flatten(F.transform("_tf", lambda a: F.transform("_tf", lambda b: F.struct(a["word"].alias("word_a"), b["word"].alias("word_b"), (a["tf"] * b["tf"]).alias("n")))))
+    rows = kept.filter(F.size("_words") > 0).select("_group", tf.alias("_tf")).select(F.col("_group").alias(group), F.inline(pairs))
+    return rows.groupBy(group, "word_a", "word_b").agg(F.sum("n").alias("count"))
 
 
 def has_any_token(text: Column | str, terms: list[str]) -> Column:
