@@ -69,16 +69,15 @@ def line_words(line: Column) -> Column:
 
 
 def has_words(line: Column, least: int) -> Column:
-    return line.rlike(rf"^\s*(?:\S+\s+){{{least - 1}}}\S")
+    return line.rlike(rf"^\s*+(?:\S++\s++){{{least - 1}}}\S")
 
 
-def half_keys(words: Column) -> Column:
-    """Hashes of a line's first and last half.  Lines with an odd number of words, or one more
+def half_keys(line: Column, n: Column) -> Column:
+    """Hashes of the first and last half of a line of ``n`` words.  Lines with an odd number of words, or one more
     word, round differently, so both roundings are given."""
-    n = F.size(words)
 
     def halves(m: Column) -> list[Column]:
-        return [F.xxhash64(F.lit(0), m, F.slice(words, F.lit(1), m)), F.xxhash64(F.lit(1), m, F.slice(words, n - m + 1, m))]
+        return [F.xxhash64(F.lit(k), m, F.call_function("substring_index", line, F.lit(" "), way)) for k, way in enumerate((m, -m))]
 
     return F.array_distinct(F.array(*halves(F.floor(n / 2).cast("int")), *halves(F.floor((n - 1) / 2).cast("int"))))
 
@@ -96,16 +95,24 @@ def deletion_keys(words: Column) -> Column:
     """For each word of a line, the line_key() of the line without it.
 
     One pass gives all: from one word to the next, the key takes in the word before at its own
-    place and gives up the word that is now missing, which had moved up by one.
+    place and gives up the word that is now missing, which had moved up by one.  The pass goes over stretches of
+    ``LINE_WORDS`` words, so that the time stays in proportion to the length of the line.
     """
     placed = F.transform(words, lambda word, k: F.struct(F.xxhash64(word, k).alias("own"), F.xxhash64(word, k - 1).alias("moved")))
-    all_moved = F.aggregate(placed, F.lit(0).cast("bigint"), lambda key, h: key.bitwiseXOR(h["moved"]))
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(LINE_WORDS))
+    stretches = F.transform(starts, lambda start: F.slice(placed, start, LINE_WORDS))
+    zero, nothing = F.lit(0).cast("bigint"), F.array().cast("array<bigint>")
+    all_moved = F.aggregate(placed, zero, lambda key, h: key.bitwiseXOR(h["moved"]))
 
     def leave_out(state: Column, h: Column) -> Column:
         key = state["rest"].bitwiseXOR(h["moved"])
         return F.struct(key.bitwiseXOR(h["own"]).alias("rest"), F.array_append(state["keys"], key).alias("keys"))
 
-    return F.aggregate(placed, F.struct(all_moved.alias("rest"), F.array().cast("array<bigint>").alias("keys")), leave_out, lambda state: state["keys"])
+    def go_on(state: Column, stretch: Column) -> Column:
+        done = F.aggregate(stretch, F.struct(state["rest"].alias("rest"), nothing.alias("keys")), leave_out)
+        return F.struct(done["rest"].alias("rest"), F.array_append(state["keys"], done["keys"]).alias("keys"))
+
+    return F.flatten(F.aggregate(stretches, F.struct(all_moved.alias("rest"), F.array().cast("array<array<bigint>>").alias("keys")), go_on, lambda state: state["keys"]))
 
 
 def near_repeats(firsts: DataFrame, docs: DataFrame) -> DataFrame:
@@ -131,47 +138,42 @@ def near_repeats(firsts: DataFrame, docs: DataFrame) -> DataFrame:
     return pairs.join(lines, "id").join(others, "other").filter(near).select(later).distinct().select("id.doc_id", "id.span")
 
 
-def kept_lines(docs: DataFrame, least_words: int = 3, least_words_near: int = 8) -> DataFrame:
-    """(doc_id, kept): those of each document's compared_spans() that repeat no earlier one.
+def line_repeats(docs: DataFrame, least_words: int = 3, least_words_near: int = 8) -> DataFrame:
+    """(doc_id, n_lines, dropped): the numbers, from 0, of lines that repeat an earlier line.
 
     Only lines of ``least_words`` words or more are compared, without the white space around them;
     from ``least_words_near`` words on, a line also repeats an earlier one if a single
-    word was replaced, inserted or deleted.  The same holds for the pieces of long lines.  Earlier means a
-    smaller doc_id, or further up in the same document.  Documents without a kept line of that length are absent.
-    """
-    texts = docs.select("doc_id", text_lines(F.col("text")).alias("lines"))
-    rows = texts.select("doc_id", "lines", F.explode(compared_spans(F.col("lines"))).alias("span")).select("doc_id", "span", span_text(F.col("lines"), F.col("span")).alias("text"))
-    rows = rows.filter(has_words(F.col("text"), least_words)).select("doc_id", "span", line_words(F.col("text")).alias("words"))
-    halves = F.when(F.size("words") >= least_words_near, half_keys(F.col("words"))).otherwise(F.array().cast("array<bigint>"))
-    known = rows.select(
-        F.xxhash64("words").alias("hash"), F.xxhash64(F.lit(1), "words").alias("hash2"), F.struct("doc_id", "span", halves.alias("halves")).alias("at")
-    )
-    firsts = stored(known.groupBy("hash", "hash2").agg(F.min("at").alias("at")).select("at.*"))
-    repeats = near_repeats(firsts.filter(F.size("halves") > 0), docs)
-    return firsts.select("doc_id", "span").join(repeats, ["doc_id", "span"], "left_anti").groupBy("doc_id").agg(F.collect_set("span").alias("kept"))
-
-
-def line_repeats(docs: DataFrame, least_words: int = 3, least_words_near: int = 8, columns: tuple[str, ...] = ()) -> DataFrame:
-    """(doc_id, n_lines, dropped, and ``columns`` of ``docs``): the numbers, from 0, of lines that repeat an earlier line.
-
-    Each piece of a long line has a number of its own.  Null and empty texts have no lines.  Rows of
-    equal doc_id count as one document.  See kept_lines().
+    word was replaced, inserted or deleted.  The same holds for the pieces of long lines, each of which has a
+    number of its own.  Earlier means a smaller doc_id, or further up in the same document.
+
+    Null and empty texts have no lines.  Repeated rows of a document count as one; doc_id must tell different texts apart.
     """
-    lines = F.col("_lines")
-    own = docs.withColumn("_lines", text_lines(F.coalesce("text", F.lit("")))).select(
-        "doc_id", *columns, F.size("_lines").alias("n_lines"), F.filter(compared_spans(lines), lambda s: has_words(span_text(lines, s), least_words)).alias("_compared")
-    )
-    repeated = F.array_except("_compared", F.coalesce("kept", F.filter("_compared", lambda s: F.lit(False))))
+    texts = docs.select("doc_id", text_lines(F.coalesce("text", F.lit(""))).alias("lines"))
+    compared = F.filter(compared_spans(F.col("lines")), lambda s: has_words(span_text(F.col("lines"), s), least_words))
+    # besides its lines, each document makes a row without a span that says which ones are compared
+    entry = "array<struct<span:struct<line:int,pieces:int>,compared:array<struct<line:int,pieces:int>>>>"
+    entries = F.concat(F.transform("compared", lambda s: F.struct(s, F.lit(None))).cast(entry), F.array(F.struct(F.lit(None), F.col("compared"))).cast(entry))
+    rows = texts.withColumn("compared", compared).select("doc_id", "lines", F.size("lines").alias("n_lines"), F.explode(entries).alias("e"))
+    rows = rows.select("doc_id", "n_lines", "e.*", F.btrim(span_text(F.col("lines"), F.col("e.span")), F.lit(" \t\r\n")).alias("line"))
+    n_words = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1
+    halves = F.when(n_words >= least_words_near, half_keys(F.col("line"), n_words))
+    hashes = [F.xxhash64(F.lit(k), F.when(F.col("span").isNull(), F.col("doc_id").cast("string")).otherwise(F.col("line"))).alias(f"hash{k}") for k in (0, 1)]
+    known = rows.select(*hashes, F.col("span").isNull().alias("whole"), F.struct("doc_id", "span", halves.alias("halves"), "compared", "n_lines").alias("at"))
+    firsts = stored(known.groupBy("hash0", "hash1", "whole").agg(F.min("at").alias("at")).select("at.*"))
+    lines = firsts.filter(F.col("span").isNotNull())
+    repeats = near_repeats(lines.filter(F.size("halves") > 0).select("doc_id", "span", "halves"), docs)
+    kept = lines.select("doc_id", "span").join(repeats, ["doc_id", "span"], "left_anti").groupBy("doc_id").agg(F.collect_set("span").alias("kept"))
+    repeated = F.array_except("compared", F.coalesce("kept", F.filter("compared", lambda s: F.lit(False))))
     numbers = F.flatten(F.transform(repeated, lambda s: F.sequence(s["line"], s["line"] + s["pieces"] - 1)))
-    return own.join(kept_lines(docs, least_words, least_words_near), "doc_id", "left").select("doc_id", *columns, "n_lines", F.array_sort(F.array_distinct(numbers)).alias("dropped"))
+    return firsts.filter(F.col("span").isNull()).join(kept, "doc_id", "left").select("doc_id", "n_lines", F.array_sort(F.array_distinct(numbers)).alias("dropped"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` without the lines that repeat an earlier line; null texts and other columns stay as they are."""
-    others = tuple(c for c in docs.columns if c not in ("doc_id", "n_lines", "dropped"))
-    left = F.array_join(F.filter(text_lines(F.col("text")), lambda line, k: ~F.array_contains("dropped", k)), "")
-    text = F.when(F.size("dropped") > 0, left).otherwise(F.col("text")).alias("text")
-    return line_repeats(docs, columns=others).select("doc_id", *(text if c == "text" else c for c in others))
+    """``docs`` without the lines that repeat an earlier line; null texts and all other columns stay as they are."""
+    found = line_repeats(docs).filter(F.size("dropped") > 0).select("doc_id", F.col("dropped").alias("_dropped"))
+    lines = docs.join(found, "doc_id", "left").withColumn("_lines", F.when(F.col("_dropped").isNotNull(), text_lines(F.col("text"))))
+    left = F.array_join(F.filter("_lines", lambda line, k: ~F.array_contains("_dropped", k)), "")
+    return lines.select(*(F.coalesce(left, F.col("text")).alias("text") if c == "text" else F.col(c) for c in docs.columns))
 
 
 def document_line_repeats(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -234,6 +234,22 @@ def test_repeated_lines(spark, docs, empty):
     assert lines.drop_repeated_lines(empty).count() == 0
 
 
+def test_other_columns_stay_when_lines_are_dropped(spark):
+    line = "one two three four"
+    frame = spark.createDataFrame([(1, line + "\nx y z", "a", 1, 2), (2, line, "b", 3, 4), (2, line, "b", 3, 4), (3, None, None, 5, 6)], "doc_id long, text string, kept string, dropped int, n_lines int")
+    got = sorted(tuple(r) for r in lines.drop_repeated_lines(frame).collect() if r.text is not None)
+    assert got == [(1, line + "\nx y z", "a", 1, 2), (2, "", "b", 3, 4), (2, "", "b", 3, 4)]
+    assert lines.drop_repeated_lines(frame).columns == frame.columns
+
+
+def test_very_long_lines(spark):
+    rng = random.Random(8)
+    words = prose(rng, 100_000).split()
+    texts = [" ".join(words), " ".join(words[:50_000] + words[50_001:]), prose(rng, 40_000)]
+    frame = spark.createDataFrame([(k, t, 0) for k, t in enumerate(texts)], DOCS)
+    assert [bool(r.text) for r in lines.drop_repeated_lines(frame).orderBy("doc_id").collect()] == [True, False, True]
+
+
 def test_long_lines_repeat_after_an_inserted_word_and_in_passages(spark):
     rng = random.Random(4)
     words = ["".join(rng.choice("abcdefghijklmnop") for _ in range(5)) for _ in range(400)]
