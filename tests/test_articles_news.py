@@ -88,11 +88,18 @@ def test_upsert_by_url_counts(spark, sf001):
     assert got == {u: (a, b) for u, a, b in exp}
 
 
-def test_cooccurrence_same_with_grouped_term_counts(spark, odd_dir):
+def test_cooccurrence_matches_counts_of_positions(spark, odd_dir):
+    from collections import Counter, defaultdict
+
     from sparkmine.operators.words import top_words_by_group, word_cooccurrence
 
     news = spark.read.parquet(f"{odd_dir}/news.parquet")
     vocab = top_words_by_group(news, "headline", "topic", 100).select("topic", "word")
-    a = {tuple(r) for r in word_cooccurrence(news, "headline", "topic", vocab).collect()}
-    b = {tuple(r) for r in word_cooccurrence(news, "headline", "topic", vocab, in_row=False).collect()}
-    assert a == b and len(a) > 100
+    words, expected = defaultdict(set), Counter()
+    for topic, word in vocab.collect():
+        words[topic].add(word)
+    for topic, headline in news.select("topic", "headline").collect():
+        kept = [w for w in (headline or "").split(" ") if headline is not None and w in words[topic]]
+        expected.update((topic, a, b) for a in kept for b in kept)
+    got = {(r.topic, r.word_a, r.word_b): r["count"] for r in word_cooccurrence(news, "headline", "topic", vocab).collect()}
+    assert got == expected and len(got) > 100
