@@ -79,7 +79,7 @@ def half_keys(line: Column, n: Column) -> Column:
     def halves(m: Column) -> list[Column]:
         return [F.xxhash64(F.lit(k), m, F.call_function("substring_index", line, F.lit(" "), way)) for k, way in enumerate((m, -m))]
 
-    return F.array_distinct(F.array(*halves(F.floor(n / 2).cast("int")), *halves(F.floor((n - 1) / 2).cast("int"))))
+    return F.array_distinct(F.array(*halves(F.shiftright(n, 1)), *halves(F.shiftright(n - 1, 1))))
 
 
 def without(words: Column, place: Column) -> Column:
@@ -100,9 +100,7 @@ def deletion_keys(words: Column) -> Column:
     """
     placed = F.transform(words, lambda word, k: F.struct(F.xxhash64(word, k).alias("own"), F.xxhash64(word, k - 1).alias("moved")))
     starts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(LINE_WORDS))
-    stretches = F.transform(starts, lambda start: F.slice(placed, start, LINE_WORDS))
-    zero, nothing = F.lit(0).cast("bigint"), F.array().cast("array<bigint>")
-    all_moved = F.aggregate(placed, zero, lambda key, h: key.bitwiseXOR(h["moved"]))
+    nothing = F.array().cast("array<bigint>")
 
     def leave_out(state: Column, h: Column) -> Column:
         key = state["rest"].bitwiseXOR(h["moved"])
@@ -110,9 +108,15 @@ def deletion_keys(words: Column) -> Column:
 
     def go_on(state: Column, stretch: Column) -> Column:
         done = F.aggregate(stretch, F.struct(state["rest"].alias("rest"), nothing.alias("keys")), leave_out)
-        return F.struct(done["rest"].alias("rest"), F.array_append(state["keys"], done["keys"]).alias("keys"))
+        return F.transform(F.array(done), lambda d: F.struct(d["rest"].alias("rest"), F.array_append(state["keys"], d["keys"]).alias("keys")))[0]
 
-    return F.flatten(F.aggregate(stretches, F.struct(all_moved.alias("rest"), F.array().cast("array<array<bigint>>").alias("keys")), go_on, lambda state: state["keys"]))
+    def all_keys(placed: Column) -> Column:
+        all_moved = F.aggregate(placed, F.lit(0).cast("bigint"), lambda key, h: key.bitwiseXOR(h["moved"]))
+        start = F.struct(all_moved.alias("rest"), F.array().cast("array<array<bigint>>").alias("keys"))
+        return F.flatten(F.aggregate(F.transform(starts, lambda at: F.slice(placed, at, LINE_WORDS)), start, go_on, lambda state: state["keys"]))
+
+    # an array of one makes ``placed`` a variable, so that it is computed once
+    return F.transform(F.array(placed), all_keys)[0]
 
 
 def near_repeats(firsts: DataFrame, docs: DataFrame) -> DataFrame:
@@ -150,13 +154,16 @@ def line_repeats(docs: DataFrame, least_words: int = 3, least_words_near: int =
     """
     texts = docs.select("doc_id", text_lines(F.coalesce("text", F.lit(""))).alias("lines"))
     compared = F.filter(compared_spans(F.col("lines")), lambda s: has_words(span_text(F.col("lines"), s), least_words))
-    # besides its lines, each document makes a row without a span that says which ones are compared
-    entry = "array<struct<span:struct<line:int,pieces:int>,compared:array<struct<line:int,pieces:int>>>>"
-    entries = F.concat(F.transform("compared", lambda s: F.struct(s, F.lit(None))).cast(entry), F.array(F.struct(F.lit(None), F.col("compared"))).cast(entry))
-    rows = texts.withColumn("compared", compared).select("doc_id", "lines", F.size("lines").alias("n_lines"), F.explode(entries).alias("e"))
-    rows = rows.select("doc_id", "n_lines", "e.*", F.btrim(span_text(F.col("lines"), F.col("e.span")), F.lit(" \t\r\n")).alias("line"))
-    n_words = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1
-    halves = F.when(n_words >= least_words_near, half_keys(F.col("line"), n_words))
+    # besides its lines, each document makes a row without a span that says which ones are compared; texts of lines are
+    # exploded, not their places, or every line would carry the whole text
+    spans = "struct<line:int,pieces:int>"
+    entry = f"array<struct<span:{spans},line:string,compared:array<{spans}>,n_lines:int>>"
+    null = F.lit(None)
+    own = F.transform("compared", lambda s: F.struct(s, F.btrim(span_text(F.col("lines"), s), F.lit(" \t\r\n")), null, null))
+    entries = F.concat(own.cast(entry), F.array(F.struct(null, null, F.col("compared"), F.size("lines"))).cast(entry))
+    rows = texts.withColumn("compared", compared).select("doc_id", F.explode(entries).alias("e")).select("doc_id", "e.*")
+    rows = rows.withColumn("n_words", F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1)
+    halves = F.when(F.col("n_words") >= least_words_near, half_keys(F.col("line"), F.col("n_words")))
     hashes = [F.xxhash64(F.lit(k), F.when(F.col("span").isNull(), F.col("doc_id").cast("string")).otherwise(F.col("line"))).alias(f"hash{k}") for k in (0, 1)]
     known = rows.select(*hashes, F.col("span").isNull().alias("whole"), F.struct("doc_id", "span", halves.alias("halves"), "compared", "n_lines").alias("at"))
     firsts = stored(known.groupBy("hash0", "hash1", "whole").agg(F.min("at").alias("at")).select("at.*"))
