@@ -2,8 +2,9 @@
 
 An entity's surrogate is drawn from a keyed hash of its normal form, so one person,
 number or address gets the same surrogate in every document, in whatever
-format it is written there.  Different entities get different surrogates: those that
-clash with each other or with real ones are drawn again until none do.
+format it is written there.  Different entities get different surrogates.  Numbers and IP addresses are exchanged among
+those of their form by a keyed one-to-one mapping that leaves none as it is.  Names and e-mail addresses are
+drawn; those that clash with each other or with real ones are drawn again, and longer, until none do.
 """
 
 from __future__ import annotations
@@ -26,8 +27,10 @@ NAME_WORD = rf"{CAPITALIZED}(?:-{CAPITALIZED})*"
 #: Parts between names, and initials, which stay as they are.
 BETWEEN = r"(?:(?:\p{Lu}\.|von|van|vom|zu|zur|der|den|de|del|della|di|da|dos|du|la|le|el|al|bin|ibn|ter|ten) )*"
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-IP = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)"
-PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){1,4}(?!\d)|(?<![\w(])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\d)"
+OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+IP = rf"(?<![\d.])(?:{OCTET}\.){{3}}{OCTET}(?![\d]|\.\d)"
+#: With a plus sign, at least seven digits: "+1250 points" is no phone number.
+PHONE = r"\+(?=(?:[ .()-]{0,2}\d){7})\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){1,4}(?!\d)|(?<![\w(])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\d)"
 TAX_ID = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
 NAME = rf"(?<!\w)(?=\p{{Lu}})(?!(?:Dr|Sr)\. {NO_NAME}){TITLES}{BETWEEN}{NAME_WORD}(?: {BETWEEN}{NAME_WORD})*"
@@ -96,11 +99,46 @@ def with_names(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_names", names).withColumn("_pattern", pattern)
 
 
+def exchanged(left: Column, right: Column, left_size: Column, right_size: Column, key: Column) -> Column:
+    """The pair of numbers, each from 0 and below its size, that stands for (left, right).
+
+    Three keyed steps mix the two halves, each adding to one a hash of the other.  Then one half moves on by one, and the
+    steps are taken back.  All of this is one-to-one, and no pair stands for itself.
+    """
+
+    def step(state: Column, turn: Column) -> Column:
+        moves_left = F.abs(turn) == 2
+        other = F.when(moves_left, state["right"]).otherwise(state["left"])
+        drawn = F.conv(F.substring(F.sha2(F.concat_ws("|", key, F.abs(turn), other), 256), 1, 14), 16, 10).cast("bigint")
+        amount = F.when(turn == 0, 1).when(turn > 0, drawn).otherwise(-drawn)
+        moved_left = F.when(moves_left, F.pmod(state["left"] + amount, left_size)).otherwise(state["left"])
+        moved_right = F.when(moves_left, state["right"]).otherwise(F.pmod(state["right"] + amount, right_size))
+        return F.struct(moved_left.alias("left"), moved_right.alias("right"))
+
+    return F.aggregate(F.array(*map(F.lit, (1, 2, 3, 0, -3, -2, -1))), F.struct(left.cast("bigint").alias("left"), right.cast("bigint").alias("right")), step)
+
+
+def exchanged_digits(digits: Column, key: Column) -> Column:
+    """As many digits that stand for ``digits``, at least two."""
+    half = F.shiftright(F.length(digits), 1)
+    rest = F.length(digits) - half
+    pair = exchanged(F.substring(digits, F.lit(1), half), F.substring(digits, half + 1, rest), F.pow(F.lit(10), half).cast("bigint"), F.pow(F.lit(10), rest).cast("bigint"), F.concat_ws("|", key, F.length(digits)))
+    return F.transform(F.array(pair), lambda p: F.concat(F.lpad(p["left"].cast("string"), half, F.lit("0")), F.lpad(p["right"].cast("string"), rest, F.lit("0"))))[0]
+
+
+def check_digit(front: Column) -> Column:
+    """The digit that makes a card number valid: every second digit before it, from the right, counts double."""
+    weighed = F.transform(F.reverse(F.split(front, "")), lambda d, k: F.when(k % 2 == 0, F.floor(d.cast("int") / 5) + d.cast("int") * 2 % 10).otherwise(d.cast("int").cast("bigint")))
+    return (10 - F.aggregate(weighed, F.lit(0).cast("bigint"), lambda a, d: a + d) % 10) % 10
+
+
 def surrogate(kind: Column, normal: Column, attempt: Column, key: str) -> Column:
     """The normal form of an entity's surrogate at its n-th drawing."""
     drawn = F.sha2(F.concat_ws("|", F.lit(key), kind, attempt, normal), 256)
-    digits = F.translate(drawn, "abcdef", "012345")
-    octets = F.array_join(F.transform(F.array(*map(F.lit, (1, 3, 5))), lambda at: F.conv(F.substring(drawn, at, 2), 16, 10)), ".")
+    own_key = F.concat_ws("|", F.lit(key), kind)
+    octets = F.transform(F.split(normal, r"\."), lambda o: o.cast("int"))
+    address = exchanged(F.get(octets, 0) * 256 + F.get(octets, 1), F.get(octets, 2) * 256 + F.get(octets, 3), F.lit(65536), F.lit(65536), own_key)
+    address = F.transform(F.array(address), lambda a: F.concat_ws(".", *(F.shiftright(a[half], shift) % 256 for half in ("left", "right") for shift in (8, 0))))[0]
 
     def syllables(count: int, script: str) -> Column:
         consonants, vowels, _, _ = SCRIPTS[script]
@@ -109,19 +147,19 @@ def surrogate(kind: Column, normal: Column, attempt: Column, key: str) -> Column
 
     def name(script: str) -> Column:
         _, _, male, female = SCRIPTS[script]
-        return F.initcap(F.concat(syllables(4, script), F.when(kind == "given_m", male).when(kind == "given_f", female).otherwise("")))
+        longer = F.when(attempt > 3, F.reverse(syllables(3, script))).otherwise("")
+        return F.initcap(F.concat(syllables(4, script), longer, F.when(kind == "given_m", male).when(kind == "given_f", female).otherwise("")))
 
     domain = F.translate(F.substring(F.sha2(F.concat_ws("|", F.lit(key), F.substring_index(normal, "@", -1)), 256), 1, 8), HEX, SCRIPTS["latin"][0])
-    number = F.concat(F.substring(normal, 1, 1), F.substring(digits, F.lit(1), F.length(normal) - 1))
-    # the last digit of a card number makes it valid: every second digit from the right counts double
-    front = F.substring(number, F.lit(1), F.length(normal) - 1)
-    weighed = F.transform(F.reverse(F.split(front, "")), lambda d, k: F.when(k % 2 == 0, F.floor(d.cast("int") / 5) + d.cast("int") * 2 % 10).otherwise(d.cast("int").cast("bigint")))
-    card = F.concat(front, ((10 - F.aggregate(weighed, F.lit(0).cast("bigint"), lambda a, d: a + d) % 10) % 10).cast("string"))
+    front = F.substring(normal, F.lit(1), F.length(normal) - 1)
+    # a valid card number gets a valid one, and others stay as far from valid as they are
+    off = F.substring(normal, F.length(normal), F.lit(1)).cast("int") - check_digit(front)
+    card = F.transform(F.array(exchanged_digits(front, own_key)), lambda new: F.concat(new, F.pmod(check_digit(new) + off, F.lit(10)).cast("string")))[0]
     return (
         F.when(kind == "email", F.concat(syllables(6, "latin"), F.lit("@"), domain, F.lit(".example")))
-        .when(kind == "ip", F.concat(F.lit("10."), octets))
-        .when(kind == "tax_id", F.concat(F.lit("9"), F.substring(digits, 1, 8)))
-        .when(kind == "phone", number)
+        .when(kind == "ip", address)
+        .when(kind == "tax_id", exchanged_digits(normal, own_key))
+        .when(kind == "phone", F.concat(F.substring(normal, 1, 1), exchanged_digits(F.substring(normal, F.lit(2), F.length(normal)), own_key)))
         .when(kind == "card", card)
         .when(normal.rlike(r"\p{IsCyrillic}"), name("cyrillic"))
         .otherwise(name("latin"))
@@ -154,7 +192,8 @@ def renamed(match: Column, words: Column, new: Column) -> Column:
 
 
 def clashing(entities: DataFrame, key: str) -> DataFrame:
-    """(kind, normal, attempt) of the entities (kind, normal, each once) that must be drawn more than once."""
+    """(kind, normal, attempt) of the names and e-mail addresses in ``entities`` (kind, normal, each once) that must be drawn more than once."""
+    entities = entities.filter(~F.col("kind").isin("ip", "tax_id", "phone", "card"))
     current = entities.withColumn("attempt", F.lit(0))
     real = entities.select("kind", F.col("normal").alias("drawn"), F.lit(True).alias("is_real"))
     while True:

@@ -262,3 +262,16 @@ def test_long_lines_repeat_after_an_inserted_word_and_in_passages(spark):
     assert left[0].text == texts[0] and left[len(texts) - 1].text == texts[-1]
     assert [left[k].text for k in range(1, len(texts) - 3)] == [f"kept line here{k}" for k in range(0, 400, 9)]
     assert len(left[len(texts) - 3].text.split()) < 87 + 100 and left[len(texts) - 2].text == ""
+
+
+def test_surrogates_of_dense_numbers(spark):
+    """Made-up numbers that fill all of a form's places: each gets another one, all distinct, and short ones are no phone numbers."""
+    texts = ["+1000", "+1250 points"] + [f"+1555{k:03d}" for k in range(1000)] + [f"10.0.{k // 256}.{k % 256}" for k in range(600)] + [f"4111 1111 1111 {k:04d}" for k in range(300)]
+    got = [r.text for r in surrogates.replace_personal_data(spark.createDataFrame([(k, t, 0) for k, t in enumerate(texts)], DOCS), "key").orderBy("doc_id").collect()]
+    assert got[:2] == texts[:2] and all(a != b for a, b in zip(got[2:], texts[2:])) and len(set(got)) == len(texts)
+
+    def valid(number):
+        digits = [int(c) for c in reversed(number) if c.isdigit()]
+        return sum(d if k % 2 == 0 else d // 5 + d * 2 % 10 for k, d in enumerate(digits)) % 10 == 0
+
+    assert [valid(t) for t in got[-300:]] == [valid(t) for t in texts[-300:]]
