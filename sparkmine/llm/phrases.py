@@ -94,7 +94,7 @@ class Words:
         return pa.RecordBatch.from_arrays([pa.array([lang]).take(pa.array(np.zeros(len(n), np.int32))), phrases.cast(pa.string()), pa.array(n.astype(np.int64))], ["lang", "phrase", "n"])
 
 
-def phrase_counts(docs: DataFrame, lengths: range, pairs: np.ndarray | None = None, words_at_once: int = 2_000_000) -> DataFrame:
+def phrase_counts(docs: DataFrame, lengths: range, pairs: np.ndarray | None = None, words_at_once: int = 1_000_000) -> DataFrame:
     """(lang, phrase, n) over whole texts; see Words.phrases()."""
     shared = docs.sparkSession.sparkContext.broadcast(pairs)
 

@@ -56,7 +56,7 @@ class FactorizationMachine:
         margin = self.bias + self.weight[at].sum() + 0.5 * float((sums**2 - (self.factor[at] ** 2).sum(axis=0)).sum())
         return float(1 / (1 + np.exp(-np.clip(margin, -50, 50))))
 
-    def fit(self, rows: list[np.ndarray], labels: np.ndarray, epochs: int = 30, batch: int = 512, rate: float = 0.02, prior: float = 2.0) -> "FactorizationMachine":
+    def fit(self, rows: list[np.ndarray], labels: np.ndarray, epochs: int = 30, batch: int = 512, rate: float = 0.02, prior: float = 10.0) -> "FactorizationMachine":
         """Adam on the log-loss, for at least 400 steps.  ``rows``: positions of the present terms.
 
         ``prior`` pulls weights to zero, the less the more rows there are.
@@ -86,12 +86,12 @@ class FactorizationMachine:
         return self
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_terms: int = 1000, min_documents: int = 5) -> FactorizationMachine:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_terms: int = 8192, min_documents: int = 5) -> FactorizationMachine:
     """Fits the machine on whole texts of ``docs`` (doc_id, text) marked in ``labels`` (doc_id, toxic 0 or 1).
 
     At most ``max_rows`` labelled rows are used, those with the smallest hash of
-    doc_id.  Terms are the ``max_terms`` whose presence depends most on the label
-    (chi-squared) among those in ``min_documents`` texts or more.
+    doc_id.  Terms are those in ``min_documents`` of their texts or more; of more than ``max_terms``, those whose presence depends
+    most on the label (chi-squared).  The order in which rows arrive does not matter.  Repeated or contradictory labels count each.
     """
     chosen = labels.filter(F.col("toxic").isin(0, 1)).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
 
@@ -119,7 +119,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, m
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))], ["toxic", "at"])
 
     data = sample.mapInArrow(positions, "toxic long, at array<int>").toPandas()
-    return machine.fit(list(data["at"]), data["toxic"].to_numpy(np.float32))
+    ordered = sorted(zip(data["at"], data["toxic"]), key=lambda row: (xxhash.xxh3_64_intdigest(row[0].tobytes()), row[1]))
+    return machine.fit([at for at, _ in ordered], np.array([toxic for _, toxic in ordered], np.float32))
 
 
 def score_toxicity(docs: DataFrame, machine: FactorizationMachine) -> DataFrame:

@@ -99,6 +99,28 @@ def test_toxicity_learns_words(spark, docs, empty):
     assert toxicity.score_toxicity(empty, untaught).count() == 0
 
 
+def test_toxicity_learns_a_pair_of_harmless_words_among_many():
+    """Made-up texts that are toxic where both of two words stand or neither, among over 5,000 other words."""
+    rng = random.Random(6)
+    vocabulary, texts, marks = [f"w{k}" for k in range(5400)], [], []
+    for _ in range(4000):
+        first, second = rng.random() < 0.5, rng.random() < 0.5
+        texts.append(" ".join(rng.sample(vocabulary, 40) + ["alpha"] * first + ["betas"] * second))
+        marks.append(first == second)
+    found = [toxicity.hashed_terms(t) for t in texts]
+    machine = toxicity.FactorizationMachine(np.unique(np.concatenate(found)))
+    machine.fit([machine.present(h) for h in found[:3000]], np.array(marks[:3000], np.float32))
+    assert np.mean([(machine.probability(h) >= 0.5) == m for h, m in zip(found[3000:], marks[3000:])]) > 0.9
+
+
+def test_toxicity_does_not_depend_on_the_order_of_rows(spark):
+    rng = random.Random(5)
+    texts = [(k, prose(rng, 30) + (" nastyword" if k % 3 == 0 else ""), 0) for k in range(100)]
+    labels = spark.createDataFrame([(k, int(k % 3 == 0)) for k in range(100)], "doc_id long, toxic int")
+    one, other = (toxicity.learn_toxicity(spark.createDataFrame(t, DOCS), labels) for t in (texts, rng.sample(texts, 100)))
+    assert (one.weight == other.weight).all() and (one.factor == other.factor).all()
+
+
 def test_covering_masks_hide_any_positions():
     masks, rng = [m % 2**64 for m in simhash.covering_masks(4)], random.Random(1)
     for _ in range(2000):
