@@ -119,7 +119,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, m
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))], ["toxic", "at"])
 
     data = sample.mapInArrow(positions, "toxic long, at array<int>").toPandas()
-    ordered = sorted(zip(data["at"], data["toxic"]), key=lambda row: (xxhash.xxh3_64_intdigest(row[0].tobytes()), row[1]))
+    ordered = sorted(((np.array(at, np.int32), toxic) for at, toxic in zip(data["at"], data["toxic"])), key=lambda row: (xxhash.xxh3_64_intdigest(row[0].tobytes()), row[1]))
     return machine.fit([at for at, _ in ordered], np.array([toxic for _, toxic in ordered], np.float32))
 
 
