@@ -69,7 +69,8 @@ def word_cooccurrence(df: DataFrame, text: str, group: str, vocab: DataFrame, co
     Each text meets its vocabulary as one array and keeps only the words in it, so no
     word becomes a row; a text makes at most |vocabulary|² pairs, which are summed before the shuffle.
     """
-    corpus = F.col(group) if corpus_group is None else F.lit(corpus_group)
+    # not a plain literal, which Spark would take out of the join's keys
+    corpus = F.col(group) if corpus_group is None else F.when(F.col(group).isNotNull(), F.lit(corpus_group))
     words = vocab.groupBy(corpus.alias("_corpus"), F.col(group).alias("_group")).agg(F.collect_set("word").alias("_vocab"))
     texts = df.select(F.col(group).alias("_corpus"), space_tokens(text).alias("_tokens")).join(words, "_corpus")
     kept = texts.select("_group", F.filter("_tokens", lambda t: F.array_contains("_vocab", t)).alias("_words"))
