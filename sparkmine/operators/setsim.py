@@ -20,6 +20,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkmine.operators.pairs import pairs_within
 from sparkmine.session import checkpoint_root
 
 
@@ -62,13 +63,10 @@ def similar_set_pairs(sets: DataFrame, threshold: float = 0.8) -> DataFrame:
     )
     prefix_len = F.col("n") - F.floor((F.col("n") * num + (den - 1)) / den) + 1
     prefix = ranked.filter(F.col("_pos") <= prefix_len).select("shingle", "set_id", "n")
-    a = prefix.select("shingle", F.col("set_id").alias("set_a"), F.col("n").alias("n_a"))
-    b = prefix.select("shingle", F.col("set_id").alias("set_b"), F.col("n").alias("n_b"))
-    size_ok = (F.least("n_a", "n_b") * den) >= (F.greatest("n_a", "n_b") * num)
-    candidates = (
-        a.join(b.hint("merge"), "shingle").filter((F.col("set_a") < F.col("set_b")) & size_ok)
-        .select("set_a", "set_b").distinct()
-    )
+    a, b = F.col("a.n"), F.col("b.n")
+    size_ok = (F.least(a, b) * den) >= (F.greatest(a, b) * num)
+    met = pairs_within(prefix, ["shingle"], "set_id").filter(size_ok)
+    candidates = met.select(F.col("a.set_id").alias("set_a"), F.col("b.set_id").alias("set_b")).distinct()
     sa = sets.select(F.col("set_id").alias("set_a"), F.col("shingles").alias("_sa"))
     sb = sets.select(F.col("set_id").alias("set_b"), F.col("shingles").alias("_sb"))
     inter = F.size(F.array_intersect("_sa", "_sb")).cast("long")
@@ -88,10 +86,9 @@ def expand_to_documents(set_pairs: DataFrame, members: DataFrame, sets: DataFram
     across = set_pairs.join(ma, "set_a").join(mb, "set_b").select(
         F.least("_da", "_db").alias("doc_a"), F.greatest("_da", "_db").alias("doc_b"), "jaccard", "n_common"
     )
-    copies_a = members.select("set_id", F.col("doc_id").alias("doc_a"))
-    copies_b = members.select("set_id", F.col("doc_id").alias("doc_b"))
+    copies = pairs_within(members, ["set_id"], "doc_id").select("set_id", F.col("a.doc_id").alias("doc_a"), F.col("b.doc_id").alias("doc_b"))
     within = (
-        copies_a.join(copies_b.hint("merge"), "set_id").filter(F.col("doc_a") < F.col("doc_b"))
+        copies
         .join(sets.select("set_id", "n"), "set_id")
         .select("doc_a", "doc_b", F.lit(1.0).alias("jaccard"), F.col("n").alias("n_common"))
     )

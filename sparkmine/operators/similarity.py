@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkmine.operators.ranking import top_k
+from sparkmine.operators.pairs import pairs_within
+from sparkmine.operators.ranking import top_k, top_k_per_group
 from sparkmine.session import checkpoint_root
 
 
@@ -92,63 +93,70 @@ def top_similar(scored: DataFrame, entity: str, score: str, k: int) -> DataFrame
     return top_k(scored, order, k).select(F.col("rank").cast("int"), entity, score, "n_common")
 
 
+def pair_sums(pairs: DataFrame) -> DataFrame:
+    """Per (a, b), the sums that their cosine is made of, over rows with the values xa and xb."""
+    return pairs.groupBy("a", "b").agg(
+        F.sum(F.col("xa") * F.col("xb")).alias("sxy"), F.sum(F.col("xa") * F.col("xa")).alias("saa"),
+        F.sum(F.col("xb") * F.col("xb")).alias("sbb"), F.count(F.lit(1)).alias("n_common"),
+    )
+
+
+def last_vias(m: DataFrame, k: int) -> DataFrame:
+    """(e, tail): the k most frequent vias of each entity as structs (at: frequency and via, x), least frequent first."""
+    top = top_k_per_group(m, ["e"], [F.col("at").desc()], k)
+    return top.groupBy("e").agg(F.sort_array(F.collect_list(F.struct("at", "x"))).alias("tail"))
+
+
+def sums_past_heads(heads: DataFrame, m: DataFrame, tails: DataFrame, min_common: int) -> DataFrame:
+    """(a, b, xa, xb) for the vias that pairs share beyond those counted in ``heads``, for pairs that can reach ``min_common``.
+
+    Of two tails, the one that starts earlier holds all of these vias.  Its part before the other tail's start may or may not
+    be shared, and what follows must be in both tails; together they bound what a pair can still gain.
+    """
+    both = heads.select("a", "b", "n_common")
+    for side in ("a", "b"):
+        both = both.join(tails.select(F.col("e").alias(side), F.col("tail").alias(f"tail_{side}")), side)
+    a_first = F.col("tail_a")[0]["at"] <= F.col("tail_b")[0]["at"]
+    early, late = F.when(a_first, F.col("tail_a")).otherwise(F.col("tail_b")), F.when(a_first, F.col("tail_b")).otherwise(F.col("tail_a"))
+    both = both.select("a", "b", "n_common", a_first.alias("a_first"), early.alias("early"), late.alias("late"))
+    between = F.size(F.filter("early", lambda t: t["at"] < F.col("late")[0]["at"]))
+    shared = F.size(F.array_intersect(F.col("early.at"), F.col("late.at")))
+    able = both.filter(F.col("n_common") + between + shared >= min_common)
+    asked = able.select("a", "b", "a_first", F.when(F.col("a_first"), F.col("b")).otherwise(F.col("a")).alias("e"), F.explode("early").alias("t"))
+    found = asked.select("a", "b", "a_first", "e", F.col("t.at.v").alias("v"), F.col("t.x").alias("y")).join(m.select("e", "at.v", "x"), ["e", "v"])
+    xa, xb = F.when(F.col("a_first"), F.col("y")).otherwise(F.col("x")), F.when(F.col("a_first"), F.col("x")).otherwise(F.col("y"))
+    return found.select("a", "b", xa.alias("xa"), xb.alias("xb"))
+
+
 def all_pairs_cosine(matrix: DataFrame, entity: str, via: str, value: str, min_common: int = 20,
                      block_rows: int = 1000) -> DataFrame:
     """Cosine similarity of every pair of entities sharing at least ``min_common`` vias.
 
-    Exact, with no cap on partners.  Two things keep it distributed:
-
-    * Pruning that cannot change the result: an entity with fewer than
-      ``min_common`` vias is in no qualifying pair, so it is dropped first.
-    * Salting of hot vias: a via rated by c entities would give c² pair rows
-      under one join key.  Its entities are hashed into b = ⌈c / block_rows⌉
-      blocks and each row is replicated to the block pairs it belongs to, so
-      one join key holds at most about block_rows² pair rows.  Cold vias get
-      one block and no replication.
-
-    The pruned, blocked matrix is checkpointed once (it feeds both sides of
-    the self-join), which also cuts lineage before the quadratic step.
+    Exact, with no cap on partners.  Order all vias by rising frequency.  Two
+    entities that share ``min_common`` of them share at least one that is not
+    among the last ``min_common`` - 1 of either.  So only these heads are
+    paired, and the most frequent vias, which would make most of the pairs,
+    make hardly any.  Vias in the short tails are then looked up for pairs that can
+    still reach ``min_common``.  Vias that stay frequent are paired in blocks.
 
     Columns: entity_a < entity_b as ``a``/``b``, score, n_common.
     """
-    m = matrix.select(F.col(entity).alias("_e"), F.col(via).alias("_v"), F.col(value).alias("_x"))
-    if min_common > 1:
-        eligible = m.groupBy("_e").agg(F.count(F.lit(1)).alias("_deg")).filter(F.col("_deg") >= min_common)
-        m = m.join(eligible.select("_e"), "_e", "left_semi")
-    via_blocks = m.groupBy("_v").agg(
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(block_rows))).cast("int").alias("_nb")
-    )
+    m = matrix.select(F.col(entity).alias("e"), F.col(via).alias("v"), F.col(value).alias("x"))
+    eligible = m.groupBy("e").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_common)
+    m = m.join(eligible, "e", "left_semi")
+    frequency = m.groupBy("v").agg(F.count(F.lit(1)).alias("n"))
     checkpoint_root(matrix.sparkSession)
-    m = (
-        m.join(via_blocks, "_v").withColumn("_blk", F.pmod(F.xxhash64("_e"), F.col("_nb")).cast("int"))
-        .checkpoint(eager=True)
-    )
-    left = m.select(
-        "_v", F.col("_blk").alias("_ba"), F.explode(F.sequence(F.col("_blk"), F.col("_nb") - 1)).alias("_bb"),
-        F.col("_e").alias("_el"), F.col("_x").alias("_xl"),
-    )
-    right = m.select(
-        "_v", F.explode(F.sequence(F.lit(0), F.col("_blk"))).alias("_ba"), F.col("_blk").alias("_bb"),
-        F.col("_e").alias("_er"), F.col("_x").alias("_xr"),
-    )
-    # Both sides are the same table: a sort-merge join keeps the pair
-    # generation spread over the shuffle partitions instead of the scan tasks.
-    pairs = left.join(right.hint("merge"), ["_v", "_ba", "_bb"]).filter(
-        (F.col("_ba") < F.col("_bb")) | (F.col("_el") < F.col("_er"))
-    )
-    in_order = F.col("_el") < F.col("_er")
-    pairs = pairs.select(
-        F.least("_el", "_er").alias("a"), F.greatest("_el", "_er").alias("b"),
-        F.when(in_order, F.col("_xl")).otherwise(F.col("_xr")).alias("_xa"),
-        F.when(in_order, F.col("_xr")).otherwise(F.col("_xl")).alias("_xb"),
-    )
-    agg = pairs.groupBy("a", "b").agg(
-        F.sum(F.col("_xa") * F.col("_xb")).alias("_sxy"),
-        F.sum(F.col("_xa") * F.col("_xa")).alias("_saa"),
-        F.sum(F.col("_xb") * F.col("_xb")).alias("_sbb"),
-        F.count(F.lit(1)).alias("n_common"),
-    ).filter(F.col("n_common") >= min_common)
-    score = F.try_divide(F.col("_sxy"), F.sqrt(F.col("_saa") * F.col("_sbb")))
-    return agg.select("a", "b", score.alias("score"), "n_common").filter(
-        F.col("score").isNotNull() & ~F.isnan("score")
-    )
+    m = m.join(frequency, "v").select("e", F.struct("n", "v").alias("at"), "x").checkpoint(eager=True)
+
+    tails = last_vias(m, min_common - 1).checkpoint(eager=True)
+    in_tail = tails.select("e", F.explode("tail.at").alias("at"))
+    heads = m.join(in_tail, ["e", "at"], "left_anti").select(F.col("at.v").alias("v"), "e", "x")
+    met = pairs_within(heads, ["v"], "e", block_rows)
+    sums = pair_sums(met.select(F.col("a.e").alias("a"), F.col("b.e").alias("b"), F.col("a.x").alias("xa"), F.col("b.x").alias("xb")))
+    if min_common > 1:
+        sums = sums.checkpoint(eager=True)
+        rest = pair_sums(sums_past_heads(sums, m, tails, min_common))
+        names = ("sxy", "saa", "sbb", "n_common")
+        sums = sums.union(rest).groupBy("a", "b").agg(*(F.sum(c).alias(c) for c in names)).filter(F.col("n_common") >= min_common)
+    score = F.try_divide(F.col("sxy"), F.sqrt(F.col("saa") * F.col("sbb")))
+    return sums.select("a", "b", score.alias("score"), "n_common").filter(F.col("score").isNotNull() & ~F.isnan("score"))
