@@ -17,6 +17,8 @@ from sparkmine.operators.aggregate import (
     share_within_group,
 )
 from sparkmine.operators.words import keyword_filter, word_count, word_count_by
+from sparkmine.session import work_path
+from sparkmine.sources.change_log import add_changes, read_changes
 from sparkmine.sources.tables import read_table
 
 KEYWORDS = ["space", "Space"]
@@ -71,26 +73,33 @@ def article_space_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     return kept.select("title", "postexcerpt")
 
 
-def fold_versions(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
-    """One row per key: its number of rows, of distinct rows, and the columns of one of its rows.
+def add_scrapes(articles: DataFrame, log_root: str, number: int) -> None:
+    """Merge scraped articles into the articles table at ``log_root``, as batch ``number``.
 
-    Exact copies are merged map-side first, so a url scraped many times costs
-    one row per distinct version in the shuffle.  The kept version is the
-    greatest row by column order, which makes reruns deterministic.
+    Exact copies are counted before the shuffle, so a url scraped many times costs one row per distinct version.
     """
-    versions = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    others = [c for c in cols if c != key]
-    folded = versions.groupBy(key).agg(
-        F.sum("_copies").alias("n_versions"),
-        F.count(F.lit(1)).alias("n_distinct"),
-        F.max(F.struct(*others)).alias("_row"),
+    add_changes(articles.groupBy(*ARTICLE_COLUMNS).agg(F.count(F.lit(1)).alias("n_rows")), log_root, number)
+
+
+def current_articles(spark: SparkSession, log_root: str) -> DataFrame:
+    """One row per url of the articles table: its newest version and its numbers of rows and of distinct rows in all batches.
+
+    Of several versions in the newest batch the greatest by column order is kept, which makes reruns deterministic.
+    """
+    scrapes = read_changes(spark, log_root, ", ".join(f"{c} string" for c in ARTICLE_COLUMNS) + ", n_rows long")
+    versions = scrapes.groupBy(*ARTICLE_COLUMNS).agg(F.sum("n_rows").alias("n_rows"), F.max("_batch").alias("batch"))
+    others = [c for c in ARTICLE_COLUMNS if c != "url"]
+    folded = versions.groupBy("url").agg(
+        F.max(F.struct("batch", *others)).alias("newest"), F.sum("n_rows").alias("n_versions"), F.count(F.lit(1)).alias("n_distinct")
     )
-    return folded.select(key, *[F.col(f"_row.{c}").alias(c) for c in others], "n_versions", "n_distinct")
+    return folded.select("url", *(f"newest.{c}" for c in others), "n_versions", "n_distinct")
 
 
 def article_upsert_by_url(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One current row per url, folding repeated scrapes (see ``fold_versions``)."""
-    return fold_versions(_articles(spark, base_dir), "url", ARTICLE_COLUMNS)
+    """One current row per url, folding repeated scrapes, from an articles table that the scrapes are merged into."""
+    log_root = work_path(spark, "articles")
+    add_scrapes(_articles(spark, base_dir), log_root, 0)
+    return current_articles(spark, log_root)
 
 
 # ---------------------------------------------------------------- results stated in SQL

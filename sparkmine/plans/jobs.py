@@ -1,8 +1,8 @@
 """Whole programs: read the raw tables, run a family of analyses, write every
 output, and report one row per output with its row count.
 
-Each job takes its input location and an output folder and replaces every
-output whole, so a rerun after a stop leaves a complete set.  The returned
+Each job takes its input and an output folder.  An output that exists already is
+an error, never overwritten, so a rerun after a stop takes a new folder.  The returned
 report reads the written outputs back lazily.  The ``*_query`` functions run
 a job on the tables of one folder, writing under the session's shared
 checkpoint folder.
@@ -40,14 +40,16 @@ from sparkmine.session import work_path
 from sparkmine.sources.sinks import (
     matrix_lines,
     output_counts,
+    read_signatures,
     write_csv,
     write_feature_rows,
     write_matrices,
+    write_signatures,
     write_table,
     write_text,
 )
 from sparkmine.sources.tables import read_table
-from sparkmine.sources.wire import documents, files_with_bad_bytes, record_bodies, split_records
+from sparkmine.sources.wire import documents, record_bodies
 
 
 # ---------------------------------------------------------------- profiling
@@ -78,7 +80,7 @@ def power_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def space_articles(spark: SparkSession, articles: DataFrame, out_dir: str) -> DataFrame:
     """Title word counts, word counts by date, daily ratios, author shares and the keyword filter, as CSV.
 
-    Reports one row per output.  An output that exists already is an error, never overwritten.
+    Reports one row per output.
     """
     outputs = {
         "title_words": word_count(articles, "title"),
@@ -93,7 +95,7 @@ def space_articles(spark: SparkSession, articles: DataFrame, out_dir: str) -> Da
     }
     written = []
     for name, df in outputs.items():
-        path = write_csv(df, f"{out_dir}/{name}", mode="errorifexists")
+        path = write_csv(df, f"{out_dir}/{name}")
         written.append((name, spark.read.option("header", True).option("multiLine", True).csv(path)))
     return output_counts(spark, written)
 
@@ -157,27 +159,20 @@ def news_analysis_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, files: DataFrame, out_dir: str, k: int = 1,
                       coefficients: list[tuple[int, int]] = FIVE_HASH_COEFFICIENTS) -> DataFrame:
     """SGML files to records, bodies, MinHash signatures, LSH buckets and the bucket report."""
-    records, truncated = split_records(files)
-    rec_path = write_table(records, f"{out_dir}/records")
-    records = spark.read.parquet(rec_path)
-    q_path = write_table(truncated, f"{out_dir}/quarantine")
-    write_table(files_with_bad_bytes(files), f"{out_dir}/files_with_bad_bytes")
+    records = W.write_records(files, out_dir)
     bodies_path = write_table(record_bodies(records), f"{out_dir}/bodies")
     sigs = minhash_signatures(shingle_sets(documents(records), "doc_id", "body", k), coefficients)
-    sig_path = write_csv(W.signatures_long(sigs), f"{out_dir}/signatures")
-    sig_long = spark.read.option("header", True).schema("hash_index int, doc_id long, value long").csv(sig_path)
-    sigs_back = sig_long.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("hash_index", "value"))).alias("_s"))
-    sigs_back = sigs_back.select("doc_id", F.transform("_s", lambda x: x["value"]).alias("signature"))
-    buckets = lsh_buckets(signature_bands(sigs_back, W.ROWS_PER_BAND))
+    sig_path = write_signatures(sigs, f"{out_dir}/signatures")
+    buckets = lsh_buckets(signature_bands(read_signatures(spark, sig_path), W.ROWS_PER_BAND))
     b_path = write_table(buckets, f"{out_dir}/buckets")
     report = write_text(W.bucket_report(spark.read.parquet(b_path)), f"{out_dir}/bucket_report")
     return output_counts(spark, [
         ("records", records),
         ("bodies", spark.read.parquet(bodies_path)),
-        ("signatures", sig_long),
+        ("signatures", spark.read.option("header", True).csv(sig_path)),
         ("buckets", spark.read.parquet(b_path)),
         ("bucket_report", spark.read.text(report)),
-        ("quarantine", spark.read.parquet(q_path)),
+        ("quarantine", spark.read.parquet(f"{out_dir}/quarantine")),
     ])
 
 
@@ -242,64 +237,3 @@ def rating_correlation(spark: SparkSession, ratings: DataFrame, out_dir: str,
 def rating_correlation_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The correlation program over a table folder: target user 123, 5 users."""
     return rating_correlation(spark, read_table(spark, base_dir, "ratings"), work_path(spark, "rating_correlation"))
-
-
-# ---------------------------------------------------------------- table-maintenance steps
-
-
-def typed_ratings_tables(spark: SparkSession, ratings: DataFrame, out_dir: str) -> DataFrame:
-    """Write the typed ratings table and the quarantine of rows without a valid rating."""
-    good, bad = R.split_ratings(ratings)
-    return output_counts(spark, [
-        ("typed", spark.read.parquet(write_table(good, f"{out_dir}/typed"))),
-        ("quarantine", spark.read.parquet(write_table(bad, f"{out_dir}/quarantine"))),
-    ])
-
-
-def user_movie_matrix_table(spark: SparkSession, ratings: DataFrame, out_dir: str) -> DataFrame:
-    """Write the sparse user-by-movie matrix as a table."""
-    path = write_table(R.rating_matrix(ratings), f"{out_dir}/user_movie_matrix")
-    return output_counts(spark, [("user_movie_matrix", spark.read.parquet(path))])
-
-
-def typed_readings_tables(spark: SparkSession, readings: DataFrame, out_dir: str) -> DataFrame:
-    """Write the typed meter readings and the quarantine of rows with an unreadable date or time."""
-    good, bad = P.split_readings(readings)
-    return output_counts(spark, [
-        ("typed", spark.read.parquet(write_table(good, f"{out_dir}/typed"))),
-        ("quarantine", spark.read.parquet(write_table(bad, f"{out_dir}/quarantine"))),
-    ])
-
-
-def upsert_articles(spark: SparkSession, articles: DataFrame, table_root: str, version: str) -> DataFrame:
-    """Merge one current row per url into the articles table: new urls inserted, known ones replaced."""
-    from sparkmine.sources.sinks import merge_into
-
-    path = merge_into(spark, A.fold_versions(articles, "url", A.ARTICLE_COLUMNS), table_root, ["url"], version)
-    return spark.read.parquet(path)
-
-
-def merge_news_items(spark: SparkSession, news: DataFrame, table_root: str, quarantine_dir: str,
-                     version: str) -> DataFrame:
-    """Quarantine bad news rows and merge the validated items into the news table keyed by idlink."""
-    from sparkmine.sources.sinks import merge_into
-
-    items, bad = N.split_news_items(news)
-    write_table(bad, f"{quarantine_dir}/v={version}")
-    return spark.read.parquet(merge_into(spark, items, table_root, ["idlink"], version))
-
-
-def popularity_long_table(spark: SparkSession, popularity: DataFrame, out_dir: str) -> DataFrame:
-    """Write the long popularity series partitioned by platform."""
-    path = write_table(N.fold_series(popularity), f"{out_dir}/popularity_long", partition_by=["platform"])
-    return output_counts(spark, [("popularity_long", spark.read.parquet(path))])
-
-
-def wire_record_tables(spark: SparkSession, files: DataFrame, out_dir: str) -> DataFrame:
-    """Write the records table, the quarantine of truncated records and the report of files with bad bytes."""
-    records, truncated = split_records(files)
-    return output_counts(spark, [
-        ("records", spark.read.parquet(write_table(records, f"{out_dir}/records"))),
-        ("quarantine", spark.read.parquet(write_table(truncated, f"{out_dir}/quarantine"))),
-        ("files_with_bad_bytes", spark.read.parquet(write_table(files_with_bad_bytes(files), f"{out_dir}/bad_bytes"))),
-    ])

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from sparkmine.operators.columns import assemble_features
 from sparkmine.operators.scaling import feature_correlation
 from sparkmine.operators.words import top_words_by_group, word_cooccurrence, word_count, word_count_by
-from sparkmine.session import checkpoint_root
+from sparkmine.session import checkpoint_root, work_path
+from sparkmine.sources.change_log import add_changes, newest_rows
+from sparkmine.sources.sinks import write_table
 from sparkmine.sources.tables import read_table
 
 FIELDS = ["title", "headline"]
@@ -199,10 +201,20 @@ def split_news_items(news: DataFrame) -> tuple[DataFrame, DataFrame]:
     return items.select("idlink", *[F.col(f"_row.{c}").alias(c) for c in others], "n_copies"), bad
 
 
+def merge_news_items(news: DataFrame, out_dir: str, number: int) -> DataFrame:
+    """Merge news rows into the table of validated items under ``out_dir``, as batch ``number``; returns all current items.
+
+    New idlinks are inserted and known ones replaced, their copy count too.  Bad rows go to a quarantine folder for each batch.
+    """
+    items, bad = split_news_items(news)
+    write_table(bad, f"{out_dir}/quarantine/batch={number}")
+    add_changes(items, f"{out_dir}/items", number)
+    return newest_rows(news.sparkSession, f"{out_dir}/items", ["idlink"], items.schema).select(*items.columns)
+
+
 def news_items_clean(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Validated news items: one row per idlink, bad rows set apart."""
-    items, _ = split_news_items(_news(spark, base_dir))
-    return items
+    """Validated news items: one row per idlink, from a table they are merged into; bad rows are set apart."""
+    return merge_news_items(_news(spark, base_dir), work_path(spark, "news_items"), 0)
 
 
 def news_items_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -274,8 +286,10 @@ def fold_series(popularity: DataFrame, prefix: str = SERIES_PREFIX, minutes: int
 
 
 def popularity_series_long(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fold the wide popularity series into one row per item, platform and time slice."""
-    return fold_series(read_table(spark, base_dir, "popularity"))
+    """The wide popularity series as one row per item, platform and time slice, written as a table partitioned by platform."""
+    series = fold_series(read_table(spark, base_dir, "popularity"))
+    path = write_table(series, work_path(spark, "popularity_series"), partition_by=["platform"])
+    return spark.read.schema(series.schema).parquet(path).select(*series.columns)
 
 
 def news_popularity_by_topic(spark: SparkSession, base_dir: str) -> DataFrame:

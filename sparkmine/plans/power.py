@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from sparkmine.functions.parse import as_number, day_month_year_time
 from sparkmine.operators.aggregate import describe_columns
 from sparkmine.operators.scaling import correlation_matrix, min_max_scale
+from sparkmine.session import work_path
+from sparkmine.sources.sinks import write_with_quarantine
 from sparkmine.sources.tables import read_table
 
 MAIN_MEASURES = ["global_active_power", "global_reactive_power", "voltage", "global_intensity"]
@@ -48,9 +50,11 @@ def split_readings(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def power_readings_typed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed meter readings: a timestamp, seven numeric measures (NULL when missing) and the missing count."""
-    good, _ = split_readings(_readings(spark, base_dir))
-    return good
+    """Typed meter readings: a timestamp, seven numeric measures (NULL when missing) and the missing count.
+
+    Written as a table, with the rows whose date or time does not parse in a quarantine beside it.
+    """
+    return write_with_quarantine(*split_readings(_readings(spark, base_dir)), work_path(spark, "power_readings"))
 
 
 def power_readings_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -23,6 +23,8 @@ from sparkmine.operators.similarity import (
     pearson_to_target,
     top_similar,
 )
+from sparkmine.session import work_path
+from sparkmine.sources.sinks import write_bucketed, write_with_quarantine
 from sparkmine.sources.tables import read_table
 
 TARGET_USER = 123
@@ -60,9 +62,11 @@ def split_ratings(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def ratings_typed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows with a valid rating, typed: the rating as a double and its time as a UTC timestamp."""
-    good, _ = split_ratings(read_table(spark, base_dir, "ratings"))
-    return good
+    """Rows with a valid rating, typed: the rating as a double and its time as a UTC timestamp.
+
+    Written as a table, with the rows without a valid rating in a quarantine beside it.
+    """
+    return write_with_quarantine(*split_ratings(read_table(spark, base_dir, "ratings")), work_path(spark, "ratings"))
 
 
 def ratings_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -172,8 +176,15 @@ def rating_matrix(ratings: DataFrame) -> DataFrame:
 
 
 def user_movie_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per (user, movie) with a valid rating: mean, count and latest ts."""
-    return rating_matrix(read_table(spark, base_dir, "ratings"))
+    """One row per (user, movie) with a valid rating: mean, count and latest ts.
+
+    Written as a table in as many buckets by user as the session has shuffle partitions, so that joins of
+    the matrix by user, with itself too, read it without a shuffle.  One shuffle serves the means and the buckets.
+    """
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = work_path(spark, "user_movie_matrix")
+    matrix = rating_matrix(read_table(spark, base_dir, "ratings").repartition(buckets, "user_id"))
+    return write_bucketed(matrix, path, "user_id", buckets, path.rsplit("/", 1)[1].replace("-", "_"))
 
 
 def sharing_with(ratings: DataFrame, entity: str, via: str, target: int) -> DataFrame:

@@ -123,5 +123,5 @@ def export_articles(spark: SparkSession, articles: DataFrame, path: str) -> Data
     Texts come back unchanged; empty ones are NULL.
     """
     names = SCHEMAS["articles"].names
-    write_csv(articles.select(*names), path, mode="errorifexists", quoteAll=True, escape='"')
+    write_csv(articles.select(*names), path, quoteAll=True, escape='"')
     return read_multiline_csv(spark, path, names, escape='"')

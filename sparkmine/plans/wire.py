@@ -29,6 +29,8 @@ from sparkmine.operators.minhash import (
     with_jaccard,
 )
 from sparkmine.operators.setsim import collapse_identical_sets, expand_to_documents, similar_set_pairs
+from sparkmine.session import work_path
+from sparkmine.sources.sinks import read_signatures, write_signatures, write_table, write_text, write_with_quarantine
 from sparkmine.sources.tables import read_table
 from sparkmine.sources.wire import documents, files_with_bad_bytes, record_bodies, split_records
 
@@ -68,9 +70,18 @@ def signatures_of(files: DataFrame, k: int = 1, coefficients=FIVE_HASH_COEFFICIE
     return minhash_signatures(shingles_of(files, k), coefficients)
 
 
+def write_records(files: DataFrame, out_dir: str) -> DataFrame:
+    """Write complete records, truncated ones and the files with invalid bytes under ``out_dir``; returns the records, read back."""
+    write_table(files_with_bad_bytes(files), f"{out_dir}/files_with_bad_bytes")
+    return write_with_quarantine(*split_records(files), out_dir)
+
+
 def wire_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per complete SGML record, with its file, position, NEWID and replaced-byte count."""
-    return records_of(wire_files(spark, base_dir))
+    """One row per complete SGML record, with its file, position, NEWID and replaced-byte count.
+
+    Written as a table.  Beside it are a quarantine of truncated records and a report of files that hold invalid bytes.
+    """
+    return write_records(wire_files(spark, base_dir), work_path(spark, "wire_records"))
 
 
 def wire_truncated_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -112,15 +123,8 @@ def wire_shingle_postings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def wire_minhash_signatures(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Five-value MinHash signature of each document with at least one shingle."""
-    return signatures_of(wire_files(spark, base_dir))
-
-
-def signatures_long(signatures: DataFrame) -> DataFrame:
-    """Signatures in long form: one row per (hash index, doc_id, value)."""
-    return signatures.select(F.posexplode("signature").alias("hash_index", "value"), "doc_id").select(
-        F.col("hash_index").cast("int"), "doc_id", "value"
-    )
+    """Five-value MinHash signature of each document with at least one shingle, written in long form and read back."""
+    return read_signatures(spark, write_signatures(signatures_of(wire_files(spark, base_dir)), work_path(spark, "signatures")))
 
 
 def buckets_of(files: DataFrame) -> DataFrame:
@@ -143,8 +147,10 @@ def bucket_report(buckets: DataFrame) -> DataFrame:
 
 
 def wire_bucket_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Text report of the LSH buckets, one line per bucket."""
-    return bucket_report(buckets_of(wire_files(spark, base_dir)))
+    """Text report of the LSH buckets, one line per bucket, written as text with a folder for each band."""
+    report = bucket_report(buckets_of(wire_files(spark, base_dir)))
+    path = write_text(report, work_path(spark, "bucket_report"), partition_by=["band"])
+    return spark.read.text(path).select(F.col("band").cast("int"), F.col("value").alias("line"))
 
 
 def wire_candidate_pairs(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,9 +1,8 @@
-"""Writers: tables, CSV folders, headerless feature rows, labelled matrices,
-text reports, and a keyed merge into a versioned table.
+"""Writers: tables, bucketed tables, accepted rows with their quarantine, CSV folders,
+headerless feature rows, labelled matrices and text reports.
 
-Unless told otherwise a writer replaces its target whole, so a job
-rerun after a stop leaves complete outputs.  Writers return the path they
-wrote so callers can read the output back lazily.
+No writer touches what is there: a target that exists already is an error.  Writers return the path
+they wrote so callers can read the output back lazily, unless they say otherwise.
 """
 
 from __future__ import annotations
@@ -13,21 +12,33 @@ from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write a Parquet table, replacing older output."""
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    """Write a Parquet table."""
+    df.write.parquet(path, partitionBy=partition_by)
     return path
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite", **options) -> str:
+def write_with_quarantine(accepted: DataFrame, rejected: DataFrame, out_dir: str) -> DataFrame:
+    """Write accepted rows to ``out_dir/rows`` and rejected ones to ``out_dir/quarantine``; returns the accepted rows, read back."""
+    write_table(rejected, f"{out_dir}/quarantine")
+    return accepted.sparkSession.read.parquet(write_table(accepted, f"{out_dir}/rows"))
+
+
+def write_bucketed(df: DataFrame, path: str, by: str, buckets: int, table: str) -> DataFrame:
+    """Write ``df`` to ``path`` as the catalog's ``table``, hashed into buckets by one column; returns the table.
+
+    Joins and groupings by that column then need no shuffle.  For one file a bucket, partition ``df`` by the same column and number.
+    """
+    df.write.bucketBy(buckets, by).sortBy(by).option("path", path).saveAsTable(table)
+    return df.sparkSession.table(table)
+
+
+def write_csv(df: DataFrame, path: str, header: bool = True, **options) -> str:
     """Write a CSV folder with a header; values keep their leading and trailing white space.
 
-    Older output is replaced, or with mode "errorifexists" refused.  ``options`` are Spark's for CSV.
+    ``options`` are Spark's for CSV.
     """
     keep = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    df.write.mode(mode).options(header=header, **keep, **options).csv(path)
+    df.write.options(header=header, **keep, **options).csv(path)
     return path
 
 
@@ -36,13 +47,14 @@ def write_feature_rows(df: DataFrame, cols: list[str], path: str, order_by: list
 
     The sort is a distributed range sort; part files follow the global order.
     """
-    df.orderBy(*order_by).select(*cols).write.mode("overwrite").option("header", False).csv(path)
+    df.orderBy(*order_by).select(*cols).write.option("header", False).csv(path)
     return path
 
 
-def write_text(lines: DataFrame, path: str, column: str = "line") -> str:
-    """Write one line per row as text, replacing older output."""
-    lines.select(column).write.mode("overwrite").text(path)
+def write_text(lines: DataFrame, path: str, column: str = "line", partition_by: list[str] | None = None) -> str:
+    """Write one line per row as text, in a folder for each value of ``partition_by``."""
+    by = partition_by or []
+    lines.select(column, *by).write.partitionBy(*by).text(path)
     return path
 
 
@@ -52,6 +64,13 @@ def write_signatures(signatures: DataFrame, path: str) -> str:
     return write_csv(long.select("hash_index", "doc_id", "value"), path)
 
 
+def read_signatures(spark: SparkSession, path: str) -> DataFrame:
+    """(doc_id, signature) from the long form that write_signatures() writes."""
+    long = spark.read.option("header", True).schema("hash_index int, doc_id long, value long").csv(path)
+    placed = long.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("hash_index", "value"))).alias("placed"))
+    return placed.select("doc_id", F.col("placed.value").alias("signature"))
+
+
 def csv_field(c: Column) -> Column:
     """A value as one CSV field: quoted, with doubled quotes, when it holds a comma, quote or line end."""
     s = c.cast("string")
@@ -93,7 +112,7 @@ def write_matrices(lines: DataFrame, path: str, name: Column) -> str:
         .repartition("matrix")
         .sortWithinPartitions("matrix", "line_no")
         .select("matrix", "line")
-        .write.mode("overwrite").partitionBy("matrix").text(path)
+        .write.partitionBy("matrix").text(path)
     )
     return path
 
@@ -105,57 +124,3 @@ def output_counts(spark: SparkSession, outputs: list[tuple[str, DataFrame]]) ->
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def complete_versions(spark: SparkSession, table_root: str) -> list[str]:
-    """Names of a versioned table's complete versions, oldest first; none if the folder does not exist.
-
-    A version counts once its writer has committed it (``_SUCCESS``).  Any other
-    error than a missing folder is raised, so a table that cannot be read is never taken for a new one.
-    """
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    root = path(table_root)
-    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not files.exists(root):
-        return []
-    names = [status.getPath().getName() for status in files.listStatus(root) if status.isDirectory()]
-    return sorted(n for n in names if files.exists(path(f"{table_root}/{n}/_SUCCESS")))
-
-
-def current_version(spark: SparkSession, table_root: str) -> str | None:
-    """Path of the newest complete version of a versioned table, or None when it has none yet."""
-    versions = complete_versions(spark, table_root)
-    return f"{table_root}/{versions[-1]}" if versions else None
-
-
-def read_versioned(spark: SparkSession, table_root: str) -> DataFrame | None:
-    path = current_version(spark, table_root)
-    return spark.read.parquet(path) if path else None
-
-
-def merge_into(spark: SparkSession, updates: DataFrame, table_root: str, key: list[str], version: str) -> str:
-    """Merge ``updates`` into the keyed table at ``table_root``: insert new keys, replace existing ones.
-
-    Each merge writes a complete new version folder, numbered after the newest:
-    the old rows whose key is not updated, plus the updates.  Readers take the
-    newest complete folder, so a merge that stops half-way changes nothing, and its
-    replay writes the same folder again.  ``version`` names the merge, e.g. a
-    micro-batch id: a merge whose version is already complete does nothing.
-    Keys match NULL-safely, so a NULL key is a key like any other.
-    """
-    versions = complete_versions(spark, table_root)
-    for name in versions:
-        if name.split("-", 1)[1] == version:
-            return f"{table_root}/{name}"
-    number = int(versions[-1].split("-")[0]) + 1 if versions else 0
-    target = f"{table_root}/{number:010d}-{version}"
-    pointer = f"{table_root}/{versions[-1]}" if versions else None
-    if pointer is not None:
-        current = spark.read.parquet(pointer)
-        keys = updates.select(*[F.col(k).alias(f"_key_{k}") for k in key]).distinct()
-        cond = [current[k].eqNullSafe(keys[f"_key_{k}"]) for k in key]
-        merged = current.join(keys, cond, "left_anti").unionByName(updates)
-    else:
-        merged = updates
-    write_table(merged, target)
-    return target

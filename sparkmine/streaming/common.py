@@ -3,13 +3,10 @@ the change log that holds their results."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkmine.sources.sinks import complete_versions
+from sparkmine.sources.change_log import add_changes
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -38,12 +35,11 @@ def read_table_stream(spark: SparkSession, base_dir: str, name: str, schema: T.S
 def log_changes(stream: DataFrame, table_root: str, checkpoint: str):
     """Start a query that adds the rows changed by each micro-batch to the change log at ``table_root``.
 
-    Every write has a folder of its own.  A batch replayed after a stop is logged
-    once more under the same number, so nothing is lost, and readers see it once.
+    A batch replayed after a stop is logged once more under the same number, and readers see it once.
     """
 
     def log(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.parquet(f"{table_root}/{batch_id:012d}-{uuid.uuid4().hex[:12]}")
+        add_changes(batch, table_root, batch_id)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(log)
     return writer.trigger(availableNow=True).start()
@@ -54,13 +50,3 @@ def run_until_caught_up(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
-
-def result_table(spark: SparkSession, table_root: str, key: list[str], schema: str) -> DataFrame:
-    """The newest row of every key in a change log; an empty frame when nothing was written yet."""
-    folders = [f"{table_root}/{name}" for name in complete_versions(spark, table_root)]
-    if not folders:
-        return spark.createDataFrame([], schema)
-    changes = spark.read.parquet(*folders)
-    values = F.struct(*(c for c in changes.columns if c not in (*key, "_batch")))
-    return changes.groupBy(*key).agg(F.max_by(values, "_batch").alias("newest")).select(*key, "newest.*")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from sparkmine.functions.text import space_tokens
 from sparkmine.session import work_path
 from sparkmine.sources.tables import SCHEMAS
-from sparkmine.streaming.common import log_changes, read_table_stream, result_table, run_until_caught_up
+from sparkmine.sources.change_log import newest_rows
+from sparkmine.streaming.common import log_changes, read_table_stream, run_until_caught_up
 
 
 def topic_word_counts(stream: DataFrame) -> DataFrame:
@@ -22,7 +23,7 @@ def run_news_topic_words_stream(spark: SparkSession, base_dir: str, out_dir: str
     stream = read_table_stream(spark, base_dir, "news", SCHEMAS["news"], max_files_per_trigger)
     table = f"{out_dir}/topic_words"
     run_until_caught_up(log_changes(topic_word_counts(stream), table, f"{out_dir}/_checkpoint"))
-    return result_table(spark, table, ["topic", "word"], "topic string, word string, count long")
+    return newest_rows(spark, table, ["topic", "word"], "topic string, word string, count long")
 
 
 def news_topic_words_stream(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from sparkmine.functions.parse import as_number, day_month_year_time
 from sparkmine.session import work_path
 from sparkmine.sources.tables import SCHEMAS
-from sparkmine.streaming.common import log_changes, read_table_stream, result_table, run_until_caught_up
+from sparkmine.sources.change_log import newest_rows
+from sparkmine.streaming.common import log_changes, read_table_stream, run_until_caught_up
 
 HOURS_SCHEMA = (
     "meter_id long, hour_start timestamp, n_readings long, avg_active_power double, avg_voltage double, "
@@ -54,7 +55,7 @@ def _run_meter_hours(spark: SparkSession, base_dir: str, out_dir: str, max_files
     stream = read_table_stream(spark, base_dir, "power_readings", SCHEMAS["power_readings"], max_files_per_trigger)
     table = f"{out_dir}/meter_hours"
     run_until_caught_up(log_changes(hourly_readings(stream), table, f"{out_dir}/_checkpoint"))
-    return result_table(spark, table, ["meter_id", "hour_start"], HOURS_SCHEMA)
+    return newest_rows(spark, table, ["meter_id", "hour_start"], HOURS_SCHEMA)
 
 
 def run_power_hourly_stream(spark: SparkSession, base_dir: str, out_dir: str,

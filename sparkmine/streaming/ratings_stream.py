@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from sparkmine.functions.parse import as_number
 from sparkmine.session import work_path
 from sparkmine.sources.tables import SCHEMAS
-from sparkmine.streaming.common import log_changes, read_table_stream, result_table, run_until_caught_up
+from sparkmine.sources.change_log import newest_rows
+from sparkmine.streaming.common import log_changes, read_table_stream, run_until_caught_up
 
 
 def movie_means(stream: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def run_movie_avg_rating_stream(spark: SparkSession, base_dir: str, out_dir: str
     stream = read_table_stream(spark, base_dir, "ratings", SCHEMAS["ratings"], max_files_per_trigger)
     table = f"{out_dir}/movie_means"
     run_until_caught_up(log_changes(movie_means(stream), table, f"{out_dir}/_checkpoint"))
-    res = result_table(spark, table, ["movie_id"], "movie_id long, rating_sum double, n_ratings long")
+    res = newest_rows(spark, table, ["movie_id"], "movie_id long, rating_sum double, n_ratings long")
     return res.select("movie_id", (F.col("rating_sum") / F.col("n_ratings")).alias("avg_rating"), "n_ratings")
 
 
@@ -51,7 +52,7 @@ def run_daily_ratings_stream(spark: SparkSession, base_dir: str, out_dir: str,
     stream = read_table_stream(spark, base_dir, "ratings", SCHEMAS["ratings"], max_files_per_trigger)
     table = f"{out_dir}/day_movie"
     run_until_caught_up(log_changes(day_movie_counts(stream), table, f"{out_dir}/_checkpoint"))
-    cells = result_table(spark, table, ["day", "movie_id"], "day date, movie_id long, n_rows long, n_valid long, rating_sum double")
+    cells = newest_rows(spark, table, ["day", "movie_id"], "day date, movie_id long, n_rows long, n_valid long, rating_sum double")
     return cells.groupBy("day").agg(
         F.sum("n_rows").cast("long").alias("n_rows"), F.sum("n_valid").cast("long").alias("n_valid"),
         F.try_divide(F.sum("rating_sum"), F.sum("n_valid")).alias("avg_rating"),

@@ -4,14 +4,14 @@ import os
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from sparkmine.plans import articles as A
 from sparkmine.plans import jobs as J
 from sparkmine.plans import news as N
 from sparkmine.plans import power as P
 from sparkmine.plans import ratings as R
-from sparkmine.sources import sinks
+from sparkmine.plans import wire as W
+from sparkmine.sources import change_log, sinks
 from sparkmine.sources.tables import SCHEMAS, read_table
 
 
@@ -28,8 +28,9 @@ def test_power_profile_writes_summary_and_ordered_rows(spark, sf001, scratch):
         with open(p) as f:
             lines += [list(map(float, r)) for r in csv.reader(f)]
     assert len(lines) == readings.count() and all(len(r) == 4 and all(0 <= v <= 1 for v in r) for r in lines)
-    again = counts(J.power_profile(spark, readings, scratch))
-    assert again == got
+    with pytest.raises(AnalysisException):
+        J.power_profile(spark, readings, scratch)
+    assert counts(J.power_profile(spark, readings, f"{scratch}/again")) == got
 
 
 def test_articles_job_writes_the_rows_of_its_queries(spark, sf001, scratch):
@@ -87,41 +88,75 @@ def test_similar_documents_job(spark, sf001, scratch):
     assert all(r.value.startswith("Band: ") for r in text)
 
 
-def test_merge_into_inserts_replaces_and_replays(spark, scratch):
-    root = f"{scratch}/table"
-    a = spark.createDataFrame([(1, "a"), (2, "b"), (None, "n")], "k long, v string")
-    sinks.merge_into(spark, a, root, ["k"], "1")
-    b = spark.createDataFrame([(2, "B"), (3, "c"), (None, "N")], "k long, v string")
-    sinks.merge_into(spark, b, root, ["k"], "2")
-    sinks.merge_into(spark, b, root, ["k"], "2")
-    got = sorted((r.k if r.k is not None else -1, r.v) for r in sinks.read_versioned(spark, root).collect())
-    assert got == [(-1, "N"), (1, "a"), (2, "B"), (3, "c")]
-
-
-def test_upsert_articles_and_news_merge(spark, sf001, odd_dir, scratch):
-    first = J.upsert_articles(spark, read_table(spark, sf001, "articles"), f"{scratch}/articles", "1")
-    n1 = first.count()
-    second = J.upsert_articles(spark, read_table(spark, odd_dir, "articles"), f"{scratch}/articles", "2")
-    urls = read_table(spark, sf001, "articles").select("url").union(read_table(spark, odd_dir, "articles").select("url"))
-    assert second.count() == urls.distinct().count() >= n1
-    items = J.merge_news_items(spark, read_table(spark, sf001, "news"), f"{scratch}/news", f"{scratch}/nq", "1")
-    assert items.count() == N.news_items_clean(spark, sf001).count()
-    assert items.groupBy("idlink").count().filter(F.col("count") > 1).count() == 0
-
-
-def test_table_steps(spark, sf001, scratch):
-    t = counts(J.typed_ratings_tables(spark, read_table(spark, sf001, "ratings"), f"{scratch}/r"))
-    assert t["typed"] + t["quarantine"] == read_table(spark, sf001, "ratings").count()
-    p = counts(J.typed_readings_tables(spark, read_table(spark, sf001, "power_readings"), f"{scratch}/p"))
-    assert p["typed"] + p["quarantine"] == read_table(spark, sf001, "power_readings").count()
-    assert counts(J.user_movie_matrix_table(spark, read_table(spark, sf001, "ratings"), f"{scratch}/m"))[
-        "user_movie_matrix"] == R.user_movie_matrix(spark, sf001).count()
-    long = counts(J.popularity_long_table(spark, read_table(spark, sf001, "popularity"), f"{scratch}/l"))
-    assert long["popularity_long"] == N.popularity_series_long(spark, sf001).count()
-    assert sorted(d for d in os.listdir(f"{scratch}/l/popularity_long") if d.startswith("platform=")) == [
-        "platform=Facebook", "platform=GooglePlus", "platform=LinkedIn"]
-    w = counts(J.wire_record_tables(spark, read_table(spark, sf001, "wire_files"), f"{scratch}/w"))
-    assert w["quarantine"] >= 1 and w["files_with_bad_bytes"] >= 1
+def test_newest_rows_of_a_change_log(spark, scratch):
+    root, schema = f"{scratch}/table", "k long, v string"
+
+    def add(rows, number):
+        change_log.add_changes(spark.createDataFrame(rows, schema), root, number)
+
+    def now():
+        return sorted((-1 if r.k is None else r.k, r.v) for r in change_log.newest_rows(spark, root, ["k"], schema).collect())
+
+    assert now() == []
+    add([(1, "a"), (2, "b"), (None, "n")], 0)
+    add([(2, None), (3, "c"), (None, "N")], 1)
+    add([(2, None), (3, "c"), (None, "N")], 1)
+    assert now() == [(-1, "N"), (1, "a"), (2, None), (3, "c")]
+    assert change_log.read_changes(spark, root, schema).count() == 6
+    # a write that stopped half-way
+    spark.createDataFrame([(9, "x", 2)], schema + ", _batch long").write.parquet(f"{root}/000000000002-half")
+    os.rename(f"{root}/000000000002-half/_SUCCESS", f"{root}/000000000002-half/_unfinished")
+    assert now() == [(-1, "N"), (1, "a"), (2, None), (3, "c")]
+
+
+def test_articles_merge_adds_up_versions(spark, scratch):
+    # made-up scrapes: (url, title), the other columns are null
+    def scrapes(*rows):
+        return spark.createDataFrame([dict(url=u, title=t) for u, t in rows], ", ".join(f"{c} string" for c in A.ARTICLE_COLUMNS))
+
+    A.add_scrapes(scrapes(("u", "b"), ("u", "b"), ("u", "a"), ("v", "x")), f"{scratch}/log", 0)
+    A.add_scrapes(scrapes(("u", "a"), ("w", None)), f"{scratch}/log", 1)
+    got = {r.url: (r.title, r.n_versions, r.n_distinct) for r in A.current_articles(spark, f"{scratch}/log").collect()}
+    assert got == {"u": ("a", 4, 2), "v": ("x", 1, 1), "w": (None, 1, 1)}
+
+
+def test_news_merge_replaces_known_items(spark, sf001, odd_dir, scratch):
+    first = N.merge_news_items(read_table(spark, sf001, "news"), scratch, 0)
+    n = first.count()
+    both = N.merge_news_items(read_table(spark, odd_dir, "news"), scratch, 1)
+    newer = {r.idlink: r for r in N.news_items_clean(spark, odd_dir).collect()}
+    rows = both.collect()
+    assert len({r.idlink for r in rows}) == len(rows) >= n
+    assert all(r == newer[r.idlink] for r in rows if r.idlink in newer)
+    want = N.news_items_quarantine(spark, sf001).count() + N.news_items_quarantine(spark, odd_dir).count()
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == want
+
+
+@pytest.mark.parametrize("query,table,quarantine", [
+    (R.ratings_typed, "ratings", R.ratings_quarantine), (P.power_readings_typed, "power_readings", P.power_readings_quarantine),
+    (W.wire_records, None, W.wire_truncated_records),
+], ids=["ratings", "readings", "records"])
+def test_queries_write_a_table_and_its_quarantine(spark, sf001, query, table, quarantine):
+    rows = query(spark, sf001)
+    folder = os.path.dirname(os.path.dirname(rows.inputFiles()[0]))
+    written = spark.read.parquet(f"{folder}/quarantine")
+    assert sorted(map(repr, written.collect())) == sorted(map(repr, quarantine(spark, sf001).collect()))
+    if table:
+        assert rows.count() + written.count() == read_table(spark, sf001, table).count()
+    else:
+        assert spark.read.parquet(f"{folder}/files_with_bad_bytes").count() == W.wire_files_with_bad_bytes(spark, sf001).count() > 0
+
+
+def test_popularity_series_has_a_folder_for_each_platform(spark, sf001):
+    folders = {os.path.basename(os.path.dirname(f)) for f in N.popularity_series_long(spark, sf001).inputFiles()}
+    assert folders == {"platform=Facebook", "platform=GooglePlus", "platform=LinkedIn"}
+
+
+def test_matrix_joins_by_user_without_a_shuffle(spark, sf001):
+    matrix = R.user_movie_matrix(spark, sf001)
+    pairs = matrix.join(matrix.withColumnRenamed("movie_id", "other").hint("merge"), "user_id").groupBy("user_id").count()
+    assert "Exchange" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert pairs.count() == matrix.select("user_id").distinct().count()
 
 
 def test_similar_documents_from_sgm_folder(spark, sf001, scratch):
@@ -168,22 +203,8 @@ def test_csv_and_text_round_trips(spark, scratch):
 
 def test_signature_writers(spark, scratch):
     sigs = spark.createDataFrame([(2, [5, 6]), (1, [3, 4])], "doc_id long, signature array<long>")
-    long = spark.read.option("header", True).csv(sinks.write_signatures(sigs, f"{scratch}/long"))
+    path = sinks.write_signatures(sigs, f"{scratch}/long")
+    assert sorted((r.doc_id, r.signature) for r in sinks.read_signatures(spark, path).collect()) == [(1, [3, 4]), (2, [5, 6])]
+    long = spark.read.option("header", True).csv(path)
     assert sorted((int(r.hash_index), int(r.doc_id), int(r.value)) for r in long.collect()) == [
         (0, 1, 3), (0, 2, 5), (1, 1, 4), (1, 2, 6)]
-
-
-def test_merge_that_stopped_half_way_loses_no_row(spark, scratch):
-    from sparkmine.sources.sinks import merge_into, read_versioned
-
-    root = f"{scratch}/table"
-    assert read_versioned(spark, root) is None
-    first = merge_into(spark, spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string"), root, ["k"], "one")
-    half = f"{root}/0000000001-two"
-    spark.createDataFrame([(9, "x")], "k long, v string").write.parquet(half)
-    os.rename(f"{half}/_SUCCESS", f"{half}/_unfinished")
-    assert sorted(map(tuple, read_versioned(spark, root).collect())) == [(1, "a"), (2, "b")]
-    for _ in range(2):
-        merge_into(spark, spark.createDataFrame([(2, "c"), (3, "d")], "k long, v string"), root, ["k"], "two")
-        assert sorted(map(tuple, read_versioned(spark, root).collect())) == [(1, "a"), (2, "c"), (3, "d")]
-    assert merge_into(spark, spark.createDataFrame([(7, "z")], "k long, v string"), root, ["k"], "one") == first
