@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from sparkmine.llm.common import documents, stored
 
 LINE_WORDS = 64
-BLANK = r"[^\S\n]"
+BLANK = r"[ \t\x0B\f\r]"
 #: Words without a cut place between them, at least, but for the last piece of a line.
 PIECE_WORDS = 8
 
