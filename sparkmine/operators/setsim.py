@@ -4,9 +4,15 @@ Candidate pairs come from prefix filtering (Chaudhuri, Ganti and Kaushik,
 ICDE 2006; Bayardo, Ma and Srikant, WWW 2007): order tokens by ascending
 document frequency; a set of size n keeps its first n − ⌈t·n⌉ + 1 tokens as
 its prefix; any two sets with Jaccard ≥ t share a prefix token.  Candidates
-are joined on prefix tokens, cut by the size bound n_small ≥ t·n_large, and
+are joined on prefix tokens, cut by the size bound n_small ≥ t·n_large and by
+a bitmap filter (Sandes, Teodoro and Melo, Information Systems 2020), and
 then verified exactly, so the result is exact with no cap on partners.
 
+The bitmap filter gives each set a sketch: each shingle flips one bit of it.
+Two sets' sketches differ in at most as many bits as the sets do in shingles,
+and sets of sizes a and b with Jaccard ≥ t differ in at most
+(a + b)·(1 − t)/(1 + t) shingles.
+
 Groups of identical sets (exact copies) are collapsed to one representative
 before the search, so a set copied many times costs one candidate set, not
 a square number of pairs; the copies are expanded only in the output.
@@ -16,13 +22,18 @@ Thresholds are compared in integer arithmetic on the fraction t = num/den.
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
+from operator import add
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sparkmine.operators.pairs import pairs_within
 from sparkmine.session import checkpoint_root
 
+# 512 bits tell unlike sets of up to about 1000 shingles apart.
+SKETCH_WORDS = 8
+
 
 def _fraction(threshold: float | Fraction) -> tuple[int, int]:
     t = Fraction(str(threshold)) if not isinstance(threshold, Fraction) else threshold
@@ -48,25 +59,44 @@ def collapse_identical_sets(shingles: DataFrame) -> tuple[DataFrame, DataFrame]:
     return members, sets
 
 
-def similar_set_pairs(sets: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Pairs of distinct sets (set_a < set_b) with Jaccard ≥ threshold, found exactly.
+def parity_words(shingle: str, within: WindowSpec) -> list[Column]:
+    """The parity sketch of each set as 64-bit words: a bit is 1 if an odd number of the set's shingles hash to it."""
+    bit = F.pmod(F.xxhash64(shingle), F.lit(64 * SKETCH_WORDS)).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
+    return [F.bit_xor(F.when(F.floor(bit / 64) == i, mask).otherwise(F.lit(0).cast("long"))).over(within) for i in range(SKETCH_WORDS)]
 
-    Columns: set_a, set_b, n_common, n_union, jaccard.
+
+def candidate_set_pairs(sets: DataFrame, threshold: float | Fraction) -> DataFrame:
+    """(set_a, set_b): all pairs with Jaccard ≥ threshold, and a few more.
+
+    Pairs meet on prefix tokens and are tested right there, so only those that pass are shuffled.  They must
+    fit in size, and their sketches may differ in no more bits than their sets may in shingles.
     """
     num, den = _fraction(threshold)
     tokens = sets.select("set_id", "n", F.explode("shingles").alias("shingle"))
     freq = tokens.groupBy("shingle").agg(F.count(F.lit(1)).alias("_df"))
     # Adaptive execution broadcasts the frequency table when its measured size
     # is small; a count check here would run the whole aggregation twice.
-    ranked = tokens.join(freq, "shingle").withColumn(
-        "_pos", F.row_number().over(Window.partitionBy("set_id").orderBy("_df", "shingle"))
-    )
+    own = Window.partitionBy("set_id")
+    words = {f"w{i}": word for i, word in enumerate(parity_words("shingle", own))}
+    ranked = tokens.join(freq, "shingle").withColumns({"_pos": F.row_number().over(own.orderBy("_df", "shingle")), **words})
     prefix_len = F.col("n") - F.floor((F.col("n") * num + (den - 1)) / den) + 1
-    prefix = ranked.filter(F.col("_pos") <= prefix_len).select("shingle", "set_id", "n")
+    prefix = ranked.filter(F.col("_pos") <= prefix_len).select("shingle", "set_id", "n", *words)
     a, b = F.col("a.n"), F.col("b.n")
     size_ok = (F.least(a, b) * den) >= (F.greatest(a, b) * num)
-    met = pairs_within(prefix, ["shingle"], "set_id").filter(size_ok)
-    candidates = met.select(F.col("a.set_id").alias("set_a"), F.col("b.set_id").alias("set_b")).distinct()
+    differing = reduce(add, (F.bit_count(F.col(f"a.{w}").bitwiseXOR(F.col(f"b.{w}"))) for w in words))
+    sketch_ok = differing * (den + num) <= (a + b) * (den - num)
+    met = pairs_within(prefix, ["shingle"], "set_id").filter(size_ok & sketch_ok)
+    return met.select(F.col("a.set_id").alias("set_a"), F.col("b.set_id").alias("set_b")).distinct()
+
+
+def similar_set_pairs(sets: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Pairs of distinct sets (set_a < set_b) with Jaccard ≥ threshold, found exactly.
+
+    Columns: set_a, set_b, n_common, n_union, jaccard.
+    """
+    num, den = _fraction(threshold)
+    candidates = candidate_set_pairs(sets, threshold)
     sa = sets.select(F.col("set_id").alias("set_a"), F.col("shingles").alias("_sa"))
     sb = sets.select(F.col("set_id").alias("set_b"), F.col("shingles").alias("_sb"))
     inter = F.size(F.array_intersect("_sa", "_sb")).cast("long")

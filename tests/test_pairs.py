@@ -5,6 +5,7 @@ from itertools import combinations
 import pytest
 
 from sparkmine.operators.pairs import pairs_within
+from sparkmine.operators.setsim import candidate_set_pairs, similar_set_pairs
 from sparkmine.operators.similarity import all_pairs_cosine
 
 
@@ -31,3 +32,16 @@ def test_pairs_within_meet_once_and_spread(spark):
     pairs = pairs_within(spark.createDataFrame(rows, "key string, id long, extra long"), ["key"], "id", block_rows=9)
     got = [(r.key, r.a.id, r.b.id) for r in pairs.collect()]
     assert sorted(got) == sorted([("hot", a, b) for a, b in combinations(range(100), 2)] + [("two", 3, 5)])
+
+
+def test_sets_that_only_share_rare_shingles_are_no_candidates(spark):
+    rng = random.Random(3)
+    sets = {k: {f"rare{k % 2}", *rng.sample([f"w{i}" for i in range(2000)], 60)} for k in range(60)}
+    for k in range(0, 60, 6):  # near copies, some of them just over the threshold and some just under
+        sets[100 + k] = set(sorted(sets[k])[k // 6:]) | {f"new{k}"}
+    frame = spark.createDataFrame([(k, sorted(v), len(v)) for k, v in sets.items()], "set_id long, shingles array<string>, n long")
+    want = {(a, b) for a, b in combinations(sorted(sets), 2) if len(sets[a] & sets[b]) * 10 >= 8 * len(sets[a] | sets[b])}
+    assert len(want) >= 8
+    assert {(r.set_a, r.set_b) for r in similar_set_pairs(frame, 0.8).collect()} == want
+    candidates = {(r.set_a, r.set_b) for r in candidate_set_pairs(frame, 0.8).collect()}
+    assert want <= candidates and len(candidates) <= 12
