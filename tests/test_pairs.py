@@ -4,6 +4,7 @@ from itertools import combinations
 
 import pytest
 
+from sparkmine.operators.minhash import bucket_pairs, bucket_pairs_with_jaccard, minhash_signatures, seeded_coefficients, set_arrays, signature_bands, with_jaccard
 from sparkmine.operators.pairs import pairs_within
 from sparkmine.operators.setsim import candidate_set_pairs, similar_set_pairs
 from sparkmine.operators.similarity import all_pairs_cosine
@@ -45,3 +46,18 @@ def test_sets_that_only_share_rare_shingles_are_no_candidates(spark):
     assert {(r.set_a, r.set_b) for r in similar_set_pairs(frame, 0.8).collect()} == want
     candidates = {(r.set_a, r.set_b) for r in candidate_set_pairs(frame, 0.8).collect()}
     assert want <= candidates and len(candidates) <= 12
+
+
+def test_pairs_compared_in_their_buckets_match_pairs_joined_to_their_sets(spark):
+    rng = random.Random(5)
+    rows = [(d, f"w{w}") for d in range(60) for w in rng.sample(range(40), rng.randint(1, 30))]
+    shingles = spark.createDataFrame(rows, "doc_id long, shingle string")
+    coefficients = seeded_coefficients(5)
+    joined = with_jaccard(bucket_pairs(signature_bands(minhash_signatures(shingles, coefficients), 2)), set_arrays(shingles))
+    want = {(r.doc_a, r.doc_b): (r.n_bands, r.jaccard) for r in joined.collect()}
+    pairs = bucket_pairs_with_jaccard(shingles, coefficients, 2, block_rows=7)
+    got = [((r.doc_a, r.doc_b), (r.n_bands, r.jaccard)) for r in pairs.collect()]
+    assert len(got) == len(want) > 100 and dict(got) == want and {n for n, _ in want.values()} >= {1, 2}
+    # The comparison is the last step: nothing is shuffled or joined once pairs have met.
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("array_intersect") < plan.index("Join")
