@@ -29,25 +29,26 @@ def item_matrix(ratings: DataFrame, user: str, item: str, value: str, ts: str |
     return valid.groupBy(user, item).agg(*aggs)
 
 
-def co_ratings(matrix: DataFrame, entity: str, via: str, value: str, target) -> DataFrame:
+def co_ratings(matrix: DataFrame, entity: str, via: str, value: str, target, small_target: bool = False) -> DataFrame:
     """Each other entity's value next to the target's value on the same via.
 
-    The target's row set is bounded by the number of vias.
+    ``small_target``: the target has few enough vias to be broadcast, so that a via which most entities have lands in no single task.
     """
     target_rows = matrix.filter(F.col(entity) == F.lit(target)).select(
         F.col(via), F.col(value).alias("_y")
     )
     others = matrix.filter(F.col(entity) != F.lit(target)).select(entity, via, F.col(value).alias("_x"))
-    return others.join(target_rows, via, "inner")
+    return others.join(F.broadcast(target_rows) if small_target else target_rows, via, "inner")
 
 
-def cosine_to_target(matrix: DataFrame, entity: str, via: str, value: str, target, min_common: int = 1) -> DataFrame:
+def cosine_to_target(matrix: DataFrame, entity: str, via: str, value: str, target, min_common: int = 1,
+                     small_target: bool = False) -> DataFrame:
     """Cosine similarity of every other entity with ``target`` over their shared vias.
 
     Columns: entity, score, n_common.  Entities with no shared via, or with an
     undefined score (a zero norm), have no row.
     """
-    paired = co_ratings(matrix, entity, via, value, target)
+    paired = co_ratings(matrix, entity, via, value, target, small_target)
     agg = paired.groupBy(entity).agg(
         F.sum(F.col("_x") * F.col("_y")).alias("_xy"),
         F.sum(F.col("_x") * F.col("_x")).alias("_xx"),
@@ -62,14 +63,15 @@ def cosine_to_target(matrix: DataFrame, entity: str, via: str, value: str, targe
     )
 
 
-def pearson_to_target(matrix: DataFrame, entity: str, via: str, value: str, target, min_common: int = 2) -> DataFrame:
+def pearson_to_target(matrix: DataFrame, entity: str, via: str, value: str, target, min_common: int = 2,
+                      small_target: bool = False) -> DataFrame:
     """Pearson correlation of every other entity with ``target`` over their shared vias.
 
     Means and deviations are taken over the shared vias only.  Undefined
     correlations (fewer than 2 shared vias, or zero variance on either side)
     have no row.
     """
-    paired = co_ratings(matrix, entity, via, value, target)
+    paired = co_ratings(matrix, entity, via, value, target, small_target)
     agg = paired.groupBy(entity).agg(
         F.covar_pop("_x", "_y").alias("_cov"),
         F.var_pop("_x").alias("_vx"),

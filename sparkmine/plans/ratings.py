@@ -75,6 +75,15 @@ def ratings_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return bad
 
 
+def dealt_by_user(ratings: DataFrame, rows_per_task: int = 250_000) -> DataFrame:
+    """The ratings hashed by user into as many partitions as their number asks for.
+
+    Groupings and joins by user, and by user and more, then need no other shuffle, and the memory
+    of a task stays the same however many ratings there are and however large their files are.
+    """
+    return ratings.repartition(ratings.count() // rows_per_task + 1, "user_id")
+
+
 # ---------------------------------------------------------------- means
 
 
@@ -189,7 +198,8 @@ def user_movie_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sharing_with(ratings: DataFrame, entity: str, via: str, target: int) -> DataFrame:
     """The ratings whose ``via`` the target has rated (or was rated by): all that a comparison with it reads."""
-    return ratings.join(ratings.filter(F.col(entity) == target).select(via), via, "left_semi")
+    vias = ratings.filter(F.col(entity) == target).select(via)
+    return ratings.join(F.broadcast(vias) if entity == "user_id" else vias, via, "left_semi")
 
 
 def similar_users(ratings: DataFrame, target: int = TARGET_USER, k: int = 20, min_common: int = 1) -> DataFrame:
@@ -203,7 +213,8 @@ def similar_movies(ratings: DataFrame, target: int = TARGET_MOVIE, k: int = 20,
 
 
 def similar_users_by_pearson(ratings: DataFrame, target: int = TARGET_USER, k: int = 5) -> DataFrame:
-    scored = pearson_to_target(rating_matrix(sharing_with(ratings, "user_id", "movie_id", target)), "user_id", "movie_id", "rating", target)
+    matrix = rating_matrix(sharing_with(dealt_by_user(ratings), "user_id", "movie_id", target))
+    scored = pearson_to_target(matrix, "user_id", "movie_id", "rating", target, small_target=True)
     return top_similar(scored, "user_id", "pearson", k)
 
 

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from sparkmine.plans import ratings as R
 from tests.oracle import assert_same, duckdb_over
@@ -67,3 +68,18 @@ def test_pairs_salting_matches_unsalted(spark):
     assert salted.keys() == plain.keys() and len(plain) > 100
     for k, (s, n) in plain.items():
         assert salted[k][1] == n and abs(salted[k][0] - s) < 1e-12
+
+
+def test_tasks_hold_no_more_ratings_when_there_are_more(spark):
+    for n in (3_000, 30_000):
+        rows = spark.range(n).select((F.col("id") % 1000).alias("user_id"), "id")
+        sizes = [r["count"] for r in R.dealt_by_user(rows, rows_per_task=300).groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == n and max(sizes) < 1200
+
+
+def test_ratings_of_one_movie_by_most_users_are_spread_over_tasks(spark):
+    # Nearly all ratings are of movie 1, which the target has rated too.
+    ratings = spark.range(4_000).selectExpr("id AS user_id", "IF(id % 50 = 7, 2L, 1L) AS movie_id", "'3' AS rating", "id AS ts")
+    shared = R.sharing_with(R.dealt_by_user(ratings, rows_per_task=400), "user_id", "movie_id", 5)
+    sizes = [r["count"] for r in shared.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3_920 and max(sizes) < 800
