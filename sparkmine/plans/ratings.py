@@ -208,7 +208,8 @@ def similar_users(ratings: DataFrame, target: int = TARGET_USER, k: int = 20, mi
 
 
 def similar_movies(ratings: DataFrame, target: int = TARGET_MOVIE, k: int = 20, min_common: int = 1) -> DataFrame:
-    scored = cosine_to_target(rating_matrix(sharing_with(ratings, "movie_id", "user_id", target)), "movie_id", "user_id", "rating", target, min_common)
+    matrix = rating_matrix(sharing_with(dealt_by_user(ratings), "movie_id", "user_id", target))
+    scored = cosine_to_target(matrix, "movie_id", "user_id", "rating", target, min_common)
     return top_similar(scored, "movie_id", "score", k)
 
 
