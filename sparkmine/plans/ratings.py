@@ -203,7 +203,8 @@ def sharing_with(ratings: DataFrame, entity: str, via: str, target: int) -> Data
 
 
 def similar_users(ratings: DataFrame, target: int = TARGET_USER, k: int = 20, min_common: int = 1) -> DataFrame:
-    scored = cosine_to_target(rating_matrix(sharing_with(ratings, "user_id", "movie_id", target)), "user_id", "movie_id", "rating", target, min_common)
+    matrix = rating_matrix(sharing_with(dealt_by_user(ratings), "user_id", "movie_id", target))
+    scored = cosine_to_target(matrix, "user_id", "movie_id", "rating", target, min_common, small_target=True)
     return top_similar(scored, "user_id", "score", k)
 
 
