@@ -29,6 +29,11 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
     return df.withColumn(rank_name, F.row_number().over(w)).filter(F.col(rank_name) <= k)
 
 
+def sort_in_parts(df: DataFrame, order: list[Column], parts: int) -> DataFrame:
+    """All rows in ``order``, as orderBy() gives them, but sorted by as many tasks as asked for."""
+    return df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+
+
 def dense_index(df: DataFrame, order: list[Column], name: str = "index") -> DataFrame:
     """Number all rows 0..n-1 in ``order`` without a single-partition window.
 

@@ -9,13 +9,13 @@ are kept unless a query joins a dimension table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.functions.parse import as_number, trim_space
 from sparkmine.operators.aggregate import mean_by
 from sparkmine.operators.joins import join_dimension
-from sparkmine.operators.ranking import dense_index, top_k_per_group
+from sparkmine.operators.ranking import dense_index, sort_in_parts, top_k_per_group
 from sparkmine.operators.similarity import (
     all_pairs_cosine,
     cosine_to_target,
@@ -75,13 +75,27 @@ def ratings_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return bad
 
 
+def tasks_for(ratings: DataFrame, rows_per_task: int = 250_000) -> int:
+    """How many tasks share the ratings if each takes about ``rows_per_task`` of them."""
+    return ratings.count() // rows_per_task + 1
+
+
 def dealt_by_user(ratings: DataFrame, rows_per_task: int = 250_000) -> DataFrame:
     """The ratings hashed by user into as many partitions as their number asks for.
 
     Groupings and joins by user, and by user and more, then need no other shuffle, and the memory
     of a task stays the same however many ratings there are and however large their files are.
     """
-    return ratings.repartition(ratings.count() // rows_per_task + 1, "user_id")
+    return ratings.repartition(tasks_for(ratings, rows_per_task), "user_id")
+
+
+def with_movie_columns(ratings: DataFrame, movies: DataFrame, rows_per_task: int = 250_000) -> DataFrame:
+    """Ratings of known movies with the columns of ``movies``, dealt by user.
+
+    The movies are sent to every task, so the ratings stay where they are and means by user, and by user and genre,
+    are complete there.  Neither memory nor shuffles grow with the length of the genre texts.
+    """
+    return join_dimension(dealt_by_user(ratings, rows_per_task), F.broadcast(movies), "movie_id")
 
 
 # ---------------------------------------------------------------- means
@@ -118,8 +132,7 @@ def avg_rating_by_movie_occupation(spark: SparkSession, base_dir: str) -> DataFr
 
 
 def _with_movies(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame:
-    movies = read_table(spark, base_dir, "movies").select("movie_id", *cols)
-    return join_dimension(_rated(spark, base_dir), movies, "movie_id")
+    return with_movie_columns(_rated(spark, base_dir), read_table(spark, base_dir, "movies").select("movie_id", *cols))
 
 
 def avg_rating_by_user(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -129,51 +142,54 @@ def avg_rating_by_user(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def avg_rating_by_user_genre(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean rating per user and whole genre string ("Action|Drama" is one group)."""
-    return mean_by(_with_movies(spark, base_dir, "genres"), ["user_id", "genres"], "rating_value")
+    means = mean_by(_with_movies(spark, base_dir, "genres"), ["user_id", "genres"], "rating_value", ordered=False)
+    order = [F.col("avg_rating").desc_nulls_last(), F.col("user_id").asc_nulls_first(), F.col("genres").asc_nulls_first()]
+    return sort_in_parts(means, order, tasks_for(read_table(spark, base_dir, "ratings")))
 
 
-def _single_genres(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Valid ratings of known movies, one row per distinct non-empty genre of the movie."""
-    genres = F.array_distinct(F.filter(F.split(F.col("genres"), r"\|"), lambda g: g != F.lit("")))
-    return (
-        _with_movies(spark, base_dir, "genres")
-        .filter(F.col("rating_value").isNotNull())
-        .select("user_id", "movie_id", "rating_value", F.explode(genres).alias("genre"))
+def single_genres(genres: str = "genres") -> Column:
+    """The distinct non-empty genres of a text like "Action|Drama"."""
+    return F.array_distinct(F.filter(F.split(F.col(genres), r"\|"), lambda g: g != F.lit("")))
+
+
+def _by_user_and_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user and single genre, the mean and number of the valid ratings of known movies, and their sum as ``total``."""
+    rated = _with_movies(spark, base_dir, "genres").filter(F.col("rating_value").isNotNull())
+    return rated.select("user_id", "rating_value", F.explode(single_genres()).alias("genre")).groupBy("user_id", "genre").agg(
+        F.avg("rating_value").alias("avg_rating"), F.count(F.lit(1)).alias("n_ratings"), F.sum("rating_value").alias("total")
     )
 
 
 def avg_rating_by_user_single_genre(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean rating per user and single genre, each movie's genre list split on "|"."""
-    out = _single_genres(spark, base_dir).groupBy("user_id", "genre").agg(
-        F.avg("rating_value").alias("avg_rating"), F.count(F.lit(1)).alias("n_ratings")
-    )
-    return out.orderBy(F.col("avg_rating").desc(), "user_id", "genre")
+    means = _by_user_and_genre(spark, base_dir).drop("total")
+    order = [F.col("avg_rating").desc(), F.col("user_id").asc(), F.col("genre").asc()]
+    return sort_in_parts(means, order, tasks_for(read_table(spark, base_dir, "ratings")))
 
 
 def user_genre_preference(spark: SparkSession, base_dir: str, min_ratings: int = 5) -> DataFrame:
     """Each user's favourite single genre: the highest mean rating over at least 5 valid ratings.
 
-    Ties go by more ratings, then genre name.  The per-user ranking is a group
-    limit of one row per user and task before its shuffle.
+    Ties go by more ratings, then genre name.  Users are ranked where their
+    ratings are, without another shuffle.
     """
-    per_genre = _single_genres(spark, base_dir).groupBy("user_id", "genre").agg(
-        F.avg("rating_value").alias("avg_rating"), F.count(F.lit(1)).alias("n_ratings")
-    ).filter(F.col("n_ratings") >= min_ratings)
+    per_genre = _by_user_and_genre(spark, base_dir).filter(F.col("n_ratings") >= min_ratings)
     order = [F.round("avg_rating", 12).desc(), F.col("n_ratings").desc(), F.col("genre").asc()]
     return top_k_per_group(per_genre, ["user_id"], order, 1).select("user_id", "genre", "avg_rating", "n_ratings")
 
 
 def genre_rating_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per single genre: valid ratings, their mean, and the distinct users and movies behind them."""
-    return (
-        _single_genres(spark, base_dir)
-        .groupBy("genre")
-        .agg(
-            F.count(F.lit(1)).alias("n_ratings"), F.avg("rating_value").alias("avg_rating"),
-            F.count_distinct("user_id").alias("n_users"), F.count_distinct("movie_id").alias("n_movies"),
-        )
-        .orderBy(F.col("n_ratings").desc(), "genre")
+    """Per single genre: valid ratings, their mean, and the distinct users and movies behind them.
+
+    Users are counted from their means by genre and movies from the movie table, so no task keeps a set of either.
+    """
+    by_genre = _by_user_and_genre(spark, base_dir).groupBy("genre").agg(
+        F.sum("n_ratings").alias("n_ratings"), (F.sum("total") / F.sum("n_ratings")).alias("avg_rating"), F.count("user_id").alias("n_users")
     )
+    rated = _rated(spark, base_dir).filter(F.col("rating_value").isNotNull()).select("movie_id").distinct()
+    genres = read_table(spark, base_dir, "movies").select("movie_id", F.explode(single_genres()).alias("genre")).distinct()
+    n_movies = genres.join(rated, "movie_id", "left_semi").groupBy("genre").agg(F.count(F.lit(1)).alias("n_movies"))
+    return by_genre.join(n_movies, "genre").select("genre", "n_ratings", "avg_rating", "n_users", "n_movies").orderBy(F.col("n_ratings").desc(), "genre")
 
 
 # ---------------------------------------------------------------- matrix and similarity

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from sparkmine.operators.ranking import sort_in_parts
 from sparkmine.plans import ratings as R
 from tests.oracle import assert_same, duckdb_over
 
@@ -83,3 +84,21 @@ def test_ratings_of_one_movie_by_most_users_are_spread_over_tasks(spark):
     shared = R.sharing_with(R.dealt_by_user(ratings, rows_per_task=400), "user_id", "movie_id", 5)
     sizes = [r["count"] for r in shared.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 3_920 and max(sizes) < 800
+
+
+def test_users_ratings_with_genres_meet_in_tasks_of_bounded_size(spark):
+    movies = spark.createDataFrame([(1, "Action|Drama"), (2, None)], "movie_id long, genres string")
+    for n in (3_000, 30_000):
+        rows = spark.range(n).selectExpr("id % 1000 AS user_id", "id % 3 AS movie_id")
+        placed = R.with_movie_columns(rows, movies, rows_per_task=300).withColumn("task", F.spark_partition_id())
+        sizes = [r["count"] for r in placed.groupBy("task").count().collect()]
+        assert sum(sizes) == n * 2 // 3 and max(sizes) < 1200
+        assert placed.groupBy("user_id").agg(F.count_distinct("task").alias("tasks")).filter("tasks > 1").count() == 0
+
+
+def test_sorting_in_parts_gives_the_whole_order(spark):
+    rows = spark.range(5_000).selectExpr("IF(id % 11 = 0, NULL, id * 37 % 101) AS v", "id")
+    order = [F.col("v").desc_nulls_last(), F.col("id").asc()]
+    got = sort_in_parts(rows, order, 7)
+    assert got.rdd.getNumPartitions() == 7
+    assert got.collect() == rows.orderBy(*order).collect()
