@@ -198,8 +198,8 @@ def movie_ratings(spark: SparkSession, ratings: DataFrame, raters: DataFrame, mo
     rated = R.with_rating_value(ratings)
     _, bad = R.split_ratings(ratings)
     write_table(bad, f"{out_dir}/quarantine")
-    with_users = join_dimension(rated, raters.select("user_id", "gender", "age", "occupation"), "user_id")
-    with_movies = join_dimension(rated, movies.select("movie_id", "genres"), "movie_id")
+    with_users = join_dimension(R.dealt_by_user(rated), raters.select("user_id", "gender", "age", "occupation"), "user_id")
+    with_movies = R.with_movie_columns(rated, movies.select("movie_id", "genres"))
     outputs = {
         "by_movie": mean_by(rated, ["movie_id"], "rating_value", ordered=False),
         "by_movie_gender": mean_by(with_users, ["movie_id", "gender"], "rating_value", ordered=False),
