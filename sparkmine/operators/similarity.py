@@ -8,11 +8,12 @@ Pearson correlation is taken over the shared vias as well.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkmine.operators.pairs import pairs_within
-from sparkmine.operators.ranking import top_k, top_k_per_group
+from sparkmine.operators.ranking import top_k
 from sparkmine.session import checkpoint_root
 
 
@@ -95,70 +96,74 @@ def top_similar(scored: DataFrame, entity: str, score: str, k: int) -> DataFrame
     return top_k(scored, order, k).select(F.col("rank").cast("int"), entity, score, "n_common")
 
 
-def pair_sums(pairs: DataFrame) -> DataFrame:
-    """Per (a, b), the sums that their cosine is made of, over rows with the values xa and xb."""
-    return pairs.groupBy("a", "b").agg(
-        F.sum(F.col("xa") * F.col("xb")).alias("sxy"), F.sum(F.col("xa") * F.col("xa")).alias("saa"),
-        F.sum(F.col("xb") * F.col("xb")).alias("sbb"), F.count(F.lit(1)).alias("n_common"),
-    )
-
-
-def last_vias(m: DataFrame, k: int) -> DataFrame:
-    """(e, tail): the k most frequent vias of each entity as structs (at: frequency and via, x), least frequent first."""
-    top = top_k_per_group(m, ["e"], [F.col("at").desc()], k)
-    return top.groupBy("e").agg(F.sort_array(F.collect_list(F.struct("at", "x"))).alias("tail"))
+def ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers of every range, one range after the other."""
+    sizes = ends - starts
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
-def sums_past_heads(heads: DataFrame, m: DataFrame, tails: DataFrame, min_common: int) -> DataFrame:
-    """(a, b, xa, xb) for the vias that pairs share beyond those counted in ``heads``, for pairs that can reach ``min_common``.
+def compare_blocks(table: pa.Table, min_common: int) -> pa.Table:
+    """The cosine of every two entities of block i and block j, or of one block if i = j, that share ``min_common`` vias.
 
-    Of two tails, the one that starts earlier holds all of these vias.  Its part before the other tail's start may or may not
-    be shared, and what follows must be in both tails; together they bound what a pair can still gain.
+    An entity's vias lead to all the others that have them too, which are counted; sums are made for those that share enough.
     """
-    both = heads.select("a", "b", "n_common")
-    for side in ("a", "b"):
-        both = both.join(tails.select(F.col("e").alias(side), F.col("tail").alias(f"tail_{side}")), side)
-    a_first = F.col("tail_a")[0]["at"] <= F.col("tail_b")[0]["at"]
-    early, late = F.when(a_first, F.col("tail_a")).otherwise(F.col("tail_b")), F.when(a_first, F.col("tail_b")).otherwise(F.col("tail_a"))
-    both = both.select("a", "b", "n_common", a_first.alias("a_first"), early.alias("early"), late.alias("late"))
-    between = F.size(F.filter("early", lambda t: t["at"] < F.col("late")[0]["at"]))
-    shared = F.size(F.array_intersect(F.col("early.at"), F.col("late.at")))
-    able = both.filter(F.col("n_common") + between + shared >= min_common)
-    asked = able.select("a", "b", "a_first", F.when(F.col("a_first"), F.col("b")).otherwise(F.col("a")).alias("e"), F.explode("early").alias("t"))
-    found = asked.select("a", "b", "a_first", "e", F.col("t.at.v").alias("v"), F.col("t.x").alias("y")).join(m.select("e", "at.v", "x"), ["e", "v"])
-    xa, xb = F.when(F.col("a_first"), F.col("y")).otherwise(F.col("x")), F.when(F.col("a_first"), F.col("x")).otherwise(F.col("y"))
-    return found.select("a", "b", xa.alias("xa"), xb.alias("xb"))
+    entities, block, vs, xs = (table[c].combine_chunks() for c in ("e", "block", "vs", "xs"))
+    v, x = (c.flatten().to_numpy(zero_copy_only=False) for c in (vs, xs))
+    ids, e = np.unique(entities.to_numpy(), return_inverse=True)
+    blocks = np.zeros(len(ids), np.int32)
+    blocks[e] = block.to_numpy()
+    e = np.repeat(e, np.diff(vs.offsets.to_numpy()))
+    v = np.unique(v, return_inverse=True)[1]
+
+    first, last = table["i"][0].as_py(), table["j"][0].as_py()
+    right = np.flatnonzero(blocks[e] == last)
+    right = right[np.argsort(v[right], kind="stable")]
+    at = np.searchsorted(v[right], np.arange(v.max() + 2))
+    others, ys = e[right], x[right]
+    rows = np.argsort(e, kind="stable")
+    own = np.searchsorted(e[rows], np.arange(len(ids) + 1))
+    found = []
+    for a in np.flatnonzero(blocks == first):
+        mine = rows[own[a]:own[a + 1]]
+        starts, ends = at[v[mine]], at[v[mine] + 1]
+        met = ranges(starts, ends)
+        b = others[met]
+        enough = np.bincount(b, minlength=len(ids)) >= min_common
+        if first == last:
+            enough[:a + 1] = False
+        if not enough.any():
+            continue
+        shared = enough[b]
+        b, xa, xb = b[shared], np.repeat(x[mine], ends - starts)[shared], ys[met[shared]]
+        sums = [np.bincount(b, weights, len(ids))[enough] for weights in (None, xa * xb, xa * xa, xb * xb)]
+        found.append([np.full(len(sums[0]), a), np.flatnonzero(enough), *sums])
+    a, b, n, sxy, saa, sbb = (np.concatenate(c) for c in zip(*found)) if found else [np.zeros(0, np.int64)] * 6
+    norm = np.sqrt(saa * sbb)
+    defined = norm > 0
+    a, b = ids[a[defined]], ids[b[defined]]
+    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b), "score": sxy[defined] / norm[defined], "n_common": n[defined].astype(np.int64)})
 
 
 def all_pairs_cosine(matrix: DataFrame, entity: str, via: str, value: str, min_common: int = 20,
-                     block_rows: int = 1000) -> DataFrame:
+                     block_rows: int = 100_000, block_values: int = 3_000_000) -> DataFrame:
     """Cosine similarity of every pair of entities sharing at least ``min_common`` vias.
 
-    Exact, with no cap on partners.  Order all vias by rising frequency.  Two
-    entities that share ``min_common`` of them share at least one that is not
-    among the last ``min_common`` - 1 of either.  So only these heads are
-    paired, and the most frequent vias, which would make most of the pairs,
-    make hardly any.  Vias in the short tails are then looked up for pairs that can
-    still reach ``min_common``.  Vias that stay frequent are paired in blocks.
+    Exact, with no cap on partners.  Entities are hashed into blocks of about ``block_rows`` entities or ``block_values`` values at most, 6 at
+    least, and every two blocks are compared in one task.  Pairs are counted there, so only those that share enough vias leave it, while the values
+    are shuffled once for each block.  An entity travels as a few rows of up to 100,000 values.
 
     Columns: entity_a < entity_b as ``a``/``b``, score, n_common.
     """
-    m = matrix.select(F.col(entity).alias("e"), F.col(via).alias("v"), F.col(value).alias("x"))
-    eligible = m.groupBy("e").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_common)
-    m = m.join(eligible, "e", "left_semi")
-    frequency = m.groupBy("v").agg(F.count(F.lit(1)).alias("n"))
+    m = matrix.select(F.col(entity).alias("e"), F.col(via).alias("v"), F.col(value).cast("double").alias("x")).dropna(subset=["e", "v"])
+    sizes = m.groupBy("e").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_common)
+    part = F.pmod(F.xxhash64("v"), F.ceil(F.col("n") / 100_000))
+    packed = m.join(sizes, "e").groupBy("e", part.alias("part")).agg(F.collect_list(F.struct("v", "x")).alias("vx"))
     checkpoint_root(matrix.sparkSession)
-    m = m.join(frequency, "v").select("e", F.struct("n", "v").alias("at"), "x").checkpoint(eager=True)
-
-    tails = last_vias(m, min_common - 1).checkpoint(eager=True)
-    in_tail = tails.select("e", F.explode("tail.at").alias("at"))
-    heads = m.join(in_tail, ["e", "at"], "left_anti").select(F.col("at.v").alias("v"), "e", "x")
-    met = pairs_within(heads, ["v"], "e", block_rows)
-    sums = pair_sums(met.select(F.col("a.e").alias("a"), F.col("b.e").alias("b"), F.col("a.x").alias("xa"), F.col("b.x").alias("xb")))
-    if min_common > 1:
-        sums = sums.checkpoint(eager=True)
-        rest = pair_sums(sums_past_heads(sums, m, tails, min_common))
-        names = ("sxy", "saa", "sbb", "n_common")
-        sums = sums.union(rest).groupBy("a", "b").agg(*(F.sum(c).alias(c) for c in names)).filter(F.col("n_common") >= min_common)
-    score = F.try_divide(F.col("sxy"), F.sqrt(F.col("saa") * F.col("sbb")))
-    return sums.select("a", "b", score.alias("score"), "n_common").filter(F.col("score").isNotNull() & ~F.isnan("score"))
+    packed = packed.select("e", F.col("vx.v").alias("vs"), F.col("vx.x").alias("xs")).checkpoint(eager=True)
+    n_rows, n_values = packed.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("vs")), F.lit(0))).first()
+    n_blocks = max(6, n_rows // block_rows + 1, n_values // block_values + 1)
+    block = F.pmod(F.xxhash64("e"), F.lit(n_blocks)).cast("int")
+    dealt = packed.select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("other"))
+    cells = dealt.withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")}).drop("other")
+    cells = cells.repartition(min(2 * n_blocks * n_blocks, 400), "i", "j")
+    return cells.groupBy("i", "j").applyInArrow(lambda table: compare_blocks(table, min_common), "a long, b long, score double, n_common long")

@@ -268,7 +268,7 @@ def movie_pairs_cosine(spark: SparkSession, base_dir: str, min_common: int = 20)
 def movie_neighbours_cosine(spark: SparkSession, base_dir: str, k: int = 20, min_common: int = 20) -> DataFrame:
     """For every movie, its k most cosine-similar movies among those with at least 20 common raters.
 
-    Pair scores come from the salted all-pairs computation; each pair is
+    Pair scores come from the all-pairs computation; each pair is
     turned both ways and ranked per movie with a group limit that keeps at
     most k rows per movie and task before the shuffle.  Ties go by n_common
     descending, then neighbour id.

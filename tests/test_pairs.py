@@ -28,6 +28,14 @@ def test_cosine_pairs_match_brute_force(spark, min_common):
     assert all(got[k][0] == n and abs(got[k][1] - score) < 1e-12 for k, (n, score) in want.items())
 
 
+def test_cosine_pairs_are_counted_where_they_meet(spark):
+    rows = [(e, v, 1.0 + e) for e in range(6) for v in range(e, 9)]
+    pairs = all_pairs_cosine(spark.createDataFrame(rows, "e long, v long, x double"), "e", "v", "x", 5)
+    assert {(r.a, r.b): r.n_common for r in pairs.collect()} == {(a, b): 9 - b for a in range(6) for b in range(a + 1, 5)}
+    steps = pairs._jdf.queryExecution().executedPlan().toString()
+    assert steps.index("MapGroupsInArrow") < steps.index("Exchange")  # only pairs that share enough leave the comparison
+
+
 def test_pairs_within_meet_once_and_spread(spark):
     rows = [("hot", k, k * 2) for k in range(100)] + [("two", 5, 0), ("two", 3, 1), ("one", 1, 1)]
     pairs = pairs_within(spark.createDataFrame(rows, "key string, id long, extra long"), ["key"], "id", block_rows=9)
