@@ -268,15 +268,14 @@ def movie_pairs_cosine(spark: SparkSession, base_dir: str, min_common: int = 20)
 def movie_neighbours_cosine(spark: SparkSession, base_dir: str, k: int = 20, min_common: int = 20) -> DataFrame:
     """For every movie, its k most cosine-similar movies among those with at least 20 common raters.
 
-    Pair scores come from the all-pairs computation; each pair is
+    Pair scores come from the all-pairs computation, which runs once; each pair is
     turned both ways and ranked per movie with a group limit that keeps at
     most k rows per movie and task before the shuffle.  Ties go by n_common
     descending, then neighbour id.
     """
     pairs = movie_pairs_cosine(spark, base_dir, min_common)
-    both = pairs.select(F.col("movie_a").alias("movie_id"), F.col("movie_b").alias("neighbour_id"), "score", "n_common").unionByName(
-        pairs.select(F.col("movie_b").alias("movie_id"), F.col("movie_a").alias("neighbour_id"), "score", "n_common")
-    )
+    ways = [F.struct(F.col(a).alias("movie_id"), F.col(b).alias("neighbour_id")) for a, b in (("movie_a", "movie_b"), ("movie_b", "movie_a"))]
+    both = pairs.select(F.explode(F.array(*ways)).alias("way"), "score", "n_common").select("way.*", "score", "n_common")
     order = [F.round("score", 12).desc(), F.col("n_common").desc(), F.col("neighbour_id").asc()]
     ranked = top_k_per_group(both, ["movie_id"], order, k)
     return ranked.select("movie_id", F.col("rank").cast("int"), "neighbour_id", "score", "n_common")

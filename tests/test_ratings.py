@@ -102,3 +102,11 @@ def test_sorting_in_parts_gives_the_whole_order(spark):
     got = sort_in_parts(rows, order, 7)
     assert got.rdd.getNumPartitions() == 7
     assert got.collect() == rows.orderBy(*order).collect()
+
+
+def test_movie_neighbours_compare_movies_once(spark, scratch):
+    rows = [(user, movie, str(1 + (user * movie) % 5), 0) for user in range(25) for movie in range(1, 5)]
+    spark.createDataFrame(rows, "user_id long, movie_id long, rating string, ts long").write.parquet(f"{scratch}/ratings.parquet")
+    near = R.movie_neighbours_cosine(spark, scratch)
+    assert near._jdf.queryExecution().executedPlan().toString().count("MapGroupsInArrow") == 1
+    assert {(r.movie_id, r.neighbour_id) for r in near.collect()} == {(a, b) for a in range(1, 5) for b in range(1, 5) if a != b}
