@@ -2,12 +2,13 @@ import math
 import random
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from sparkmine.operators.minhash import bucket_pairs, bucket_pairs_with_jaccard, minhash_signatures, seeded_coefficients, set_arrays, signature_bands, with_jaccard
 from sparkmine.operators.pairs import pairs_within
 from sparkmine.operators.setsim import candidate_set_pairs, similar_set_pairs
-from sparkmine.operators.similarity import all_pairs_cosine
+from sparkmine.operators.similarity import all_pairs_cosine, compare_blocks
 
 
 @pytest.mark.parametrize("min_common", [1, 2, 6])
@@ -36,6 +37,14 @@ def test_cosine_pairs_are_counted_where_they_meet(spark):
     assert steps.index("MapGroupsInArrow") < steps.index("Exchange")  # only pairs that share enough leave the comparison
 
 
+def test_compared_blocks_join_the_rows_of_an_entity():
+    table = pa.table({"e": [7, 5, 7], "vs": [[1, 2], [1, 2, 3], [3]], "xs": [[1.0, 2.0], [2.0, 4.0, 6.0], [3.0]], "block": [0, 0, 0], "i": [0, 0, 0], "j": [0, 0, 0]})
+    [pair] = compare_blocks(table, 3).to_pylist()
+    assert (pair["a"], pair["b"], pair["n_common"]) == (5, 7, 3) and abs(pair["score"] - 1) < 1e-12
+    alone = table.set_column(5, "j", pa.array([1, 1, 1]))  # the other block is empty
+    assert compare_blocks(alone, 3).num_rows == 0
+
+
 def test_pairs_within_meet_once_and_spread(spark):
     rows = [("hot", k, k * 2) for k in range(100)] + [("two", 5, 0), ("two", 3, 1), ("one", 1, 1)]
     pairs = pairs_within(spark.createDataFrame(rows, "key string, id long, extra long"), ["key"], "id", block_rows=9)
