@@ -5,9 +5,9 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from sparkmine.operators.minhash import bucket_pairs, bucket_pairs_with_jaccard, minhash_signatures, seeded_coefficients, set_arrays, signature_bands, with_jaccard
+from sparkmine.operators.minhash import bucket_pairs, bucket_pairs_with_jaccard, minhash_signatures, seeded_coefficients, set_arrays, shingle_sets, signature_bands, with_jaccard
 from sparkmine.operators.pairs import pairs_within
-from sparkmine.operators.setsim import candidate_set_pairs, similar_set_pairs
+from sparkmine.operators.setsim import candidate_set_pairs, collapse_identical_sets, similar_set_pairs
 from sparkmine.operators.similarity import all_pairs_cosine, compare_blocks
 
 
@@ -65,6 +65,22 @@ def test_sets_that_only_share_rare_shingles_are_no_candidates(spark):
     assert want <= candidates and len(candidates) <= 12
 
 
+@pytest.mark.parametrize("block_rows", [3, 1000])
+def test_sets_stay_where_they_are_until_they_are_in_a_candidate_pair(spark, block_rows):
+    rng = random.Random(8)
+    sets = {k: {f"w{w}" for w in rng.sample(range(12), rng.randint(1, 12))} for k in range(150)}
+    shingles = shingle_sets(spark.createDataFrame([(k, " ".join(v)) for k, v in sets.items()], "doc_id long, body string"))
+    members, distinct = collapse_identical_sets(shingles)
+    kept = {r.set_id for r in members.collect()}
+    want = {(a, b) for a, b in combinations(sorted(kept), 2) if len(sets[a] & sets[b]) * 10 >= 8 * len(sets[a] | sets[b])}
+    pairs = candidate_set_pairs(distinct, 0.8)
+    # one shuffle to the tokens on which sets meet, and one of the pairs
+    assert pairs._jdf.queryExecution().executedPlan().toString().count("Exchange") <= 2
+    assert len(want) > 50 and want <= {(r.set_a, r.set_b) for r in candidate_set_pairs(distinct, 0.8, block_rows).collect()}
+    # the shingles of a document are in one place already
+    assert shingles.groupBy("doc_id").count()._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_pairs_compared_in_their_buckets_match_pairs_joined_to_their_sets(spark):
     rng = random.Random(5)
     rows = [(d, f"w{w}") for d in range(60) for w in rng.sample(range(40), rng.randint(1, 30))]
