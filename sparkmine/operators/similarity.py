@@ -8,13 +8,16 @@ Pearson correlation is taken over the shared vias as well.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmine.operators.ranking import top_k
-from sparkmine.session import checkpoint_root
+from sparkmine.session import work_path
+from sparkmine.sources.sinks import write_table
 
 
 def item_matrix(ratings: DataFrame, user: str, item: str, value: str, ts: str | None = None) -> DataFrame:
@@ -144,26 +147,57 @@ def compare_blocks(table: pa.Table, min_common: int) -> pa.Table:
     return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b), "score": sxy[defined] / norm[defined], "n_common": n[defined].astype(np.int64)})
 
 
+def dealt_to_blocks(batch: pa.RecordBatch, n_blocks: int) -> Iterator[pa.RecordBatch]:
+    """The rows of entities (e, block, vs, xs) for each other block, with those of their vias that the other block has too.
+
+    ``has`` holds the blocks of a via as bits, in columns of 64 blocks.
+    """
+    e, block = batch["e"], batch["block"].to_numpy()
+    row = np.repeat(np.arange(len(e)), np.diff(batch["vs"].offsets.to_numpy()))
+    vs, xs = (batch[c].flatten().to_numpy() for c in ("vs", "xs"))
+    has = [batch[f"has{i}"].flatten().to_numpy() for i in range(-(-n_blocks // 64))]
+    for other in range(n_blocks):
+        kept = np.flatnonzero(has[other // 64] >> (other % 64) & 1)
+        sizes = np.bincount(row[kept], minlength=len(e))
+        rows = np.flatnonzero(sizes)
+        offsets = pa.array(np.concatenate([[0], np.cumsum(sizes[rows])]), pa.int32())
+        own = block[rows]
+        yield pa.RecordBatch.from_pydict({
+            "e": e.take(pa.array(rows)), "block": own, "i": np.minimum(own, other).astype(np.int32), "j": np.maximum(own, other).astype(np.int32),
+            "vs": pa.ListArray.from_arrays(offsets, pa.array(vs[kept])), "xs": pa.ListArray.from_arrays(offsets, pa.array(xs[kept])),
+        })
+
+
 def all_pairs_cosine(matrix: DataFrame, entity: str, via: str, value: str, min_common: int = 20,
                      block_rows: int = 100_000, block_values: int = 3_000_000) -> DataFrame:
     """Cosine similarity of every pair of entities sharing at least ``min_common`` vias.
 
     Exact, with no cap on partners.  Entities are hashed into blocks of about ``block_rows`` entities or ``block_values`` values at most, 6 at
-    least, and every two blocks are compared in one task.  Pairs are counted there, so only those that share enough vias leave it, while the values
-    are shuffled once for each block.  An entity travels as a few rows of up to 100,000 values.
+    least, and every two blocks are compared in one task.  Pairs are counted there, so only those that share enough vias leave it.  A value is sent
+    to the blocks that have its via, so a via of few entities costs no more when there are more blocks.  An entity travels as a few rows of up to 100,000 values.
 
     Columns: entity_a < entity_b as ``a``/``b``, score, n_common.
     """
+    spark = matrix.sparkSession
     m = matrix.select(F.col(entity).alias("e"), F.col(via).alias("v"), F.col(value).cast("double").alias("x")).dropna(subset=["e", "v"])
-    sizes = m.groupBy("e").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_common)
-    part = F.pmod(F.xxhash64("v"), F.ceil(F.col("n") / 100_000))
-    packed = m.join(sizes, "e").groupBy("e", part.alias("part")).agg(F.collect_list(F.struct("v", "x")).alias("vx"))
-    checkpoint_root(matrix.sparkSession)
-    packed = packed.select("e", F.col("vx.v").alias("vs"), F.col("vx.x").alias("xs")).checkpoint(eager=True)
-    n_rows, n_values = packed.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("vs")), F.lit(0))).first()
+    m = spark.read.parquet(write_table(m, work_path(spark, "values")))
+    sizes = m.groupBy("e").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_common).checkpoint(eager=True)
+    parts = F.ceil(F.col("n") / 100_000)
+    n_rows, n_values = sizes.agg(F.coalesce(F.sum(parts), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
     n_blocks = max(6, n_rows // block_rows + 1, n_values // block_values + 1)
     block = F.pmod(F.xxhash64("e"), F.lit(n_blocks)).cast("int")
-    dealt = packed.select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("other"))
-    cells = dealt.withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")}).drop("other")
+    kept = m.join(sizes, "e").select("e", "v", "x", F.pmod(F.xxhash64("v"), parts).alias("part"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), block % 64)
+    has = [f"has{i}" for i in range(-(-n_blocks // 64))]
+    blocks = kept.groupBy("v").agg(*(F.bit_or(F.when(F.floor(block / 64) == i, bit).otherwise(F.lit(0).cast("long"))).alias(h) for i, h in enumerate(has)))
+    packed = kept.join(blocks, "v").groupBy("e", "part").agg(F.collect_list(F.struct("v", "x", *has)).alias("vx"))
+    packed = packed.select("e", block.alias("block"), F.col("vx.v").alias("vs"), F.col("vx.x").alias("xs"), *(F.col(f"vx.{h}").alias(h) for h in has))
+
+    def dealt(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from dealt_to_blocks(batch, n_blocks)
+
+    types = dict(m.dtypes)
+    cells = packed.mapInArrow(dealt, f"e {types['e']}, block int, i int, j int, vs array<{types['v']}>, xs array<double>")
     cells = cells.repartition(min(2 * n_blocks * n_blocks, 400), "i", "j")
     return cells.groupBy("i", "j").applyInArrow(lambda table: compare_blocks(table, min_common), "a long, b long, score double, n_common long")

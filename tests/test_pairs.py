@@ -8,7 +8,7 @@ import pytest
 from sparkmine.operators.minhash import bucket_pairs, bucket_pairs_with_jaccard, minhash_signatures, seeded_coefficients, set_arrays, shingle_sets, signature_bands, with_jaccard
 from sparkmine.operators.pairs import pairs_within
 from sparkmine.operators.setsim import candidate_set_pairs, collapse_identical_sets, similar_set_pairs
-from sparkmine.operators.similarity import all_pairs_cosine, compare_blocks
+from sparkmine.operators.similarity import all_pairs_cosine, compare_blocks, dealt_to_blocks
 
 
 @pytest.mark.parametrize("min_common", [1, 2, 6])
@@ -45,6 +45,16 @@ def test_compared_blocks_join_the_rows_of_an_entity():
     assert compare_blocks(alone, 3).num_rows == 0
 
 
+def test_values_go_to_the_blocks_that_have_their_via():
+    batch = pa.RecordBatch.from_pydict({
+        "e": [7, 5], "block": pa.array([0, 69], pa.int32()), "vs": [[1, 2], [2]], "xs": [[3.0, 4.0], [5.0]],
+        "has0": [[1, 1], [1]], "has1": [[0, 1 << 5], [1 << 5]],  # via 2 is in blocks 0 and 69
+    })
+    rows = [r for part in dealt_to_blocks(batch, 70) for r in part.to_pylist()]
+    assert [(r["e"], r["i"], r["j"], r["vs"], r["xs"]) for r in rows] == [
+        (7, 0, 0, [1, 2], [3.0, 4.0]), (5, 0, 69, [2], [5.0]), (7, 0, 69, [2], [4.0]), (5, 69, 69, [2], [5.0])]
+
+
 def test_pairs_within_meet_once_and_spread(spark):
     rows = [("hot", k, k * 2) for k in range(100)] + [("two", 5, 0), ("two", 3, 1), ("one", 1, 1)]
     pairs = pairs_within(spark.createDataFrame(rows, "key string, id long, extra long"), ["key"], "id", block_rows=9)
