ratings_files_job: split each "::" line once

Symptom: Reading "::" files of ratings took most of the job's CPU time.
Evidence: The plan repeated the split of a line in every use of every field; the stage that reads the ratings took 29 of the job's CPU seconds over 3.55 million lines.
Fix: The fields of a line are one column of their own, from which all others are taken.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1113 -> 714 s, shuffle 1.74 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 2.65 GB, longest task 38 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 5348 -> 3166 s, shuffle 10.50 -> 10.50 GB, spill 0.58 -> 0.58 GB, read 24.99 -> 16.50 GB, longest task 53 -> 46 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1075 -> 702 s, shuffle 1.52 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 2.45 GB, longest task 36 -> 18 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -51,10 +51,10 @@ def read_multichar_delimited(spark: SparkSession, path: str | list[str], columns
     Empty fields are NULL.  A line with another number of fields is kept whole in the column ``malformed``, with all
     fields NULL; without such a column its missing fields are NULL and extra ones dropped.
     """
-    lines = spark.read.option("encoding", encoding).text(path)
-    fields = F.split("value", re.escape(sep), -1)
-    right = F.size(fields) == len(columns)
-    found = [F.nullif(F.get(fields, k), F.lit("")) for k in range(len(columns))]
+    # the fields have a column of their own, else every use of one splits the line again
+    lines = spark.read.option("encoding", encoding).text(path).select("value", F.split("value", re.escape(sep), -1).alias("_fields"))
+    right = F.size("_fields") == len(columns)
+    found = [F.nullif(F.get("_fields", F.lit(k)), F.lit("")) for k in range(len(columns))]
     if not malformed:
         return lines.select(*[f.alias(c) for f, c in zip(found, columns)])
     return lines.select(*[F.when(right, f).alias(c) for f, c in zip(found, columns)], F.when(~right, F.col("value")).alias(malformed))

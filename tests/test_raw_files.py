@@ -37,6 +37,13 @@ def test_rating_events(spark, scratch, rating_paths):
     assert set_apart == [("movies", "12::a::b::c"), ("movies", "broken"), ("ratings", ""), ("ratings", "4::10::5")]
 
 
+def test_lines_are_split_once_however_many_fields_they_have(spark, scratch, rating_paths):
+    frames, _ = raw_files.read_rating_files(spark, *rating_paths)
+    plan = frames["raters"]._jdf.queryExecution().optimizedPlan().toString()
+    parsing, _, below = plan.partition("Filter")
+    assert parsing.count("split(") == 1 and below.count("split(") == 1
+
+
 def test_ratings_program_runs_from_files(spark, scratch, rating_paths):
     frames, _ = raw_files.read_rating_files(spark, *rating_paths)
     good, bad = split_ratings(frames["ratings"])
