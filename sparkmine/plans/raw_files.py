ratings_files_job: read the ratings again only for broken lines

Symptom: The job read every ratings line twice, once for the joined table and once to look for lines with a wrong number of fields.
Evidence: Over 3.55 million ratings it read 15,680,700 rows, the ratings file in two separate scans.
Fix: Broken lines of ratings are counted while the ratings are joined, and the file is read for them only if there are some.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1113 -> 714 s, shuffle 1.74 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 2.65 GB, longest task 38 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 5348 -> 3166 s, shuffle 10.50 -> 10.50 GB, spill 0.58 -> 0.58 GB, read 24.99 -> 16.50 GB, longest task 53 -> 46 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1075 -> 702 s, shuffle 1.52 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 2.45 GB, longest task 36 -> 18 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -7,7 +7,7 @@ are whole programs: they read the files, write their result and return it as wri
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,13 +37,18 @@ def one_per_key(df: DataFrame, key: str) -> DataFrame:
 # ---------------------------------------------------------------- ratings
 
 
-def read_rating_files(spark: SparkSession, movies: str, ratings: str, users: str) -> tuple[dict[str, DataFrame], DataFrame]:
+def read_rating_files(spark: SparkSession, movies: str, ratings: str, users: str,
+                      broken_ratings: Observation | None = None) -> tuple[dict[str, DataFrame], DataFrame]:
     """Files of "::"-separated lines as the frames ``movies``, ``ratings`` and ``raters``, and (table, line) of all
-    lines with a wrong number of fields."""
+    lines with a wrong number of fields.
+
+    ``broken_ratings`` gets the number of such lines of ratings, as "lines", when the frame ``ratings`` is first used.
+    """
     frames, malformed = {}, []
     for name, path in (("movies", movies), ("ratings", ratings), ("raters", users)):
         lines = read_multichar_delimited(spark, path, SCHEMAS[name].names, malformed="_line")
-        frames[name] = typed(lines.filter(F.col("_line").isNull()).drop("_line"), SCHEMAS[name])
+        counted = lines.observe(broken_ratings, F.count("_line").alias("lines")) if broken_ratings and name == "ratings" else lines
+        frames[name] = typed(counted.filter(F.col("_line").isNull()).drop("_line"), SCHEMAS[name])
         malformed.append(lines.filter(F.col("_line").isNotNull()).select(F.lit(name).alias("table"), F.col("_line").alias("line")))
     return frames, malformed[0].union(malformed[1]).union(malformed[2])
 
@@ -52,14 +57,19 @@ def rating_events(spark: SparkSession, movies: str, ratings: str, users: str, ou
     """Every ratings line with its user's and its movie's attributes, from "::" files.
 
     Writes the table ``rating_events`` and, set apart, ``malformed_lines``.  Lines of unknown users or movies stay,
-    with NULL attributes.
+    with NULL attributes.  The ratings are read a second time only if some of their lines must be set apart.
     """
-    frames, malformed = read_rating_files(spark, movies, ratings, users)
-    write_table(malformed, f"{out_dir}/malformed_lines")
+    broken_ratings = Observation()
+    frames, malformed = read_rating_files(spark, movies, ratings, users, broken_ratings)
     rated = with_rating_value(frames["ratings"]).select("user_id", "movie_id", F.col("rating_value").alias("rating"), "ts")
     joined = rated.join(one_per_key(frames["raters"], "user_id"), "user_id", "left").join(one_per_key(frames["movies"], "movie_id"), "movie_id", "left")
     columns = ["user_id", "movie_id", "rating", "ts", "gender", "age", "occupation", "zipcode", "title", "genres"]
-    return spark.read.parquet(write_table(joined.select(*columns), f"{out_dir}/rating_events"))
+    events = spark.read.parquet(write_table(joined.select(*columns), f"{out_dir}/rating_events"))
+    # without any event there may be no count, since Spark drops an empty side of a join together with what it observed
+    if not events.isEmpty() and not broken_ratings.get["lines"]:
+        malformed = malformed.filter(F.col("table") != "ratings")
+    write_table(malformed, f"{out_dir}/malformed_lines")
+    return events
 
 
 # ---------------------------------------------------------------- news

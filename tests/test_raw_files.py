@@ -6,6 +6,7 @@ import pytest
 
 from sparkmine.plans import jobs, raw_files
 from sparkmine.plans.ratings import split_ratings
+from sparkmine.sources.sinks import write_table
 from sparkmine.sources.tables import read_table
 
 
@@ -44,6 +45,18 @@ def test_lines_are_split_once_however_many_fields_they_have(spark, scratch, rati
     assert parsing.count("split(") == 1 and below.count("split(") == 1
 
 
+@pytest.mark.parametrize("lines,broken,reads", [("1::10::5::100\n1::10::5::100\n::::::\n", 0, 1), ("1::10::5::100\n1,10,5,100\n", 1, 2), ("1,10,5,100\n\n", 2, 2), ("", 0, 2)])
+def test_ratings_are_read_again_only_for_broken_lines(spark, scratch, rating_paths, monkeypatch, lines, broken, reads):
+    movies, _, users = rating_paths
+    written = []
+    monkeypatch.setattr(raw_files, "write_table", lambda df, path: written.extend(df.inputFiles()) or write_table(df, path))
+    got = raw_files.rating_events(spark, movies, write(scratch, "other.dat", lines), users, f"{scratch}/out")
+    assert got.count() == lines.count("\n") - broken
+    set_apart = [r.table for r in spark.read.parquet(f"{scratch}/out/malformed_lines").collect()]
+    assert sorted(set_apart) == ["movies"] * 2 + ["ratings"] * broken
+    assert sum(path.endswith("other.dat") for path in written) == reads
+
+
 def test_ratings_program_runs_from_files(spark, scratch, rating_paths):
     frames, _ = raw_files.read_rating_files(spark, *rating_paths)
     good, bad = split_ratings(frames["ratings"])
