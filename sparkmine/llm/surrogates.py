op10_surrogates: search texts for personal data with fewer, quicker patterns

Symptom: Replacing personal data took most of its CPU time in texts that have none.
Evidence: Every text was searched several times with one pattern that looks behind at each character for each kind of entity; the two stages that do so took 175 and 255 CPU seconds over 0.51 GB.
Fix: Numbers and names are tried only where the next character can start one, e-mail addresses only in texts with an "@", and matches are found once per text; the search for clashes skips texts with neither names nor e-mail addresses.
Effect: at 0.6 GB of input CPU 1050 -> 376 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 43 -> 15 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 8076 -> 1614 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 106 -> 26 s, peak JVM execution memory of a task 70 -> 71 MB; with hot keys, at 0.6 GB of input CPU 464 -> 220 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 20 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -33,10 +33,11 @@ IP = rf"(?<![\d.])(?:{OCTET}\.){{3}}{OCTET}(?![\d]|\.\d)"
 PHONE = r"\+(?=(?:[ .()-]{0,2}\d){7})\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){1,4}(?!\d)|(?<![\w(])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\d)"
 TAX_ID = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
-NAME = rf"(?<!\w)(?=\p{{Lu}})(?!(?:Dr|Sr)\. {NO_NAME}){TITLES}{BETWEEN}{NAME_WORD}(?: {BETWEEN}{NAME_WORD})*"
+NAME = rf"(?=\p{{Lu}})(?<!\w)(?!(?:Dr|Sr)\. {NO_NAME}){TITLES}{BETWEEN}{NAME_WORD}(?: {BETWEEN}{NAME_WORD})*"
+#: Each starts with a look at the next character, which at most places of a text is enough to go on.
+NUMBER = rf"(?=[\d+(])(?:(?:{IP})|(?:{TAX_ID})|(?:{PHONE})|(?:{CARD}))"
 #: Alternatives are tried in this order; a match is of the first kind that fits it whole.
-KINDS = [("email", EMAIL), ("ip", IP), ("tax_id", TAX_ID), ("phone", PHONE), ("card", CARD), ("name", NAME)]
-ENTITY = "|".join(f"(?:{pattern})" for _, pattern in KINDS)
+ENTITY = f"(?:{EMAIL})|{NUMBER}|(?:{NAME})"
 
 HEX = "0123456789abcdef"
 #: Letters of surrogate names by script: consonants and vowels for the digits of a hash, endings of given names.
@@ -88,15 +89,22 @@ def entities_of(match: Column, names: Column) -> Column:
     return F.when(kind == "name", name).otherwise(F.array(entity(kind, plain)))
 
 
-def with_names(docs: DataFrame) -> DataFrame:
-    """``docs`` with _names, the names after titles in each text, and _pattern, which finds all entities and these names without a title."""
-    titled = F.when(F.col("text").rlike(NAME), F.flatten(F.transform(F.regexp_extract_all("text", F.lit(NAME), F.lit(0)), named)))
+def has_email(text: Column) -> Column:
+    return text.contains("@") & text.rlike(EMAIL)
+
+
+def with_matches(docs: DataFrame) -> DataFrame:
+    """``docs`` with _has, whether there is an entity in the text, and for those texts _names, the names after titles,
+    _pattern, which finds all entities and these names without a title, and _matches, all that it finds."""
+    docs = docs.withColumn("_has", has_email(F.col("text")) | F.col("text").rlike(f"{NUMBER}|{NAME}"))
+    titled = F.when(F.col("_has") & F.col("text").rlike(NAME), F.flatten(F.transform(F.regexp_extract_all("text", F.lit(NAME), F.lit(0)), named)))
     names = F.array_distinct(F.coalesce(titled, F.array().cast("array<struct<kind:string,normal:string>>")))
     # longer names come first, so that of two that start alike the whole one is found
     words = F.filter(F.transform("_names", lambda e: e["normal"]), lambda word: ~word.rlike(ORDINARY))
     words = F.array_join(F.sort_array(F.array_distinct(words), asc=False), "|")
-    pattern = F.when(words != "", F.concat(F.lit(ENTITY + r"|(?<!\w)(?=\p{Lu})(?:"), words, F.lit(r")(?!\w)"))).otherwise(ENTITY)
-    return docs.withColumn("_names", names).withColumn("_pattern", pattern)
+    pattern = F.when(words != "", F.concat(F.lit(ENTITY + r"|(?=\p{Lu})(?<!\w)(?:"), words, F.lit(r")(?!\w)"))).otherwise(ENTITY)
+    matches = F.when(F.col("_has"), F.regexp_extract_all("text", F.col("_pattern"), F.lit(0)))
+    return docs.withColumn("_names", names).withColumn("_pattern", pattern).withColumn("_matches", matches)
 
 
 def exchanged(left: Column, right: Column, left_size: Column, right_size: Column, key: Column) -> Column:
@@ -214,16 +222,18 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     is; a null text stays null with 0 entities.  Other columns are kept, repeated rows as well.
     The same ``key`` gives the same surrogates in later runs, but for entities drawn again.
     """
-    matches = F.regexp_extract_all("text", F.col("_pattern"), F.lit(0))
-    found = F.flatten(F.transform(matches, lambda match: entities_of(match, F.col("_names"))))
-    seen = with_names(docs.filter(F.col("text").rlike(ENTITY))).select("doc_id", F.explode(found).alias("e")).select("doc_id", "e.kind", "e.normal")
+    found = F.flatten(F.transform("_matches", lambda match: entities_of(match, F.col("_names"))))
+    # numbers are exchanged one to one and never clash
+    may_clash = docs.filter(has_email(F.col("text")) | F.col("text").rlike(NAME))
+    seen = with_matches(may_clash).select("doc_id", F.explode(found).alias("e")).select("doc_id", "e.kind", "e.normal")
     again = clashing(saved(seen.select("kind", "normal").distinct()), key)
-    ready = with_names(docs.drop("n_entities"))
+    ready = docs.drop("n_entities")
     if again.limit(1).count():
         tries = F.map_from_entries(F.collect_set(F.struct(F.concat_ws("|", "kind", "normal"), "attempt")))
         ready = ready.join(seen.join(again, ["kind", "normal"]).groupBy("doc_id").agg(tries.alias("_tries")), "doc_id", "left")
     else:
         ready = ready.withColumn("_tries", F.lit(None).cast("map<string,int>"))
+    ready = with_matches(ready)
 
     def drawn(entity: Column) -> Column:
         attempt = F.coalesce(F.try_element_at("_tries", F.concat_ws("|", entity["kind"], entity["normal"])), F.lit(0))
@@ -240,11 +250,10 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         )
 
     gaps = F.split("text", F.col("_pattern"), F.lit(-1))
-    text = F.array_join(F.zip_with(gaps, F.transform(matches, written), lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
-    has = F.col("text").rlike(ENTITY)
+    text = F.array_join(F.zip_with(gaps, F.transform("_matches", written), lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
     return ready.select(
-        *(F.when(has, text).otherwise(F.col("text")).alias("text") if c == "text" else ready[c] for c in docs.columns if c != "n_entities"),
-        F.when(has, F.size(matches)).otherwise(0).alias("n_entities"),
+        *(F.when(F.col("_has"), text).otherwise(F.col("text")).alias("text") if c == "text" else ready[c] for c in docs.columns if c != "n_entities"),
+        F.when(F.col("_has"), F.size("_matches")).otherwise(0).alias("n_entities"),
     )
 
 

@@ -238,6 +238,28 @@ def test_names_are_replaced_wherever_the_document_has_them(spark):
     assert got[2].text == texts[2] and not got[3].text.startswith("Mr. He ") and got[3].text.endswith(" came. He left.")
 
 
+def test_texts_are_searched_for_all_personal_data_once(spark, docs):
+    plan = surrogates.replace_personal_data(docs, "key")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(text") == 2  # names after titles, then everything
+
+
+def test_surrogates_that_clash_with_real_addresses_on_odd_rows(spark):
+    """Addresses and numbers are made up for the test."""
+
+    def replaced(texts):
+        frame = spark.createDataFrame([(k, t) for k, t in texts], "doc_id long, text string")
+        return sorted(((r.doc_id, r.text, r.n_entities) for r in surrogates.replace_personal_data(frame, "key").collect()), key=str)
+
+    odd = [(1, "mail a@b.org"), (1, "mail a@b.org"), (1, "call v1.2.3.4 or +1 212-555-1234"), (None, "mail a@b.org"), (2, None), (3, ""), (4, "@ 12 (3) + Mr. x")]
+    before = replaced(odd)
+    first = next(text for k, text, _ in before if k == 1 and text.startswith("mail"))
+    after = replaced([*odd, (5, first)])
+    assert [n for *_, n in before] == [2, 1, 1, 0, 0, 0, 1] and len(after) == 8
+    again = {text for k, text, _ in after if k == 1 and text.startswith("mail")}
+    assert len(again) == 1 and first not in again
+    assert [r for r in before if r[0] in (2, 3, 4)] == [r for r in after if r[0] in (2, 3, 4)] == [(2, None, 0), (3, "", 0), (4, "@ 12 (3) + Mr. x", 0)]
+
+
 def test_deletion_keys_are_those_of_the_shorter_lines(spark):
     frame = spark.createDataFrame([("a b a c".split(),), (["x"],)], "words array<string>")
     for row in frame.select("words", lines.deletion_keys(F.col("words")).alias("keys")).collect():
