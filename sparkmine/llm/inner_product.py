op2_inner_product_search: multiply blocks of vectors at once

Symptom: The search spent most of its CPU time in Python, in tasks that compare vectors with the queries.
Evidence: Python took 681 of 890 CPU seconds per GB; where all vectors are about equally long, 97 % of the pairs pass the bound, and each pair was gathered, multiplied and sorted by itself.
Fix: Where many pairs of a block pass the bound, one multiplication of matrices gives all their products, exact as before, and only scores that can still be among the k largest are sorted.
Effect: at 0.6 GB of input CPU 202 -> 129 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 38 -> 36 MB; at 6 GB of input CPU 6154 -> 540 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 278 -> 18 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 0.6 GB of input CPU 176 -> 131 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -53,6 +53,17 @@ class Queries:
         self.least = np.full(len(ids), -np.inf)  # what a score must reach
         self.best = np.zeros((0, 3), np.int64)  # query, score, candidate
 
+    def scores(self, q: np.ndarray, c: np.ndarray, vectors: np.ndarray, norm: np.ndarray) -> np.ndarray:
+        """The inner products of the queries at ``q`` with the ``vectors`` at ``c``, pair by pair.
+
+        If these are many of all pairs, one multiplication of matrices takes less time than to gather them.  It uses floating-point
+        numbers, so only if all sums on the way are small enough to be exact.
+        """
+        if 16 * len(q) > len(self.vectors) * len(vectors) and self.norm.max() * norm.max() < 2.0**52:
+            return (self.vectors.astype(float) @ vectors.T.astype(float))[q, c].astype(np.int64)
+        parts = [slice(k, k + 200_000) for k in range(0, len(q), 200_000)]
+        return np.concatenate([np.zeros(0, np.int64), *(np.einsum("ij,ij->i", self.vectors[q[p]], vectors[c[p]]) for p in parts)])
+
     def offer(self, ids: np.ndarray, vectors: np.ndarray) -> bool:
         """Takes in candidates, none longer than those before; False once none shorter can matter."""
         norm = np.sqrt((vectors.astype(float) ** 2).sum(axis=1))
@@ -65,11 +76,9 @@ class Queries:
         bound += SLACK * (1 + np.outer(self.norm[active], norm))
         q, c = np.nonzero((bound >= self.least[active, None]) & (self.ids[active, None] != ids))
         q = active[q]
-        found = [self.best]
-        for part in range(0, len(q), 200_000):
-            a, b = q[part : part + 200_000], c[part : part + 200_000]
-            found.append(np.column_stack([a, np.einsum("ij,ij->i", self.vectors[a], vectors[b]), ids[b]]))
-        rows = np.concatenate(found)
+        score = self.scores(q, c, vectors, norm)
+        enough = score >= self.least[q]
+        rows = np.concatenate([self.best, np.column_stack([q[enough], score[enough], ids[c[enough]]])])
         rows = rows[np.lexsort((rows[:, 2], -rows[:, 1], rows[:, 0]))]
         rank = np.arange(len(rows)) - np.searchsorted(rows[:, 0], rows[:, 0])
         self.best = rows[rank < self.k]

@@ -192,6 +192,41 @@ def test_inner_products_match_brute_force(spark):
     assert inner_product.top_inner_products(frame.limit(0), frame.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("largest", [2**10, 2**29])
+def test_inner_products_are_exact_for_many_and_few_pairs(largest):
+    rng = np.random.default_rng(5)
+    queries, vectors = rng.integers(-largest, largest, (30, 6)), rng.integers(-largest, largest, (40, 6))
+    block = inner_product.Queries(np.arange(30), queries, np.eye(6), 3)
+    norm = np.sqrt((vectors.astype(float) ** 2).sum(axis=1))
+    for share in (1.0, 0.01, 0.0):
+        q, c = np.nonzero(rng.random((30, 40)) < share)
+        assert (block.scores(q, c, vectors, norm) == (queries @ vectors.T)[q, c]).all()
+
+
+def test_only_scores_that_can_be_among_the_largest_are_kept():
+    rng = np.random.default_rng(6)
+    queries, vectors = rng.integers(-99, 99, (5, 8)), rng.integers(-99, 99, (60, 8))
+    block = inner_product.Queries(np.arange(5), queries, np.eye(8), 4)
+    scores = queries @ vectors.T
+    block.least = np.sort(scores, axis=1)[:, -2].astype(float)
+    block.offer(np.arange(100, 160), vectors)
+    assert sorted(block.best[:, 1]) == sorted(np.sort(scores, axis=1)[:, -2:].ravel())
+
+
+def test_inner_products_of_repeated_ids(spark):
+    rng = np.random.default_rng(7)
+    ids = [*range(40), 0, 0, 7, 11]
+    vectors = rng.integers(-5, 5, (44, 4))
+    vectors[40] = vectors[0]
+    frame = spark.createDataFrame([(k, [float(x) for x in v]) for k, v in zip(ids, vectors)], "vec_id long, embedding array<float>")
+    got = inner_product.top_inner_products(frame, frame.filter("vec_id < 10"), k=3, scale=1, queries_per_pass=4, sample_rows=9).collect()
+    expected = []
+    for query in range(10):
+        rows = [(-int(v @ w), other) for k, v in zip(ids, vectors) if k == query for other, w in zip(ids, vectors) if other != query]
+        expected += [(query, rank, other, -score) for rank, (score, other) in enumerate(sorted(rows)[:3], 1)]
+    assert sorted(tuple(r) for r in got) == expected
+
+
 def test_doubtful_secrets_need_a_complement(spark, empty):
     """The credentials are made up for the test."""
     key = "Ab1" * 13 + "x"
